@@ -9,12 +9,14 @@ the written table read back, so the result is materialised exactly once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skiplens.operators import analyses, prepare, quality, reports
 from skiplens.operators import hierarchy as H
 from skiplens.operators import patterns as P
 from skiplens.operators.normalize import normalize_lines
 from skiplens.session import new_run_folder
-from skiplens.sources.tables import read_lines, table_path
+from skiplens.sources.tables import read_claim_docs, read_lines, read_repair_export, read_requests, table_path
 
 
 def flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +112,159 @@ def run_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_pattern_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     t = flat_tables(spark, data_dir)
     return P.pattern_overview(P.skip_patterns(t), P.dealer_patterns(t.claims))
+
+
+# ---- chart tables and drill-downs -------------------------------------------------------------
+
+def run_claims_with_optional(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.claims_with_optional(flat_tables(spark, data_dir).claims)
+
+
+def run_job_skip_vs_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.job_skip_vs_cost(flat_tables(spark, data_dir).jobs)
+
+
+def run_campaign_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.campaign_stats(flat_tables(spark, data_dir).jobs)
+
+
+def run_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.monthly_trends(flat_tables(spark, data_dir).claims)
+
+
+def run_dealer_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.dealer_monthly_trends(flat_tables(spark, data_dir).claims)
+
+
+def run_vehicle_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.vehicle_claim_history(flat_tables(spark, data_dir).claims)
+
+
+def run_claim_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.claim_histograms(flat_tables(spark, data_dir).claims)
+
+
+def run_skip_rate_box(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.skip_rate_box(flat_tables(spark, data_dir).claims)
+
+
+def run_top_skipped_codes(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return reports.top_skipped_codes(P.skip_patterns(flat_tables(spark, data_dir)), n)
+
+
+def run_top_dealers(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    return reports.top_dealers(P.dealer_patterns(flat_tables(spark, data_dir).claims), n)
+
+
+def run_top_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_combinations(P.campaign_combinations(flat_tables(spark, data_dir).claims), 10)
+
+
+def run_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_campaigns(flat_tables(spark, data_dir).jobs, 10)
+
+
+def run_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the dashboard feed table and return it."""
+    t = flat_tables(spark, data_dir)
+    feed = reports.executive_summary(
+        P.summary_statistics(t.claims, t.jobs), reports.claim_histograms(t.claims), reports.top_campaigns(t.jobs))
+    return write_and_read(feed, f"{new_run_folder(spark, 'executive_summary')}/dashboard_feed")
+
+
+def run_dealer_campaign_skip(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.dealer_campaign_skip(flat_tables(spark, data_dir))
+
+
+def run_labor_code_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.labor_code_costs(flat_tables(spark, data_dir))
+
+
+def run_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every stored look-up request; unknown claims come back with found = false."""
+    requests = read_requests(spark, table_path(data_dir, "claim_requests"))
+    return analyses.lookup_requests(requests, flat_tables(spark, data_dir).claim_features())
+
+
+# ---- validation, profiling and preparation ------------------------------------------------------
+
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_lines(spark, table_path(data_dir, "claim_lines"))
+
+
+def run_validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validation report beside a copy of the loaded lines and return it."""
+    folder = new_run_folder(spark, "validate_lines")
+    raw = raw_lines(spark, data_dir)
+    report = write_and_read(quality.validate_lines(raw), f"{folder}/validation_report")
+    return report
+
+
+def run_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.validation_summary(raw_lines(spark, data_dir))
+
+
+def run_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {
+        "claim_lines": raw_lines(spark, data_dir),
+        "claim_docs": read_claim_docs(spark, table_path(data_dir, "claim_docs")),
+        "repair_export": read_repair_export(spark, table_path(data_dir, "repair_export")),
+        "claim_requests": read_requests(spark, table_path(data_dir, "claim_requests")),
+    }
+    return quality.profile_columns(tables)
+
+
+def run_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_numeric(raw_lines(spark, data_dir))
+
+
+def run_approx_profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_profile_numeric(raw_lines(spark, data_dir))
+
+
+def run_profile_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.profile_categorical(raw_lines(spark, data_dir))
+
+
+def run_approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.approx_distinct_counts(raw_lines(spark, data_dir))
+
+
+def run_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the derived line table and return it."""
+    derived = prepare.derived_features(flat_lines(spark, data_dir))
+    return write_and_read(derived, f"{new_run_folder(spark, 'derived_features')}/derived_lines")
+
+
+def run_split_by_date(spark: SparkSession, data_dir: str,
+                      train_end: str = "2024-06-30", val_end: str | None = "2024-09-30") -> DataFrame:
+    """Write one folder per split and return the labelled lines."""
+    folder = f"{new_run_folder(spark, 'split_by_date')}/splits"
+    prepare.write_splits(prepare.split_by_date(flat_lines(spark, data_dir), train_end, val_end), folder)
+    return spark.read.parquet(folder).select("line_seq", "claim_id", "claim_date", "split")
+
+
+def busiest_campaigns(tables: H.ClaimTables, n: int = 10) -> list[str]:
+    """The n non-null campaigns with the most jobs (ties by code): a bounded list for sample filters."""
+    rows = (tables.jobs.where(F.col("campaign_code").isNotNull()).groupBy("campaign_code").count()
+            .orderBy(F.desc("count"), "campaign_code").limit(n).collect())
+    return [r["campaign_code"] for r in rows]
+
+
+def busiest_dealers(tables: H.ClaimTables, n: int = 10) -> list[str]:
+    """The n non-null dealers with the most claims (ties by id)."""
+    rows = (tables.claims.where(F.col("dealer_id").isNotNull()).groupBy("dealer_id").count()
+            .orderBy(F.desc("count"), "dealer_id").limit(n).collect())
+    return [r["dealer_id"] for r in rows]
+
+
+def run_filter_campaigns(spark: SparkSession, data_dir: str, campaigns: list[str] | None = None) -> DataFrame:
+    """Lines of the listed campaigns; by default the ten busiest campaigns of the feed."""
+    t = flat_tables(spark, data_dir)
+    return prepare.filter_campaigns(t.lines, busiest_campaigns(t) if campaigns is None else campaigns)
+
+
+def run_filter_dealers(spark: SparkSession, data_dir: str, dealers: list[str] | None = None) -> DataFrame:
+    """Lines of the listed dealers; by default the ten dealers with the most claims."""
+    t = flat_tables(spark, data_dir)
+    return prepare.filter_dealers(t.lines, busiest_dealers(t) if dealers is None else dealers)
