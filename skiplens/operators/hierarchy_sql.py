@@ -6,9 +6,8 @@ simplest relational form -- ordered ``first`` for first-line values, GROUP BY
 for rollups -- and are run on DuckDB by the tests.
 """
 
-# Normalized lines, their jobs and their claims, shared by the statements below.
-FLAT_CLAIM_TABLES_SQL = """
-WITH lines AS (
+# Normalized lines of the stored flat line table.
+FLAT_LINES_SELECT = """
     SELECT line_seq, claim_id, vehicle_id, claim_date, dealer_id, vehicle_make, vehicle_model,
            vehicle_year, coalesce(mileage, 0.0) AS mileage, job_id, campaign_code, labor_code,
            labor_description, coalesce(performed, true) AS performed,
@@ -16,7 +15,15 @@ WITH lines AS (
            coalesce(labor_hours, 0.0) AS labor_hours, coalesce(labor_cost, 0.0) AS labor_cost,
            coalesce(parts_cost, 0.0) AS parts_cost, loaded_at
     FROM claim_lines
-),
+"""
+
+
+def claim_tables_sql(lines_select: str) -> str:
+    """CTEs lines, jobs, heads, job_sums, claims and optional_with_job over any normalized line source."""
+    return "\nWITH lines AS (" + lines_select + ")," + _CLAIM_TABLES_BODY
+
+
+_CLAIM_TABLES_BODY = """
 jobs AS (
     SELECT claim_id, job_id,
            first(campaign_code ORDER BY line_seq) AS campaign_code,
@@ -87,6 +94,9 @@ optional_with_job AS (
 )
 """
 
+# Normalized lines, their jobs and their claims, shared by the statements below.
+FLAT_CLAIM_TABLES_SQL = claim_tables_sql(FLAT_LINES_SELECT)
+
 NORMALIZED_LINES_SQL = FLAT_CLAIM_TABLES_SQL + "SELECT * FROM lines"
 
 JOB_ROLLUP_SQL = FLAT_CLAIM_TABLES_SQL + "SELECT * FROM jobs"
