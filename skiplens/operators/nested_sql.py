@@ -98,3 +98,46 @@ APPEND_CLAIMS_SQL = (
     "SELECT 'export', * FROM (" + _EXPORT_CLAIM_ROLLUP_SQL + ")\nUNION ALL\n"
     "SELECT 'docs', * FROM (" + NESTED_CLAIMS_SQL + ")"
 )
+
+
+DOCS_KEY_FINDINGS_SQL = f"""
+WITH nl AS ({NESTED_LINES_SQL}),
+nj AS ({NESTED_JOBS_SQL}),
+nc AS ({NESTED_CLAIMS_SQL}),
+c AS (
+    SELECT *, CASE WHEN total_labor_codes > 0 THEN total_skipped / total_labor_codes ELSE 0.0 END AS skip_rate,
+           CASE WHEN optional_performed + optional_skipped > 0
+                THEN optional_skipped / (optional_performed + optional_skipped) ELSE 0.0 END AS optional_skip_rate
+    FROM nc
+),
+skip_report AS (
+    SELECT campaign_code, labor_code, labor_description, count(*) AS total_occurrences,
+           1 - round_even((count(*) FILTER (WHERE performed))::DOUBLE / count(*) * 1000, 0) / 1000 AS skip_rate
+    FROM nl WHERE is_optional AND campaign_code IS NOT NULL AND labor_code IS NOT NULL
+      AND labor_description IS NOT NULL
+    GROUP BY campaign_code, labor_code, labor_description
+),
+dealer_report AS (
+    SELECT dealer_id, count(*) AS claim_count,
+           CASE WHEN sum(optional_performed + optional_skipped) > 0
+                THEN sum(optional_skipped)::DOUBLE / sum(optional_performed + optional_skipped) ELSE 0.0 END
+             AS optional_skip_rate
+    FROM c GROUP BY dealer_id
+),
+top_code AS (SELECT * FROM skip_report
+             ORDER BY skip_rate DESC, campaign_code, labor_code, labor_description LIMIT 1),
+top_dealer AS (SELECT * FROM dealer_report ORDER BY optional_skip_rate DESC, dealer_id LIMIT 1)
+SELECT count(*) AS total_claims,
+       count(DISTINCT vehicle_id) + coalesce(max(CASE WHEN vehicle_id IS NULL THEN 1 ELSE 0 END), 0)
+         AS unique_vehicles,
+       avg(optional_skip_rate) FILTER (WHERE optional_performed + optional_skipped > 0)
+         AS overall_optional_skip_rate,
+       coalesce(sum(total_cost), 0.0) AS total_cost, avg(total_cost) AS avg_cost_per_claim,
+       (SELECT labor_code FROM top_code) AS top_skipped_labor_code,
+       (SELECT campaign_code FROM top_code) AS top_skipped_campaign,
+       (SELECT skip_rate FROM top_code) AS top_skipped_rate,
+       (SELECT total_occurrences FROM top_code) AS top_skipped_occurrences,
+       (SELECT dealer_id FROM top_dealer) AS top_dealer_id,
+       (SELECT optional_skip_rate FROM top_dealer) AS top_dealer_skip_rate,
+       (SELECT claim_count FROM top_dealer) AS top_dealer_claims
+FROM c"""

@@ -68,3 +68,17 @@ def run_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{new_run_folder(spark, 'export_lines')}/lines_csv"
     written = write_lines_csv(flat_lines(spark, data_dir), path)
     return spark.range(1).select(F.lit(written).cast("bigint").alias("rows_written"))
+
+
+def run_quick_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis-only run over the stored flat lines, written to a fresh run folder."""
+    from skiplens.plans.analysis import quick_analysis
+
+    return quick_analysis(spark, table_path(data_dir, "claim_lines"), new_run_folder(spark, "quick_analysis"))
+
+
+def run_docs_quick_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The analysis-only run over the stored claim documents, written to a fresh run folder."""
+    from skiplens.plans.analysis import docs_quick_analysis
+
+    return docs_quick_analysis(spark, table_path(data_dir, "claim_docs"), new_run_folder(spark, "docs_quick_analysis"))

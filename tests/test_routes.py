@@ -38,3 +38,23 @@ def test_csv_export_round_trip_on_odd_rows(spark):
 def test_export_lines_reports_rows(spark, small_dir):
     assert routes.run_export_lines(spark, small_dir).collect()[0]["rows_written"] == \
         flat.flat_lines(spark, small_dir).count()
+
+
+def test_quick_analysis_returns_key_findings(spark, small_dir):
+    from skiplens.operators.patterns_sql import KEY_FINDINGS_SQL
+
+    assert_matches_sql(routes.run_quick_analysis(spark, small_dir), KEY_FINDINGS_SQL, small_dir)
+
+
+def test_docs_quick_analysis_returns_key_findings(spark, small_dir):
+    assert_matches_sql(routes.run_docs_quick_analysis(spark, small_dir), NS.DOCS_KEY_FINDINGS_SQL, small_dir)
+
+
+def test_quick_analysis_names_missing_columns(spark, tmp_path):
+    lines = flat.flat_lines(spark, os.path.join(data_root(), "sf0.001")).drop("performed", "job_id")
+    src = str(tmp_path / "lines.parquet")
+    lines.write.parquet(src)
+    from skiplens.plans.analysis import quick_analysis
+
+    with pytest.raises(ValueError, match="job_id, performed"):
+        quick_analysis(spark, src, str(tmp_path / "out"))
