@@ -1,0 +1,84 @@
+"""Versioned tables for streaming upserts without a transactional table format.
+
+A table is a folder of immutable versions ``v=<version>-<attempt>``; a version
+becomes visible only when its commit marker ``_commits/<version>-<attempt>`` is
+written after the data.  A rerun of the same micro-batch writes a new attempt
+of the same version from the same inputs, so readers see one complete,
+deterministic version whatever happened to earlier attempts; nothing is ever
+overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are, a single file as a one-file glob."""
+    if path_is_file(spark, path):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
+class VersionedTable:
+    """Committed versions of one table below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _commits(self) -> list[tuple[int, str]]:
+        p, fs = _fs(self.spark, f"{self.root}/_commits")
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        out = []
+        for name in names:
+            version, _, attempt = name.partition("-")
+            if version.isdigit():
+                out.append((int(version), attempt))
+        return sorted(out)
+
+    def committed(self, version: int) -> bool:
+        return any(v == version for v, _ in self._commits())
+
+    def latest_before(self, version: int) -> str | None:
+        """Path of the newest committed version lower than ``version``."""
+        earlier = [(v, a) for v, a in self._commits() if v < version]
+        if not earlier:
+            return None
+        v, a = max(earlier)
+        return f"{self.root}/v={v:012d}-{a}"
+
+    def latest(self) -> str | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        v, a = max(commits)
+        return f"{self.root}/v={v:012d}-{a}"
+
+    def read_latest(self) -> DataFrame | None:
+        path = self.latest()
+        return self.spark.read.parquet(path) if path else None
+
+    def commit(self, df: DataFrame, version: int) -> str:
+        """Write ``df`` as ``version`` and then its commit marker; return the data path."""
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.root}/v={version:012d}-{attempt}"
+        df.write.parquet(path)
+        marker, fs = _fs(self.spark, f"{self.root}/_commits/{version:012d}-{attempt}")
+        fs.create(marker, False).close()
+        return path
