@@ -87,80 +87,96 @@ CLAIM_HISTOGRAMS = [
 ]
 
 
-def histogram(values: DataFrame, chart: str, value_col: str, bins: int) -> DataFrame:
-    """Equal-width histogram with every bin present, bins compared against their edges.
+def _bin_of(x, lo: float, width: float, bins: int):
+    """A value's 0-based bin, estimated arithmetically and corrected against the bin edges.
 
-    Bin i covers lo + i*w <= x < lo + (i+1)*w and the last bin also takes the
-    maximum; constant data spans lo - 0.5 .. hi + 0.5.  A value's bin is
-    estimated arithmetically and then corrected against the edges themselves,
-    so rounding never moves a value across an edge.  The value range is a
-    scalar subquery, so no join is needed; a chart without values has no rows.
+    Edges are lo + i * width; rounding in the estimate never moves a value
+    across an edge, and the maximum falls into the last bin.
     """
-    x = values.select(F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    rng = x.agg(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    constant = rng.getField("lo") == rng.getField("hi")
-    lo = F.when(constant, rng.getField("lo") - 0.5).otherwise(rng.getField("lo"))
-    hi = F.when(constant, rng.getField("hi") + 0.5).otherwise(rng.getField("hi"))
-    w = (hi - lo) / F.lit(bins)
-
     def edge(i):
-        return lo + i * w
-
-    guess = F.least(F.greatest(F.floor((F.col("x") - lo) / w), F.lit(0)), F.lit(bins - 1)).cast("int")
-    placed = x.withColumn("g", guess).withColumn(
-        "bin",
-        F.when((F.col("g") > 0) & (F.col("x") < edge(F.col("g"))), F.col("g") - 1)
-        .when((F.col("g") < bins - 1) & (F.col("x") >= edge(F.col("g") + 1)), F.col("g") + 1)
-        .otherwise(F.col("g")),
-    )
-    counts = placed.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    all_bins = values.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin")).where(lo.isNotNull())
-    return all_bins.join(counts, "bin", "left").select(
-        F.lit(chart).alias("chart"),
-        F.col("bin").cast("int").alias("bin"),
-        edge(F.col("bin")).alias("lower"),
-        edge(F.col("bin") + 1).alias("upper"),
-        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-    )
+        return F.lit(lo) + i * F.lit(width)
+
+    g = F.least(F.greatest(F.floor((x - F.lit(lo)) / F.lit(width)), F.lit(0)), F.lit(bins - 1)).cast("int")
+    return (F.when((g > 0) & (x < edge(g)), g - 1)
+            .when((g < bins - 1) & (x >= edge(g + 1)), g + 1)
+            .otherwise(g))
+
+
+def histograms(long: DataFrame, specs: dict[str, int]) -> DataFrame:
+    """Equal-width histograms of (chart, x) rows, every bin present, bins compared against their edges.
+
+    ``specs`` maps chart -> bins.  Bin i covers lo + i*w <= x < lo + (i+1)*w
+    with w = (hi - lo) / bins, and the last bin also takes the maximum;
+    constant data spans lo - 0.5 .. hi + 0.5.  One aggregate finds every
+    chart's range (two numbers per chart reach the driver), one pass bins and
+    counts the values, and the empty bins come from the known bin list.  A
+    chart without values has no rows.
+    """
+    values = long.where(F.col("x").isNotNull())
+    agg = values.groupBy("chart").agg(F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+    ranges = {}
+    for r in agg:
+        lo, hi = (r["lo"] - 0.5, r["hi"] + 0.5) if r["lo"] == r["hi"] else (r["lo"], r["hi"])
+        ranges[r["chart"]] = (lo, (hi - lo) / specs[r["chart"]], specs[r["chart"]])
+    spark = long.sparkSession
+    empty = spark.createDataFrame([], "chart string, bin int, lower double, upper double, count bigint")
+    if not ranges:
+        return empty
+    bin_expr = None
+    for chart, (lo, width, bins) in ranges.items():
+        b = _bin_of(F.col("x"), lo, width, bins)
+        bin_expr = F.when(F.col("chart") == chart, b) if bin_expr is None else bin_expr.when(F.col("chart") == chart, b)
+    counts = values.where(F.col("chart").isin(list(ranges))).groupBy("chart", bin_expr.alias("bin")) \
+        .agg(F.count(F.lit(1)).alias("count"))
+    # Every bin of every chart: a table of sum(bins) rows built from the ranges.
+    all_bins = spark.createDataFrame(
+        [(chart, i, lo + i * width, lo + (i + 1) * width)
+         for chart, (lo, width, bins) in ranges.items() for i in range(bins)],
+        "chart string, bin int, lower double, upper double")
+    return all_bins.join(counts, ["chart", "bin"], "left").select(
+        "chart", "bin", "lower", "upper", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"))
+
+
+def histogram(values: DataFrame, chart: str, value_col: str, bins: int) -> DataFrame:
+    """One equal-width histogram of a column (see :func:`histograms`)."""
+    long = values.select(F.lit(chart).alias("chart"), F.col(value_col).cast("double").alias("x"))
+    return histograms(long, {chart: bins})
 
 
 def claim_histograms(claims: DataFrame) -> DataFrame:
-    """The four claim histograms (two skip-rate resolutions, cost, lines per claim)."""
-    out = None
-    for chart, column, bins, optional_only in CLAIM_HISTOGRAMS:
-        source = claims.where(_optional_lines() > 0) if optional_only else claims
-        h = histogram(source, chart, column, bins)
-        out = h if out is None else out.unionByName(h)
-    return out
+    """The four claim histograms (two skip-rate resolutions, cost, lines per claim) in one pass."""
+    has_optional = _optional_lines() > 0
+    long = claims.select(F.explode(F.array(*[
+        F.struct(F.lit(chart).alias("chart"),
+                 (F.when(has_optional, F.col(column)) if optional_only else F.col(column)).cast("double").alias("x"))
+        for chart, column, _, optional_only in CLAIM_HISTOGRAMS
+    ])).alias("v")).select("v.*")
+    return histograms(long, {chart: bins for chart, _, bins, _ in CLAIM_HISTOGRAMS})
 
 
 def box_figures(values: DataFrame, value_col: str) -> DataFrame:
     """Box-plot figures of a column: n, mean, quartiles, whiskers within 1.5 IQR, outliers.
 
     Quartiles are exact (linear interpolation at q * (n - 1)).  All figures but
-    n are null when there are no values.  Each figure set is a scalar subquery
-    over the values, so the result is one row without any join.
+    n are null when there are no values.  The quartiles come back to the
+    driver as three numbers; whiskers and outliers then take one more pass.
     """
+    spark = values.sparkSession
     v = values.select(F.lit("v").alias("_g"), F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
-    stats = v.agg(F.struct(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"))).scalar()
-    quart = exact_quantiles(v, "_g", "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    q = quart.select(F.struct("q1", "median", "q3")).scalar()
-    q1, q3 = q.getField("q1"), q.getField("q3")
-    iqr = q3 - q1
-    whiskers = v.agg(F.struct(
-        F.min(F.when(F.col("x") >= q1 - 1.5 * iqr, F.col("x"))).alias("lower"),
-        F.max(F.when(F.col("x") <= q3 + 1.5 * iqr, F.col("x"))).alias("upper"),
-    )).scalar()
-    low, high = whiskers.getField("lower"), whiskers.getField("upper")
-    outliers = v.agg(F.count_if((F.col("x") < low) | (F.col("x") > high))).scalar()
-    n = stats.getField("n")
-    return values.sparkSession.range(1).select(
-        n.cast("bigint").alias("n"),
-        stats.getField("mean").alias("mean"),
-        q1.alias("q1"), q.getField("median").alias("median"), q3.alias("q3"), iqr.alias("iqr"),
-        low.alias("lower_whisker"), high.alias("upper_whisker"),
-        F.when(n > 0, outliers).cast("bigint").alias("outlier_count"),
-    )
+    stats = v.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean")).first()
+    schema = ("n bigint, mean double, q1 double, median double, q3 double, iqr double, "
+              "lower_whisker double, upper_whisker double, outlier_count bigint")
+    if stats["n"] == 0:
+        return spark.createDataFrame([(0, None, None, None, None, None, None, None, None)], schema)
+    q = exact_quantiles(v, "_g", "x", [0.25, 0.5, 0.75], ["q1", "median", "q3"]).first()
+    iqr = q["q3"] - q["q1"]
+    low_fence, high_fence = q["q1"] - 1.5 * iqr, q["q3"] + 1.5 * iqr
+    x = F.col("x")
+    w = v.agg(F.min(F.when(x >= F.lit(low_fence), x)).alias("lo"),
+              F.max(F.when(x <= F.lit(high_fence), x)).alias("hi")).first()
+    outliers = v.where((x < F.lit(w["lo"])) | (x > F.lit(w["hi"]))).count()
+    return spark.createDataFrame(
+        [(stats["n"], stats["mean"], q["q1"], q["median"], q["q3"], iqr, w["lo"], w["hi"], outliers)], schema)
 
 
 def skip_rate_box(claims: DataFrame) -> DataFrame:
