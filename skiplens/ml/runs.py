@@ -127,11 +127,16 @@ def run_top_features(spark: SparkSession, data_dir: str, n: int = 15) -> DataFra
 
 
 def score_level(spark: SparkSession, data_dir: str, level: str, model_path: str, dictionaries_path: str,
-                out: str) -> DataFrame:
-    """Score every row of a level's training table with a saved model and its saved dictionaries."""
+                out: str, only_claims: DataFrame | None = None) -> DataFrame:
+    """Score rows of a level's training table with a saved model and its saved dictionaries.
+
+    ``only_claims`` (a table of claim ids) restricts scoring to those claims.
+    """
     model = MD.load_model(model_path)
     tables = flat_tables(spark, data_dir)
     rows = training_set(tables, spark.read.parquet(dictionaries_path), level)
+    if only_claims is not None:
+        rows = rows.join(only_claims, "claim_id", "left_semi")
     return MD.score(model, rows, D.LEVELS[level], out=out)
 
 
@@ -183,16 +188,21 @@ def run_train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_score_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the stored requests with the ensemble's claim and job models; report unknown claims."""
+    """Score the stored requests with the ensemble's claim and job models; report unknown claims.
+
+    The models train on every claim and job; only the requested claims and
+    their jobs are scored.
+    """
     folder = new_run_folder(spark, "score_hierarchy")
     train_ensemble(spark, data_dir, folder, levels=("claim", "job"))
+    requests = read_requests(spark, table_path(data_dir, "claim_requests"))
+    asked = requests.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
     claim_scores = score_level(spark, data_dir, "claim", f"{folder}/claim_random_forest",
-                               f"{folder}/claim_dictionaries", "skip_risk")
+                               f"{folder}/claim_dictionaries", "skip_risk", only_claims=asked)
     job_scores = score_level(spark, data_dir, "job", f"{folder}/job_gradient_boosting",
-                             f"{folder}/job_dictionaries", "skip_risk")
+                             f"{folder}/job_dictionaries", "skip_risk", only_claims=asked)
     claim_scores = write_and_read(claim_scores, f"{folder}/claim_scores")
     job_scores = write_and_read(job_scores, f"{folder}/job_scores")
-    requests = read_requests(spark, table_path(data_dir, "claim_requests"))
     MD.unknown_claim_requests(requests, claim_scores).write.parquet(f"{folder}/unknown_requests")
     return write_and_read(MD.hierarchy_scores(requests, claim_scores, job_scores), f"{folder}/hierarchy_scores")
 

@@ -137,3 +137,45 @@ def nested_claims_wide(docs: DataFrame) -> DataFrame:
 def nested_claims(docs: DataFrame) -> DataFrame:
     """One claim row per document with attributes and measures summed over its jobs."""
     return nested_claims_wide(docs).select(*CLAIM_COLUMNS)
+
+
+def nest_claims(lines: DataFrame) -> DataFrame:
+    """Group normalized lines into nested claim documents, one per claim id.
+
+    Claim attributes and a job's campaign come from the first line
+    (lowest ``line_seq``); each job carries its totals over performed lines and
+    its lines in ``line_seq`` order, repeats kept.  Each array holds one
+    claim's jobs or one job's lines, so its size is bounded by a claim.  Lines
+    without a claim id cannot form a document and are left out; report them
+    with ``lines.where(claim_id is null)``.
+    """
+    from skiplens.operators.hierarchy import job_aggregate
+
+    keyed = lines.where(F.col("claim_id").isNotNull())
+    line_struct = F.struct(
+        F.col("line_seq"),
+        F.col("labor_code").alias("code"), F.col("labor_description").alias("description"),
+        "performed", "is_optional", "labor_hours", "labor_cost", "parts_cost",
+    )
+    job_lines = keyed.groupBy("claim_id", "job_id").agg(F.array_sort(F.collect_list(line_struct)).alias("_lines"))
+    agg = job_aggregate(keyed)
+    jobs = agg.join(job_lines.withColumnRenamed("claim_id", "_c").withColumnRenamed("job_id", "_j"),
+                    (F.col("claim_id") == F.col("_c")) & F.col("job_id").eqNullSafe(F.col("_j"))).drop("_c", "_j")
+    job_struct = F.struct(
+        F.col("_first_seq"),
+        "job_id", "campaign_code", "total_labor_hours", "total_labor_cost", "total_parts_cost",
+        F.transform("_lines", lambda x: x.dropFields("line_seq")).alias("labor_codes"),
+    )
+    docs = jobs.groupBy("claim_id").agg(
+        F.min_by("_claim_head", "_first_seq").alias("_head"),
+        F.array_sort(F.collect_list(job_struct)).alias("_jobs"),
+    )
+    head = F.col("_head")
+    return docs.select(
+        "claim_id", head.getField("vehicle_id").alias("vehicle_id"),
+        F.date_format(head.getField("claim_date"), "yyyy-MM-dd'T'HH:mm:ss").alias("claim_date"),
+        head.getField("dealer_id").alias("dealer_id"), head.getField("vehicle_make").alias("vehicle_make"),
+        head.getField("vehicle_model").alias("vehicle_model"), head.getField("vehicle_year").alias("vehicle_year"),
+        head.getField("mileage").alias("mileage"),
+        F.transform("_jobs", lambda j: j.dropFields("_first_seq")).alias("claim_jobs"),
+    )
