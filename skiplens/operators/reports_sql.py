@@ -150,3 +150,30 @@ LOOKUP_REQUESTS_SQL = FLAT_CLAIM_TABLES_SQL + """
 SELECT r.request_id, r.claim_id, c.claim_id IS NOT NULL AS found, c.dealer_id, c.total_cost,
        c.optional_skip_rate, c.campaign_count
 FROM claim_requests r LEFT JOIN claims c ON r.claim_id = c.claim_id"""
+
+CAMPAIGN_COMPLETION_SQL = FLAT_CLAIM_TABLES_SQL + """
+SELECT campaign_code, count(*) AS claims,
+       count(*) FILTER (WHERE skipped = 0) AS all_performed,
+       count(*) FILTER (WHERE skipped > 0 AND skipped < n) AS partly_skipped,
+       count(*) FILTER (WHERE skipped = n) AS all_skipped,
+       (count(*) FILTER (WHERE skipped = n))::DOUBLE / count(*) AS all_skipped_share
+FROM (SELECT claim_id, campaign_code, count(*) AS n, count(*) FILTER (WHERE NOT performed) AS skipped
+      FROM optional_with_job GROUP BY claim_id, campaign_code)
+GROUP BY campaign_code"""
+
+DEALER_ID_VARIANTS_SQL = FLAT_CLAIM_TABLES_SQL + """,
+spellings AS (
+    SELECT dealer_id, count(*) AS claim_count, upper(trim(dealer_id)) AS folded_dealer_id
+    FROM claims WHERE dealer_id IS NOT NULL GROUP BY dealer_id
+),
+folded AS (SELECT folded_dealer_id, count(*) AS variant_count FROM spellings GROUP BY 1 HAVING count(*) > 1)
+SELECT s.folded_dealer_id, s.dealer_id, s.claim_count, f.variant_count
+FROM spellings s JOIN folded f ON s.folded_dealer_id = f.folded_dealer_id"""
+
+LATE_LINE_SHARE_SQL = """
+SELECT date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS lines,
+       count(*) FILTER (WHERE date_diff('day', claim_date::DATE, loaded_at::DATE) > 60) AS late_lines,
+       (count(*) FILTER (WHERE date_diff('day', claim_date::DATE, loaded_at::DATE) > 60))::DOUBLE / count(*)
+         AS late_share,
+       max(date_diff('day', claim_date::DATE, loaded_at::DATE))::INTEGER AS max_delay_days
+FROM claim_lines GROUP BY 1"""

@@ -268,3 +268,17 @@ def run_filter_dealers(spark: SparkSession, data_dir: str, dealers: list[str] |
     """Lines of the listed dealers; by default the ten dealers with the most claims."""
     t = flat_tables(spark, data_dir)
     return prepare.filter_dealers(t.lines, busiest_dealers(t) if dealers is None else dealers)
+
+
+# ---- further drill-downs --------------------------------------------------------------------------
+
+def run_campaign_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.campaign_completion(flat_tables(spark, data_dir))
+
+
+def run_dealer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analyses.dealer_id_variants(flat_tables(spark, data_dir).claims)
+
+
+def run_late_line_share(spark: SparkSession, data_dir: str, late_after_days: int = 60) -> DataFrame:
+    return analyses.late_line_share(flat_lines(spark, data_dir), late_after_days)

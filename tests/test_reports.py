@@ -25,6 +25,9 @@ CASES = [
     (R.run_dealer_campaign_skip, RS.DEALER_CAMPAIGN_SKIP_SQL, ["dealer_id", "campaign_code"]),
     (R.run_labor_code_costs, RS.LABOR_CODE_COSTS_SQL, ["campaign_code", "labor_code"]),
     (R.run_lookup_requests, RS.LOOKUP_REQUESTS_SQL, ["request_id"]),
+    (R.run_campaign_completion, RS.CAMPAIGN_COMPLETION_SQL, ["campaign_code"]),
+    (R.run_dealer_id_variants, RS.DEALER_ID_VARIANTS_SQL, ["dealer_id"]),
+    (R.run_late_line_share, RS.LATE_LINE_SHARE_SQL, ["load_month"]),
     (R.run_validate_lines, QS.VALIDATE_LINES_SQL, ["column_name"]),
     (R.run_validation_summary, QS.VALIDATION_SUMMARY_SQL, None),
     (R.run_profile_numeric, QS.PROFILE_NUMERIC_SQL, ["column_name"]),
@@ -80,3 +83,17 @@ def test_profile_columns_counts(spark, small_dir):
         assert (r["row_count"], r["null_count"]) == (total, nulls)
     docs = [r for r in rows if r["table_name"] == "claim_docs" and r["column_name"] == "claim_jobs"][0]
     assert docs["data_type"].startswith("array<struct<job_id:string")
+
+
+@pytest.mark.parametrize("run,sql,keys", [
+    (R.run_campaign_completion, RS.CAMPAIGN_COMPLETION_SQL, ["campaign_code"]),
+    (R.run_dealer_id_variants, RS.DEALER_ID_VARIANTS_SQL, ["dealer_id"]),
+    (R.run_late_line_share, RS.LATE_LINE_SHARE_SQL, ["load_month"]),
+], ids=["campaign_completion", "dealer_id_variants", "late_line_share"])
+def test_added_drilldowns_on_odd_rows(spark, run, sql, keys):
+    import os
+
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    assert_matches_sql(run(spark, odd), sql, odd, keys)
