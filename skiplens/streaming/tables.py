@@ -52,6 +52,13 @@ class VersionedTable:
                 out.append((int(version), attempt))
         return sorted(out)
 
+    def committed_paths(self) -> list[tuple[int, str]]:
+        """(version, path) of every committed version, one attempt per version, oldest first."""
+        chosen: dict[int, str] = {}
+        for v, a in self._commits():
+            chosen.setdefault(v, a)
+        return [(v, f"{self.root}/v={v:012d}-{a}") for v, a in sorted(chosen.items())]
+
     def committed(self, version: int) -> bool:
         return any(v == version for v, _ in self._commits())
 
