@@ -28,6 +28,10 @@ MODEL_KINDS = ("random_forest", "gradient_boosting", "logistic")
 RANDOM_FOREST = {"numTrees": 100, "maxDepth": 10, "seed": 42}
 GRADIENT_BOOSTING = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1, "seed": 42}
 LOGISTIC = {"maxIter": 1000}
+# Execution settings of the tree learners: they change how the work is batched, not the fitted trees.
+# Caching node ids avoids re-walking deep trees for every row at each level; a larger memory budget
+# lets one pass over the data split more nodes.
+TREE_EXECUTION = {"cacheNodeIds": True, "maxMemoryInMB": 1024}
 
 RESULT_COLUMNS = ["level", "model", "n_train", "n_test", "train_score", "test_score", "roc_auc",
                   "tn", "fp", "fn", "tp"]
@@ -41,10 +45,11 @@ def make_estimator(kind: str, n_train: int, overrides: dict | None = None):
     """
     extra = dict(overrides or {})
     if kind == "random_forest":
-        return RandomForestClassifier(featuresCol="features", labelCol="label",
-                                      featureSubsetStrategy="sqrt", **{**RANDOM_FOREST, **extra})
+        return RandomForestClassifier(featuresCol="features", labelCol="label", featureSubsetStrategy="sqrt",
+                                      **{**RANDOM_FOREST, **TREE_EXECUTION, **extra})
     if kind == "gradient_boosting":
-        return GBTClassifier(featuresCol="features", labelCol="label", **{**GRADIENT_BOOSTING, **extra})
+        return GBTClassifier(featuresCol="features", labelCol="label",
+                             **{**GRADIENT_BOOSTING, **TREE_EXECUTION, **extra})
     if kind == "logistic":
         return LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0,
                                   regParam=1.0 / max(n_train, 1), standardization=False, fitIntercept=True,
@@ -104,6 +109,19 @@ def evaluate(scored: DataFrame, level: str, kind: str, prob: str = "probability_
     )
 
 
+def spread(df: DataFrame, spec: LevelSpec) -> DataFrame:
+    """Hash the rows on their keys over at least the default parallelism.
+
+    A small training table often arrives as one coalesced partition, which
+    would fit every tree on one core; large tables already have more
+    partitions and keep them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *spec.keys)
+
+
 @dataclass
 class TrainedLevel:
     """A fitted level model with its evaluation row and where it was saved."""
@@ -126,7 +144,7 @@ def train_level(training: DataFrame, spec: LevelSpec, kind: str = "random_forest
     if kind not in MODEL_KINDS:
         raise ValueError(f"unknown model kind {kind!r}; expected one of {', '.join(MODEL_KINDS)}")
     if split is None:
-        split = stratified_split(training, list(spec.keys), test_size, seed).checkpoint(eager=True)
+        split = spread(stratified_split(training, list(spec.keys), test_size, seed), spec).checkpoint(eager=True)
     model = fit_pipeline(split.where(F.col("split") == "train"), spec, kind, overrides)
     scored = score(model, split, spec).checkpoint(eager=True)
     result = evaluate(scored, spec.level, kind)
@@ -167,7 +185,7 @@ def cross_validate(training: DataFrame, spec: LevelSpec, folds: int = 5, kind: s
     """Per fold: test size and exact AUC of a model fitted on the other folds, with mean and std."""
     from skiplens.ml.datasets import cv_folds
 
-    dealt = cv_folds(training, list(spec.keys), folds).checkpoint(eager=True)
+    dealt = spread(cv_folds(training, list(spec.keys), folds), spec).checkpoint(eager=True)
     per_fold = None
     for k in range(folds):
         model = fit_pipeline(dealt.where(F.col("fold") != k), spec, kind, overrides)

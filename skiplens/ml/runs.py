@@ -105,7 +105,7 @@ def run_train_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_compare_claim_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three model kinds on the identical claim-level train and test rows."""
     claims = training_set(*_sets(spark, data_dir), "claim")
-    split = D.stratified_split(claims, ["claim_id"], 0.2, 42).checkpoint(eager=True)
+    split = MD.spread(D.stratified_split(claims, ["claim_id"], 0.2, 42), D.CLAIM_LEVEL).checkpoint(eager=True)
     results = None
     for kind in MD.MODEL_KINDS:
         row = MD.train_level(claims, D.CLAIM_LEVEL, kind, split=split).result.checkpoint(eager=True)
