@@ -218,7 +218,7 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out_dir = new_run_folder(spark, "full_analysis")
     quick_analysis(spark, table_path(data_dir, "claim_lines"), out_dir)
-    claims = spark.read.parquet(f"{out_dir}/claims")
+    claims = spark.read.parquet(f"{out_dir}/claim_features")
     jobs = spark.read.parquet(f"{out_dir}/jobs")
     skip = spark.read.parquet(f"{out_dir}/skip_patterns")
     dealers = spark.read.parquet(f"{out_dir}/dealer_patterns")

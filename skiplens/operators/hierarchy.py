@@ -70,12 +70,10 @@ def job_aggregate(lines: DataFrame, with_claim_head: bool = True) -> DataFrame:
     return jobs.select(*JOB_COLUMNS, *extra)
 
 
-def claim_aggregate(jobs: DataFrame, head: DataFrame | None = None) -> DataFrame:
+def claim_aggregate(jobs: DataFrame) -> DataFrame:
     """One wide row per claim: attributes, rollup measures, rates, flags and spread.
 
-    ``jobs`` must come from :func:`job_aggregate` with the claim head, unless
-    ``head`` supplies the claim attributes separately (one row per claim_id
-    with the ``CLAIM_ATTRIBUTES`` columns), as the nested route does.
+    ``jobs`` must come from :func:`job_aggregate` with the claim head.
     """
     aggs = [
         F.count(F.lit(1)).alias("campaign_count"),
@@ -92,14 +90,10 @@ def claim_aggregate(jobs: DataFrame, head: DataFrame | None = None) -> DataFrame
         F.max("total_cost").alias("max_job_cost"),
         F.min("total_cost").alias("min_job_cost"),
         F.var_pop("total_cost").alias("cost_variance"),
+        F.min_by(_HEAD, _FIRST_SEQ).alias(_HEAD),
     ]
-    if head is None:
-        aggs.append(F.min_by(_HEAD, _FIRST_SEQ).alias(_HEAD))
     claims = jobs.groupBy("claim_id").agg(*aggs)
-    if head is None:
-        claims = claims.select("*", *[F.col(f"{_HEAD}.{a}").alias(a) for a in CLAIM_ATTRIBUTES]).drop(_HEAD)
-    else:
-        claims = claims.join(head, claims["claim_id"].eqNullSafe(head["claim_id"])).drop(head["claim_id"])
+    claims = claims.select("*", *[F.col(f"{_HEAD}.{a}").alias(a) for a in CLAIM_ATTRIBUTES]).drop(_HEAD)
     return with_claim_measures(claims)
 
 
@@ -142,23 +136,20 @@ class ClaimTables:
         return self.claims.select(*CLAIM_FEATURE_COLUMNS)
 
     def materialize(self, folder: str) -> "ClaimTables":
-        """Write the jobs and claims tables below ``folder`` and read them back.
+        """Write the jobs and claims tables below ``folder`` and continue from materialised data.
 
-        The job aggregate is checkpointed first (to the shared checkpoint
-        folder) so the lines are scanned and shuffled once even though two
-        tables are written from it; reading the written tables back cuts the
-        lineage for every later report.
+        The job aggregate and the wide claim table are checkpointed (to the
+        shared checkpoint folder), so the lines are scanned and shuffled once
+        although several tables are written from them.  ``jobs`` and ``claims``
+        hold exactly the job rollup and claim rollup columns; every later
+        report reads the checkpointed tables instead of recomputing rollups.
         """
         spark = self.lines.sparkSession
-        jobs = self.jobs.checkpoint(eager=True) if _HEAD in self.jobs.columns else self.jobs
-        tables = ClaimTables(self.lines, jobs, claim_aggregate(jobs) if _HEAD in jobs.columns else self.claims)
-        tables.job_rollup().write.parquet(f"{folder}/jobs")
-        tables.claims.write.parquet(f"{folder}/claims")
-        return ClaimTables(
-            self.lines,
-            spark.read.parquet(f"{folder}/jobs"),
-            spark.read.parquet(f"{folder}/claims"),
-        )
+        jobs = self.jobs.checkpoint(eager=True)
+        claims = (claim_aggregate(jobs) if _HEAD in jobs.columns else self.claims).checkpoint(eager=True)
+        jobs.select(*JOB_COLUMNS).write.parquet(f"{folder}/jobs")
+        claims.select(*CLAIM_COLUMNS).write.parquet(f"{folder}/claims")
+        return ClaimTables(self.lines, spark.read.parquet(f"{folder}/jobs"), claims)
 
 
 def build_claim_tables(lines: DataFrame) -> ClaimTables:

@@ -15,7 +15,7 @@ from skiplens.operators import patterns as P
 from skiplens.operators import prepare, quality
 from skiplens.operators.hierarchy import build_claim_tables
 from skiplens.operators.normalize import conform_lines, normalize_lines
-from skiplens.schema import CLAIM_FEATURE_COLUMNS
+from skiplens.schema import CLAIM_COLUMNS, CLAIM_FEATURE_COLUMNS
 from skiplens.sources.csv_lines import write_lines_csv
 from skiplens.sources.tables import read_claim_docs, read_lines
 
@@ -63,7 +63,8 @@ def docs_quick_analysis(spark: SparkSession, docs_path: str, out_dir: str, file_
     """
     docs = read_claim_docs(spark, docs_path, file_format)
     jobs = _write(N.nested_jobs(docs), f"{out_dir}/jobs")
-    claims = _write(N.nested_claims_wide(docs), f"{out_dir}/claims")
+    claims = N.nested_claims_wide(docs).checkpoint(eager=True)
+    claims.select(*CLAIM_COLUMNS).write.parquet(f"{out_dir}/claims")
     lines = N.nested_lines(docs)
     skip = _write(P.skip_patterns_of(lines.where("is_optional")), f"{out_dir}/skip_patterns")
     dealers = _write(P.dealer_patterns(claims), f"{out_dir}/dealer_patterns")

@@ -58,3 +58,18 @@ def test_quick_analysis_names_missing_columns(spark, tmp_path):
 
     with pytest.raises(ValueError, match="job_id, performed"):
         quick_analysis(spark, src, str(tmp_path / "out"))
+
+
+def test_quick_analysis_writes_contract_tables(spark, small_dir, tmp_path):
+    from skiplens.operators import hierarchy_sql as HS
+    from skiplens.operators import patterns_sql as PS
+    from skiplens.plans.analysis import quick_analysis
+
+    out = str(tmp_path / "run")
+    quick_analysis(spark, os.path.join(small_dir, "claim_lines.parquet"), out)
+    for table, sql in [("jobs", HS.JOB_ROLLUP_SQL), ("claims", HS.CLAIM_ROLLUP_SQL),
+                       ("claim_features", HS.CLAIM_FEATURES_SQL), ("skip_patterns", PS.SKIP_PATTERNS_SQL),
+                       ("dealer_patterns", PS.DEALER_PATTERNS_SQL),
+                       ("campaign_combinations", PS.CAMPAIGN_COMBINATIONS_SQL),
+                       ("summary_statistics", PS.SUMMARY_STATISTICS_SQL)]:
+        assert_matches_sql(spark.read.parquet(f"{out}/{table}"), sql, small_dir)
