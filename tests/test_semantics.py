@@ -19,6 +19,7 @@ from skiplens.schema import LINE_SCHEMA, CLAIM_DOC_SCHEMA
 DAY = dt.datetime(2024, 1, 15)
 
 
+# Made-up labor lines for the tests: one helper builds a full flat row from the few fields a case varies.
 def line(seq, claim="C1", job="J1", campaign="S3494", code="1000000", performed=True, optional=True,
          hours=1.0, labor=100.0, parts=50.0, dealer="D1", date=DAY, description=None, vehicle="V1"):
     def num(x):
