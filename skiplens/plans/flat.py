@@ -84,19 +84,22 @@ def run_optional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the skip pattern report and return it in its ranking order."""
     report = P.skip_patterns(flat_tables(spark, data_dir))
-    return write_and_read(report, f"{new_run_folder(spark, 'skip_patterns')}/skip_patterns")
+    written = write_and_read(report, f"{new_run_folder(spark, 'skip_patterns')}/skip_patterns")
+    return written.orderBy(F.desc("skip_rate"), *P.SKIP_PATTERN_KEYS)
 
 
 def run_dealer_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dealer report and return it."""
     report = P.dealer_patterns(flat_tables(spark, data_dir).claims)
-    return write_and_read(report, f"{new_run_folder(spark, 'dealer_patterns')}/dealer_patterns")
+    written = write_and_read(report, f"{new_run_folder(spark, 'dealer_patterns')}/dealer_patterns")
+    return written.orderBy(F.desc("optional_skip_rate"), "dealer_id")
 
 
 def run_campaign_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the combination report and return it."""
     report = P.campaign_combinations(flat_tables(spark, data_dir).claims)
-    return write_and_read(report, f"{new_run_folder(spark, 'campaign_combinations')}/campaign_combinations")
+    written = write_and_read(report, f"{new_run_folder(spark, 'campaign_combinations')}/campaign_combinations")
+    return written.orderBy(F.desc("frequency"), "campaign_combination")
 
 
 def run_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +200,7 @@ def run_validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_run_folder(spark, "validate_lines")
     raw = raw_lines(spark, data_dir)
     report = write_and_read(quality.validate_lines(raw), f"{folder}/validation_report")
-    return report
+    return report.orderBy("position")
 
 
 def run_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
