@@ -35,13 +35,17 @@ def conform_lines(df: DataFrame) -> DataFrame:
     """Cast known columns to their declared types and add absent optional ones as nulls.
 
     Extra columns are kept after the known ones.  Missing required columns are
-    left missing; ``validate_lines`` reports them.
+    left missing; ``validate_lines`` reports them.  Without a ``line_seq``
+    column, rows are numbered in scan order (call this right after reading,
+    before any shuffle); supply ``line_seq`` for a defined order across files.
     """
     known = dict(LINE_FIELDS)
     cols = []
     for name, dtype in LINE_FIELDS:
         if name in df.columns:
             cols.append(F.col(name).cast(dtype).alias(name))
+        elif name == "line_seq":
+            cols.append(F.monotonically_increasing_id().alias(name))
         elif name not in REQUIRED_COLUMNS:
             cols.append(F.lit(None).cast(dtype).alias(name))
     extras = [F.col(f"`{c}`") for c in df.columns if c not in known]

@@ -32,6 +32,11 @@ def test_csv_loader_maps_names_and_parses_text(spark, tmp_path):
     assert got == [("007", False, True, 0.0, 0.0), ("0123", False, True, 12.5, 100.0),
                    ("99", True, True, 3.0, 0.0), ("1", True, True, 0.0, 0.0)]
     assert [r.claim_date is None for r in rows] == [False, False, False, True]
+    # Without a line order column the first row in the file supplies the claim's attributes.
+    from skiplens.operators.hierarchy import build_claim_tables
+
+    claims = {r.claim_id: r for r in build_claim_tables(load_lines_csv(spark, str(path), mapping)).claims.collect()}
+    assert claims["C1"].claim_date.hour == 0 and claims["C1"].campaign_count == 2
 
 
 def test_json_documents_read_like_parquet(spark, small_dir):
