@@ -82,3 +82,8 @@ def run_docs_quick_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     from skiplens.plans.analysis import docs_quick_analysis
 
     return docs_quick_analysis(spark, table_path(data_dir, "claim_docs"), new_run_folder(spark, "docs_quick_analysis"))
+
+
+def run_nest_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nest the stored flat lines into claim documents (claims with jobs with lines)."""
+    return N.nest_claims(flat_lines(spark, data_dir))
