@@ -42,10 +42,10 @@ def parse_decimal(c) -> Column:
     return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
 
 
-def parse_whole_number(c) -> Column:
-    """Integer from whole-number text, else null (also when it overflows)."""
+def parse_whole_number(c, kind: str = "int") -> Column:
+    """Whole number of type ``kind`` ('int' or 'bigint') from text, else null (also when it overflows)."""
     text = F.trim(_col(c))
-    return F.when(text.rlike(_WHOLE), text.try_cast("int"))
+    return F.when(text.rlike(_WHOLE), text.try_cast(kind))
 
 
 def parse_timestamp(c, time_separator: str = " ") -> Column:
