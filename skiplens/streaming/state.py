@@ -1,0 +1,110 @@
+"""Per-claim streaming state that emits each change as a retraction and a new row.
+
+A claim's buffers -- its first line's values keyed by ``line_seq``, the set of
+its job ids, line counts and performed totals -- live in Spark's state store,
+keyed by ``claim_id``.  When a micro-batch brings lines of a claim, the
+operator merges them into the buffers and emits two rows: the claim as it was
+(sign -1, absent for a new claim) and as it is now (sign +1).  Reports that
+are sums over claims (dealer and monthly totals) then change by the signed sum
+of one batch's rows, whatever the number of claims already seen.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# Claim attributes carried in the state, with the first line's line_seq.
+_ATTRS = ["vehicle_id", "claim_date", "dealer_id", "vehicle_make", "vehicle_model", "vehicle_year", "mileage"]
+_COUNTS = ["total_labor_codes", "total_performed", "total_skipped", "optional_performed", "optional_skipped"]
+_SUMS = ["total_cost", "total_labor_hours"]
+
+STATE_SCHEMA = (
+    "head_seq bigint, vehicle_id string, claim_date string, dealer_id string, vehicle_make string, "
+    "vehicle_model string, vehicle_year int, mileage double, job_ids string, "
+    "total_labor_codes bigint, total_performed bigint, total_skipped bigint, optional_performed bigint, "
+    "optional_skipped bigint, total_cost double, total_labor_hours double"
+)
+CHANGE_SCHEMA = (
+    "claim_id string, sign int, vehicle_id string, claim_date string, dealer_id string, vehicle_make string, "
+    "vehicle_model string, vehicle_year int, mileage double, campaign_count bigint, "
+    "total_labor_codes bigint, total_performed bigint, total_skipped bigint, optional_performed bigint, "
+    "optional_skipped bigint, total_cost double, total_labor_hours double"
+)
+
+
+def _line_measures(lines: DataFrame) -> DataFrame:
+    """Per line: the values the claim buffers need (claim date as exact text for the state)."""
+    performed = F.coalesce(F.col("performed"), F.lit(False))
+    optional = F.coalesce(F.col("is_optional"), F.lit(True))
+    amount = F.coalesce(F.col("labor_cost"), F.lit(0.0)) + F.coalesce(F.col("parts_cost"), F.lit(0.0))
+    return lines.select(
+        "claim_id", "line_seq", "job_id",
+        *[c for c in _ATTRS if c != "claim_date"],
+        F.date_format("claim_date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("claim_date"),
+        performed.cast("int").alias("p"), (optional & performed).cast("int").alias("op"),
+        (optional & ~performed).cast("int").alias("os"),
+        F.when(performed, amount).otherwise(F.lit(0.0)).alias("cost"),
+        F.when(performed, F.coalesce(F.col("labor_hours"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("hours"),
+    )
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
+
+
+def _row(claim_id, sign: int, s: dict) -> dict:
+    return {"claim_id": claim_id, "sign": sign, **{a: s[a] for a in _ATTRS},
+            "campaign_count": len(json.loads(s["job_ids"])), **{c: s[c] for c in _COUNTS + _SUMS}}
+
+
+def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    claim_id = key[0]
+    old = None
+    if state.exists:
+        values = state.get
+        old = dict(zip(["head_seq", *_ATTRS, "job_ids", *_COUNTS, *_SUMS], values))
+    cur = dict(old) if old else None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        first = pdf.loc[pdf["line_seq"].idxmin()]
+        if cur is None:
+            cur = {"head_seq": None, **{a: None for a in _ATTRS}, "job_ids": "[]",
+                   **{c: 0 for c in _COUNTS}, **{c: 0.0 for c in _SUMS}}
+        if cur["head_seq"] is None or int(first["line_seq"]) < cur["head_seq"]:
+            cur["head_seq"] = int(first["line_seq"])
+            for a in _ATTRS:
+                cur[a] = _none(first[a])
+        # Job ids are kept JSON-encoded so a null id is one job of its own.
+        jobs = set(json.loads(cur["job_ids"]))
+        jobs.update(json.dumps(_none(j)) for j in pdf["job_id"].tolist())
+        cur["job_ids"] = json.dumps(sorted(jobs))
+        n, p = len(pdf), int(pdf["p"].sum())
+        cur["total_labor_codes"] += n
+        cur["total_performed"] += p
+        cur["total_skipped"] += n - p
+        cur["optional_performed"] += int(pdf["op"].sum())
+        cur["optional_skipped"] += int(pdf["os"].sum())
+        cur["total_cost"] += float(pdf["cost"].sum())
+        cur["total_labor_hours"] += float(pdf["hours"].sum())
+    if cur is None:
+        return
+    if cur.get("vehicle_year") is not None:
+        cur["vehicle_year"] = int(cur["vehicle_year"])
+    state.update(tuple(cur[k] for k in ["head_seq", *_ATTRS, "job_ids", *_COUNTS, *_SUMS]))
+    rows = ([_row(claim_id, -1, old)] if old else []) + [_row(claim_id, 1, cur)]
+    yield pd.DataFrame(rows)
+
+
+def claim_changes(lines: DataFrame) -> DataFrame:
+    """Signed claim rows (-1 as it was, +1 as it is now) for every claim a batch touches."""
+    return _line_measures(lines).groupBy("claim_id").applyInPandasWithState(
+        _update, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
+        outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout,
+    ).withColumn("claim_date", F.col("claim_date").try_cast("timestamp_ntz"))
