@@ -12,9 +12,11 @@ of one batch's rows, whatever the number of claims already seen.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -58,52 +60,59 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
 
 
-def _row(claim_id, sign: int, s: dict) -> dict:
-    return {"claim_id": claim_id, "sign": sign, **{a: s[a] for a in _ATTRS},
-            "campaign_count": len(json.loads(s["job_ids"])), **{c: s[c] for c in _COUNTS + _SUMS}}
+_STATE_FIELDS = ["head_seq", *_ATTRS, "job_ids", *_COUNTS, *_SUMS]
+_OUT_FIELDS = ["claim_id", "sign", *_ATTRS, "campaign_count", *_COUNTS, *_SUMS]
+
+
+def _row(claim_id, sign: int, s: dict) -> list:
+    return [claim_id, sign, *[s[a] for a in _ATTRS], len(json.loads(s["job_ids"])),
+            *[s[c] for c in _COUNTS + _SUMS]]
 
 
 def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     claim_id = key[0]
-    old = None
-    if state.exists:
-        values = state.get
-        old = dict(zip(["head_seq", *_ATTRS, "job_ids", *_COUNTS, *_SUMS], values))
+    old = dict(zip(_STATE_FIELDS, state.get)) if state.exists else None
     cur = dict(old) if old else None
     for pdf in batches:
         if pdf.empty:
             continue
-        first = pdf.loc[pdf["line_seq"].idxmin()]
         if cur is None:
             cur = {"head_seq": None, **{a: None for a in _ATTRS}, "job_ids": "[]",
                    **{c: 0 for c in _COUNTS}, **{c: 0.0 for c in _SUMS}}
-        if cur["head_seq"] is None or int(first["line_seq"]) < cur["head_seq"]:
-            cur["head_seq"] = int(first["line_seq"])
+        seq = pdf["line_seq"].to_numpy()
+        first = int(seq.argmin())
+        if cur["head_seq"] is None or int(seq[first]) < cur["head_seq"]:
+            cur["head_seq"] = int(seq[first])
             for a in _ATTRS:
-                cur[a] = _none(first[a])
+                cur[a] = _none(pdf[a].iat[first])
         # Job ids are kept JSON-encoded so a null id is one job of its own.
         jobs = set(json.loads(cur["job_ids"]))
-        jobs.update(json.dumps(_none(j)) for j in pdf["job_id"].tolist())
+        jobs.update(json.dumps(_none(j)) for j in set(pdf["job_id"].tolist()))
         cur["job_ids"] = json.dumps(sorted(jobs))
-        n, p = len(pdf), int(pdf["p"].sum())
+        n, p = len(seq), int(pdf["p"].to_numpy().sum())
         cur["total_labor_codes"] += n
         cur["total_performed"] += p
         cur["total_skipped"] += n - p
-        cur["optional_performed"] += int(pdf["op"].sum())
-        cur["optional_skipped"] += int(pdf["os"].sum())
-        cur["total_cost"] += float(pdf["cost"].sum())
-        cur["total_labor_hours"] += float(pdf["hours"].sum())
+        cur["optional_performed"] += int(pdf["op"].to_numpy().sum())
+        cur["optional_skipped"] += int(pdf["os"].to_numpy().sum())
+        cur["total_cost"] += float(pdf["cost"].to_numpy().sum())
+        cur["total_labor_hours"] += float(pdf["hours"].to_numpy().sum())
     if cur is None:
         return
-    if cur.get("vehicle_year") is not None:
+    if cur["vehicle_year"] is not None:
         cur["vehicle_year"] = int(cur["vehicle_year"])
-    state.update(tuple(cur[k] for k in ["head_seq", *_ATTRS, "job_ids", *_COUNTS, *_SUMS]))
+    state.update(tuple(cur[k] for k in _STATE_FIELDS))
     rows = ([_row(claim_id, -1, old)] if old else []) + [_row(claim_id, 1, cur)]
-    yield pd.DataFrame(rows)
+    yield pd.DataFrame.from_records(rows, columns=_OUT_FIELDS)
 
 
 def claim_changes(lines: DataFrame) -> DataFrame:
-    """Signed claim rows (-1 as it was, +1 as it is now) for every claim a batch touches."""
+    """Signed claim rows (-1 as it was, +1 as it is now) for every claim a batch touches.
+
+    The state function is shipped to the executors by value, so they need
+    only pandas, not an installed copy of this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     return _line_measures(lines).groupBy("claim_id").applyInPandasWithState(
         _update, outputStructType=CHANGE_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="update", timeoutConf=GroupStateTimeout.NoTimeout,
