@@ -54,3 +54,33 @@ ranked AS (
     FROM counts
 )
 SELECT * FROM ranked WHERE rank <= 10"""
+
+# Stored columns of the other claim tables with the engine's type names, in table order.
+_DOC_JOBS_TYPE = (
+    "array<struct<job_id:string,campaign_code:string,total_labor_hours:double,total_labor_cost:double,"
+    "total_parts_cost:double,labor_codes:array<struct<code:string,description:string,performed:boolean,"
+    "is_optional:boolean,labor_hours:double,labor_cost:double,parts_cost:double>>>>"
+)
+_TABLE_COLUMN_TYPES = {
+    "claim_lines": _LINE_COLUMN_TYPES,
+    "claim_docs": [
+        ("claim_id", "string"), ("vehicle_id", "string"), ("claim_date", "string"), ("dealer_id", "string"),
+        ("vehicle_make", "string"), ("vehicle_model", "string"), ("vehicle_year", "int"), ("mileage", "double"),
+        ("claim_jobs", _DOC_JOBS_TYPE),
+    ],
+    "repair_export": [("row_no", "bigint")] + [(c, "string") for c in [
+        "ro_number", "vin", "ro_date", "dealer_code", "make", "model", "model_year", "odometer", "job_ref",
+        "campaign", "op_code", "op_text", "done", "optional", "hours", "labor_amt", "parts_amt"]],
+    "claim_requests": [("request_id", "bigint"), ("claim_id", "string"), ("requested_at", "timestamp_ntz")],
+}
+
+PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, {i + 1} AS position, '{dtype}' AS data_type, "
+    f"count(*) AS row_count, {len(columns)} AS column_count, "
+    f"count(*) FILTER (WHERE {name} IS NULL) AS null_count FROM {table}"
+    for table, columns in _TABLE_COLUMN_TYPES.items()
+    for i, (name, dtype) in enumerate(columns)
+)
+
+# Rows written by the CSV export: one per stored line, repeats included.
+EXPORT_LINES_SQL = "SELECT count(*) AS rows_written FROM claim_lines"

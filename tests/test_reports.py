@@ -30,6 +30,7 @@ CASES = [
     (R.run_late_line_share, RS.LATE_LINE_SHARE_SQL, ["load_month"]),
     (R.run_validate_lines, QS.VALIDATE_LINES_SQL, ["column_name"]),
     (R.run_validation_summary, QS.VALIDATION_SUMMARY_SQL, None),
+    (R.run_profile_columns, QS.PROFILE_COLUMNS_SQL, ["table_name", "column_name"]),
     (R.run_profile_numeric, QS.PROFILE_NUMERIC_SQL, ["column_name"]),
     (R.run_profile_categorical, QS.PROFILE_CATEGORICAL_SQL, ["column_name", "rank"]),
     (R.run_derived_features, PR.DERIVED_FEATURES_SQL, None),

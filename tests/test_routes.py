@@ -36,8 +36,9 @@ def test_csv_export_round_trip_on_odd_rows(spark):
 
 
 def test_export_lines_reports_rows(spark, small_dir):
-    assert routes.run_export_lines(spark, small_dir).collect()[0]["rows_written"] == \
-        flat.flat_lines(spark, small_dir).count()
+    from skiplens.operators.quality_sql import EXPORT_LINES_SQL
+
+    assert_matches_sql(routes.run_export_lines(spark, small_dir), EXPORT_LINES_SQL, small_dir)
 
 
 def test_quick_analysis_returns_key_findings(spark, small_dir):
