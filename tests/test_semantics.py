@@ -210,3 +210,24 @@ def test_flat_nested_flat_round_trip(spark, rows):
     nested_claims = N.nested_claims(docs)
     cols = ["claim_id", "campaign_count", "total_labor_codes", "total_performed", "optional_skipped"]
     assert flat_claims.select(*cols).exceptAll(nested_claims.select(*cols)).count() == 0
+
+
+def test_empty_input_gives_typed_empty_results(spark):
+    t = tables_of(spark, [])
+    assert t.claim_features().count() == 0 and t.job_rollup().count() == 0
+    summary = P.summary_statistics(t.claims, t.jobs).collect()
+    assert len(summary) == 1
+    s = summary[0]
+    assert (s.total_claims, s.total_jobs, s.total_labor_codes, s.total_cost) == (0, 0, 0, 0.0)
+    assert s.avg_cost_per_claim is None and s.overall_optional_skip_rate is None
+    assert (s.unique_vehicles, s.unique_dealers, s.unique_campaigns) == (0, 0, 0)
+    skip, dealers = P.skip_patterns(t), P.dealer_patterns(t.claims)
+    assert skip.count() == 0 and dealers.count() == 0
+    findings = P.key_findings(P.summary_statistics(t.claims, t.jobs), skip, dealers).collect()
+    assert len(findings) == 1 and findings[0].top_dealer_id is None and findings[0].top_skipped_rate is None
+    overview = {r.report: r for r in P.pattern_overview(skip, dealers).collect()}
+    assert overview["skip_patterns"].row_count == 0 and overview["dealer_patterns"].mean_rate is None
+    assert R.claim_histograms(t.claims).count() == 0
+    box = R.skip_rate_box(t.claims).collect()[0]
+    assert box.n == 0 and box.mean is None and box.outlier_count is None
+    assert R.monthly_trends(t.claims).count() == 0 and R.top_campaigns(t.jobs).count() == 0
