@@ -61,7 +61,7 @@ def test_quick_analysis_names_missing_columns(spark, tmp_path):
         quick_analysis(spark, src, str(tmp_path / "out"))
 
 
-def test_quick_analysis_writes_contract_tables(spark, small_dir, tmp_path):
+def test_quick_analysis_writes_exact_tables(spark, small_dir, tmp_path):
     from skiplens.operators import hierarchy_sql as HS
     from skiplens.operators import patterns_sql as PS
     from skiplens.plans.analysis import quick_analysis
