@@ -9,8 +9,10 @@ runs on as many tasks as there are keys.  ``positions`` instead:
    buckets + groups rows -- and turns it into running offsets;
 3. adds each row's running weight inside its bucket to its bucket's offset.
 
-Every step is a bounded shuffle; the broadcast offsets table is bounded by the
-bucket count plus the group count, and callers use it with few groups.
+Every step is a bounded shuffle; the offsets table is bounded by the bucket
+count plus the group count, so it is broadcast for rankings within a few
+groups (columns, classes) and joined like any table for rankings within many
+groups (such as the visits of every vehicle).
 """
 
 from __future__ import annotations
@@ -41,7 +43,8 @@ def positions(
 
     ``order_cols`` should order rows within a group uniquely (callers add a key
     as the last column); ``weight`` defaults to 1 per row, so ``out`` is then
-    the 0-based row number.  Group columns must not be null.
+    the 0-based row number.  Group columns must not be null.  A hot group is
+    split across buckets like any other range of rows.
     """
     from skiplens.session import checkpoint_dir
 
@@ -59,7 +62,9 @@ def positions(
     offsets = totals.select(*group_cols, _BUCKET,
                             F.coalesce(F.sum("_bucket_w").over(running), F.lit(0)).alias("_offset"))
     local = Window.partitionBy(*group_cols, _BUCKET).orderBy(*orders).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = ranged.join(F.broadcast(offsets), [*group_cols, _BUCKET])
+    # The offsets table has at most buckets + groups rows; adaptive execution broadcasts it
+    # when that is small (few groups) and shuffles it when a ranking has many groups.
+    ranked = ranged.join(offsets, [*group_cols, _BUCKET])
     return ranked.withColumn(
         out, F.col("_offset") + F.coalesce(F.sum("_w").over(local), F.lit(0))
     ).drop("_w", "_offset", _BUCKET)

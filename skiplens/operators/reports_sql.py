@@ -177,3 +177,18 @@ SELECT date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS lines,
          AS late_share,
        max(date_diff('day', claim_date::DATE, loaded_at::DATE))::INTEGER AS max_delay_days
 FROM claim_lines GROUP BY 1"""
+
+REPEAT_VISITS_SQL = FLAT_CLAIM_TABLES_SQL + """,
+visits AS (
+    SELECT vehicle_id, claim_id, claim_date, dealer_id, optional_skipped,
+           lag(claim_id) OVER w AS previous_claim_id, lag(claim_date) OVER w AS previous_claim_date,
+           lag(dealer_id) OVER w AS previous_dealer_id, lag(optional_skipped) OVER w AS previous_optional_skipped,
+           row_number() OVER w AS visit
+    FROM claims WHERE claim_date IS NOT NULL AND vehicle_id IS NOT NULL
+    WINDOW w AS (PARTITION BY vehicle_id ORDER BY claim_date, claim_id NULLS FIRST)
+)
+SELECT vehicle_id, claim_id, claim_date, dealer_id, optional_skipped, previous_claim_id, previous_claim_date,
+       previous_dealer_id, previous_optional_skipped,
+       date_diff('day', previous_claim_date::DATE, claim_date::DATE)::INTEGER AS days_since_previous
+FROM visits
+WHERE visit > 1 AND date_diff('day', previous_claim_date::DATE, claim_date::DATE) <= 90"""

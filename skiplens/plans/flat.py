@@ -285,3 +285,7 @@ def run_dealer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_late_line_share(spark: SparkSession, data_dir: str, late_after_days: int = 60) -> DataFrame:
     return analyses.late_line_share(flat_lines(spark, data_dir), late_after_days)
+
+
+def run_repeat_visits(spark: SparkSession, data_dir: str, within_days: int = 90) -> DataFrame:
+    return analyses.repeat_visits(flat_tables(spark, data_dir).claims, within_days)

@@ -28,6 +28,7 @@ CASES = [
     (R.run_campaign_completion, RS.CAMPAIGN_COMPLETION_SQL, ["campaign_code"]),
     (R.run_dealer_id_variants, RS.DEALER_ID_VARIANTS_SQL, ["dealer_id"]),
     (R.run_late_line_share, RS.LATE_LINE_SHARE_SQL, ["load_month"]),
+    (R.run_repeat_visits, RS.REPEAT_VISITS_SQL, ["claim_id"]),
     (R.run_validate_lines, QS.VALIDATE_LINES_SQL, ["column_name"]),
     (R.run_validation_summary, QS.VALIDATION_SUMMARY_SQL, None),
     (R.run_profile_columns, QS.PROFILE_COLUMNS_SQL, ["table_name", "column_name"]),
@@ -90,7 +91,8 @@ def test_profile_columns_counts(spark, small_dir):
     (R.run_campaign_completion, RS.CAMPAIGN_COMPLETION_SQL, ["campaign_code"]),
     (R.run_dealer_id_variants, RS.DEALER_ID_VARIANTS_SQL, ["dealer_id"]),
     (R.run_late_line_share, RS.LATE_LINE_SHARE_SQL, ["load_month"]),
-], ids=["campaign_completion", "dealer_id_variants", "late_line_share"])
+    (R.run_repeat_visits, RS.REPEAT_VISITS_SQL, ["claim_id"]),
+], ids=["campaign_completion", "dealer_id_variants", "late_line_share", "repeat_visits"])
 def test_added_drilldowns_on_odd_rows(spark, run, sql, keys):
     import os
 
