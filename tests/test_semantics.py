@@ -231,3 +231,19 @@ def test_empty_input_gives_typed_empty_results(spark):
     box = R.skip_rate_box(t.claims).collect()[0]
     assert box.n == 0 and box.mean is None and box.outlier_count is None
     assert R.monthly_trends(t.claims).count() == 0 and R.top_campaigns(t.jobs).count() == 0
+
+
+def test_lookups_report_unknown_and_case_differing_ids(spark):
+    from skiplens.ml.models import unknown_claim_requests
+    from skiplens.operators.analyses import lookup_requests, unmatched_requests
+
+    t = tables_of(spark, [line(1, claim="WC1"), line(2, claim="WC2")])
+    # Made-up requests: an exact id asked twice, a lower-cased id, an unknown id and a null id.
+    requests = spark.createDataFrame([(1, "WC1"), (2, "WC1"), (3, "wc1"), (4, "WC9"), (5, None)],
+                                     "request_id bigint, claim_id string")
+    answers = {r.request_id: r for r in lookup_requests(requests, t.claim_features()).collect()}
+    assert [answers[i].found for i in range(1, 6)] == [True, True, False, False, False]
+    assert answers[1].total_cost == answers[2].total_cost and answers[3].dealer_id is None
+    assert sorted(r.request_id for r in unmatched_requests(lookup_requests(requests, t.claim_features()))
+                  .collect()) == [3, 4, 5]
+    assert sorted(r.request_id for r in unknown_claim_requests(requests, t.claims).collect()) == [3, 4, 5]
