@@ -247,3 +247,12 @@ def test_lookups_report_unknown_and_case_differing_ids(spark):
     assert sorted(r.request_id for r in unmatched_requests(lookup_requests(requests, t.claim_features()))
                   .collect()) == [3, 4, 5]
     assert sorted(r.request_id for r in unknown_claim_requests(requests, t.claims).collect()) == [3, 4, 5]
+
+
+def test_splits_are_written_one_folder_each(spark, tmp_path):
+    rows = [line(1, date=dt.datetime(2024, 1, 1)), line(2, date=dt.datetime(2024, 8, 1)),
+            line(3, date=dt.datetime(2024, 12, 1)), line(4, date=None)]
+    split = prepare.split_by_date(tables_of(spark, rows).lines, "2024-06-30", "2024-09-30")
+    folders = prepare.write_splits(split, str(tmp_path / "splits"))
+    got = {name: sorted(r.line_seq for r in spark.read.parquet(path).collect()) for name, path in folders.items()}
+    assert got == {"train": [1], "val": [2], "test": [3]}
