@@ -90,6 +90,22 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ _SALTS[0]).sum(keepdims=True) + np.uint64(len(shingles)))[0].astype(np.int64))
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each of equal ranges of hashes, two to four on average, a byte per range."""
+    bits = max(len(shingles).bit_length() - 2, 0)
+    ranges = (shingles >> np.uint64(63 - bits)) >> np.uint64(1)
+    return np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
+def most_shared(one: bytes, other: bytes) -> float:
+    """An upper bound on the number of common shingles, from two profiles."""
+    x, y = (np.frombuffer(p, dtype=np.uint8) for p in (one, other))
+    if 255 in x or 255 in y:  # a full range may hold any number
+        return float("inf")
+    size = min(len(x), len(y))
+    return float(np.minimum(x.reshape(size, -1).sum(axis=1), y.reshape(size, -1).sum(axis=1)).sum())
+
+
 def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The entries under which similar sets meet; ``frequent`` is sorted."""
     n = len(shingles)
@@ -105,39 +121,41 @@ def index_entries(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """Per document the size and key of its shingle set; rows without ``n_shingles`` list repeated shingles of a task instead."""
+    """Per document the size, key and (once a task) profile of its shingle set; rows without ``n_shingles`` list repeated shingles of a task instead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, seen, held, size = Shingler(), set(), [], 0
 
-        def batch_of(ids, sizes, keys, shingles, repeats):
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-            return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip((ids, sizes, keys, shingles, repeats), kinds)],
-                                              names=["doc_id", "n_shingles", "key", "shingles", "repeats"])
+        def batch_of(*columns):
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.array(c, type=k) for c, k in zip(columns, kinds)],
+                                              names=["doc_id", "n_shingles", "key", "profile", "shingles", "repeats"])
 
         def repeated():
             found, counts = np.unique(np.concatenate(held), return_counts=True)
             often = counts >= REPEATS
-            return batch_of([None], [None], [None], [found[often].astype(np.int64)], [counts[often]])
+            return batch_of([None], [None], [None], [None], [found[often].astype(np.int64)], [counts[often]])
 
         for batch in batches:
-            ids, sizes, keys = batch.column(0).to_pylist(), [], []
+            ids, sizes, keys, profiles = batch.column(0).to_pylist(), [], [], []
             for doc_id, text in zip(ids, texts_of(batch, "text")):
                 shingles = shingler.shingles(text)
                 sizes.append(len(shingles))
                 keys.append(set_key(shingles) if len(shingles) and doc_id is not None else None)
+                profiles.append(None)
                 if keys[-1] is not None and keys[-1] not in seen:
+                    profiles[-1] = profile(shingles)
                     seen.add(keys[-1])
                     held.append(shingles)
                     size += len(shingles)
                     if size >= CHUNK:
                         yield repeated()
                         held, size = [], 0
-            yield batch_of(ids, sizes, keys, [None] * len(ids), [None] * len(ids))
+            yield batch_of(ids, sizes, keys, profiles, [None] * len(ids), [None] * len(ids))
         if held:
             yield repeated()
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id bigint, n_shingles bigint, key bigint, shingles array<bigint>, repeats array<bigint>")
+        run, "doc_id bigint, n_shingles bigint, key bigint, profile binary, shingles array<bigint>, repeats array<bigint>")
 
 
 def _lists(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -239,14 +257,18 @@ def _sets(docs: DataFrame, representatives: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "key bigint, shingles binary")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The pairs of keys (a, b) whose sets share at least ``similarity`` percent of all their shingles."""
-    passing = membership_filter(pairs.select(F.explode(F.array("a", "b"))))
+def _linked(docs: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
+    """The pairs of keys (a, b) whose sets share at least ``similarity`` percent of all their shingles.
 
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(passing, dtype=np.uint8)
+    Profiles rule out most pairs.  Only the sets of the others are made again
+    and compared.
+    """
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(may_contain(bits, batch.column(0).to_numpy())))
+            a, b, one, other, n_a, n_b, *ids = batch.columns
+            shared = np.array([most_shared(x.as_buffer(), y.as_buffer()) for x, y in zip(one, other)])
+            alike = (100 + similarity) * shared >= similarity * (n_a.to_numpy() + n_b.to_numpy())
+            yield pa.RecordBatch.from_arrays([a, b, *ids], names=["a", "b", "id_a", "id_b"]).filter(pa.array(alike, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,9 +279,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
                 alike.append(100 * shared >= similarity * (len(x) + len(y) - shared))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(alike, pa.bool_()))
 
-    small = sets.mapInArrow(needed, sets.schema)
-    both = pairs.join(small.toDF("a", "one"), "a").join(small.toDF("b", "other"), "b").select("a", "b", "one", "other")
-    return both.mapInArrow(compare, "a bigint, b bigint").distinct()
+    of_text = texts.select("key", "profile", "n", "first_id")
+    profiled = pairs.join(of_text.toDF("a", "one", "n_a", "id_a"), "a").join(of_text.toDF("b", "other", "n_b", "id_b"), "b")
+    left = written(profiled.select("a", "b", "one", "other", "n_a", "n_b", "id_a", "id_b").mapInArrow(
+        possible, "a bigint, b bigint, id_a bigint, id_b bigint"), "possible-pairs")
+    sets = written(_sets(docs, left.select(F.explode(F.array("id_a", "id_b")))), "compared-sets")
+    both = left.select("a", "b").join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b").select("a", "b", "one", "other")
+    return written(both.mapInArrow(compare, "a bigint, b bigint").distinct(), "links")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -297,9 +323,9 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     frequent = np.sort(most.toArrow()["shingles"].to_numpy().astype(np.uint64))
 
     rows = described.where("n_shingles is not null").select("doc_id", "n_shingles", "key")
-    texts = rows.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"))
-    members = written(_lists(docs, frequent).join(texts, "key"), "shared-entries")
-    sets = written(_sets(docs, members.select("first_id").distinct()), "compared-sets")
+    texts = written(described.where("key is not null").groupBy("key").agg(
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("profile", ignorenulls=True).alias("profile")), "texts")
+    members = written(_lists(docs, frequent).join(texts.select("key", "n"), "key"), "shared-entries")
 
     def compatible(a: DataFrame, b: DataFrame, condition) -> DataFrame:
         """Pairs of a list whose sizes allow the similarity, smaller key first."""
@@ -311,7 +337,7 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     ends = ends.select("list", F.explode(F.array("low", "high")).alias("end")).select("list", "end.key", "end.n")
     named = members.select("list", "key", "n")
     first = written(compatible(ends.toDF("list_a", "key_a", "n_a"), named.toDF("list_b", "key_b", "n_b"), F.col("key_a") != F.col("key_b")), "pairs")
-    links = written(_linked(first, sets, similarity), "links")
+    links = _linked(docs, first, texts, similarity)
     labels = components(links)
 
     labelled = named.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
@@ -319,9 +345,8 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
     rest = written(labelled.join(open_lists, "list").select("list", "key", "n", "label"), "open-lists")
     others = written(compatible(rest.toDF("list_a", "key_a", "n_a", "label_a"), rest.toDF("list_b", "key_b", "n_b", "label_b"),
                                 F.col("label_a") < F.col("label_b")).join(first, ["a", "b"], "left_anti"), "pairs")
-    more = written(_linked(others, sets, similarity), "links")
-    if not more.isEmpty():
-        labels = components(links.union(more))
+    if not others.isEmpty():
+        labels = components(links.union(_linked(docs, others, texts, similarity)))
 
     grouped = rows.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     smallest = grouped.where("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
