@@ -15,9 +15,9 @@ similar documents to meet in it:
   Common passages alone rarely give the same combination.
 
 Documents with equal shingle sets count as one text throughout.  The texts that
-meet under an index entry form a list.  First they are compared with the list's
-outermost members; whatever that has linked needs no further comparison.  All
-other pairs of a list are compared one by one.
+meet under an index entry form a list.  First they are compared with the two
+members that are in most lists; whatever that has linked needs no further comparison.  All
+other pairs of a list are compared within the task that holds it.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from skiplens.llm.tasks import texts_of, written
 SHINGLE_WORDS = 5
 #: Shingles that count as frequent at most: those most often found at least ``REPEATS`` times in ``CHUNK`` shingles.
 #: Which ones are chosen affects the speed only.
-FREQUENT, REPEATS, CHUNK = 1 << 16, 5, 1 << 21
+FREQUENT, REPEATS, CHUNK = 1 << 18, 2, 1 << 21
 #: Index entries that a task gathers before it hands them on.
 ENTRIES = 1 << 19
 #: Bits of the filter that sorts out rows without a partner before a shuffle (8 MB, whatever the input).
@@ -288,6 +288,48 @@ def _linked(docs: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: int
     return written(both.mapInArrow(compare, "a bigint, b bigint").distinct(), "links")
 
 
+def alike_in_list(keys: np.ndarray, sizes: np.ndarray, labels: np.ndarray, profiles: list[bytes], similarity: int) -> list[np.ndarray]:
+    """Pairs of a list's texts with different labels that sizes and profiles do not rule out; two columns of keys."""
+    order, found = np.argsort(sizes, kind="stable"), []
+    keys, sizes, labels = keys[order], sizes[order], labels[order]
+    by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    lengths = np.array([len(profiles[i]) for i in order])
+    for length in np.unique(lengths).tolist():
+        at = np.flatnonzero(lengths == length)
+        by_length[length] = at, np.stack([np.frombuffer(profiles[order[i]], dtype=np.uint8) for i in at]).astype(np.int32)
+    for length, (at, own) in by_length.items():
+        # A text at most a quarter larger has a profile of the same length or of twice that.
+        others = [(at, own)] + [(a, p.reshape(len(a), length, 2).sum(axis=2)) for a, p in [by_length.get(2 * length, (at[:0], own[:0]))] if len(a)]
+        for i, row in zip(at, own):
+            for places, table in others:
+                low = np.searchsorted(places, i, side="right")
+                high = np.searchsorted(sizes[places] * similarity, 100 * sizes[i], side="right")
+                if low < high:
+                    shared, near = np.minimum(table[low:high], row).sum(axis=1), places[low:high]
+                    full = (row == 255).any() | (table[low:high] >= 255).any(axis=1)
+                    near = near[((100 + similarity) * shared >= similarity * (sizes[near] + sizes[i]) | full) & (labels[near] != labels[i])]
+                    if len(near):
+                        found.append(np.sort(np.stack([np.full(len(near), keys[i]), keys[near]], axis=1), axis=1))
+    return found
+
+
+def _unlinked_pairs(rest: DataFrame, similarity: int) -> DataFrame:
+    """Pairs (a, b) that may be alike among the texts of each list; the texts are compared within the task that holds the list."""
+    buckets = 4 * int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def search(table: pa.Table) -> pa.Table:
+        lists, keys, sizes, labels = (table[c].to_numpy() for c in ("list", "key", "n", "label"))
+        profiles, order = table["profile"].to_pylist(), np.argsort(lists, kind="stable")
+        found = []
+        for at in np.split(order, np.flatnonzero(np.diff(lists[order])) + 1):
+            found += alike_in_list(keys[at], sizes[at], labels[at], [profiles[i] for i in at], similarity)
+        pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
+        return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
+
+    dealt = rest.withColumn("bucket", F.pmod("list", F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(search, "a bigint, b bigint").distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``key`` and ``label`` of all linked keys: the smallest key that links lead to.
 
@@ -327,24 +369,22 @@ def near_duplicates(docs: DataFrame, similarity: int = 80) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("profile", ignorenulls=True).alias("profile")), "texts")
     members = written(_lists(docs, frequent).join(texts.select("key", "n"), "key"), "shared-entries")
 
-    def compatible(a: DataFrame, b: DataFrame, condition) -> DataFrame:
-        """Pairs of a list whose sizes allow the similarity, smaller key first."""
-        sized = (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b")) & condition
-        return a.join(b, (F.col("list_a") == F.col("list_b")) & sized).select(
-            F.least("key_a", "key_b").alias("a"), F.greatest("key_a", "key_b").alias("b")).distinct()
-
-    ends = members.groupBy("list").agg(*[f(F.struct("key", "n")).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))])
-    ends = ends.select("list", F.explode(F.array("low", "high")).alias("end")).select("list", "end.key", "end.n")
+    # The text that copies were made from shares more entries than any copy, and is alike to all of them.
     named = members.select("list", "key", "n")
-    first = written(compatible(ends.toDF("list_a", "key_a", "n_a"), named.toDF("list_b", "key_b", "n_b"), F.col("key_a") != F.col("key_b")), "pairs")
+    ranked = named.join(named.groupBy("key").agg(F.count(F.lit(1)).alias("lists")), "key")
+    central = ranked.groupBy("list").agg(*[F.max(F.struct("lists", order.alias("order"), "key", "n")).alias(name)
+                                           for order, name in ((F.col("key"), "one"), (F.bitwise_not("key"), "other"))])
+    central = central.select("list", F.explode(F.array("one", "other")).alias("text")).select("list", "text.key", "text.n")
+    sized = 100 * F.least("n", "n_central") >= similarity * F.greatest("n", "n_central")
+    met = named.join(central.toDF("list", "central", "n_central"), "list").where(sized & (F.col("key") != F.col("central")))
+    first = written(met.select(F.least("key", "central").alias("a"), F.greatest("key", "central").alias("b")).distinct(), "pairs")
     links = _linked(docs, first, texts, similarity)
     labels = components(links)
 
     labelled = named.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
     open_lists = labelled.groupBy("list").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("list")
-    rest = written(labelled.join(open_lists, "list").select("list", "key", "n", "label"), "open-lists")
-    others = written(compatible(rest.toDF("list_a", "key_a", "n_a", "label_a"), rest.toDF("list_b", "key_b", "n_b", "label_b"),
-                                F.col("label_a") < F.col("label_b")).join(first, ["a", "b"], "left_anti"), "pairs")
+    rest = labelled.join(open_lists, "list").join(texts.select("key", "profile"), "key").select("list", "key", "n", "label", "profile")
+    others = written(_unlinked_pairs(rest, similarity).join(first, ["a", "b"], "left_anti"), "pairs")
     if not others.isEmpty():
         labels = components(links.union(_linked(docs, others, texts, similarity)))
 
