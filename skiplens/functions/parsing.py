@@ -48,12 +48,12 @@ def parse_whole_number(c, kind: str = "int") -> Column:
     return F.when(text.rlike(_WHOLE), text.try_cast(kind))
 
 
-def parse_timestamp(c, time_separator: str = " ") -> Column:
+def parse_timestamp(c, time_separator: str = " ", fraction: bool = False) -> Column:
     """TIMESTAMP_NTZ from 'YYYY-MM-DD' (midnight) or 'YYYY-MM-DD<sep>HH:MM:SS'.
 
-    Any other shape, and impossible dates such as February 30th, give null.
+    With ``fraction`` the seconds may have up to six decimals.  Any other shape, and impossible dates such as February 30th, give null.
     """
     text = _col(c)
     sep = "T" if time_separator == "T" else " "
-    with_time = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    with_time = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}" + sep + r"[0-9]{2}:[0-9]{2}:[0-9]{2}" + (r"(\.[0-9]{1,6})?$" if fraction else "$")
     return F.when(text.rlike(_DATE_ONLY) | text.rlike(with_time), text.try_cast("timestamp_ntz"))

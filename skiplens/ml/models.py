@@ -109,17 +109,17 @@ def evaluate(scored: DataFrame, level: str, kind: str, prob: str = "probability_
     )
 
 
+# Tree ensembles draw their samples per partition, so the layout of the rows is part of a model's definition.
+TRAINING_PARTITIONS = 16
+
+
 def spread(df: DataFrame, spec: LevelSpec) -> DataFrame:
-    """Hash the rows on their keys over at least the default parallelism.
+    """Lay the rows out the same way whatever machine or files they come from.
 
-    A small training table often arrives as one coalesced partition, which
-    would fit every tree on one core; large tables already have more
-    partitions and keep them.
+    They are hashed on their keys into ``TRAINING_PARTITIONS`` partitions and
+    sorted within each, so equal rows and seeds give equal models.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *spec.keys)
+    return df.repartition(TRAINING_PARTITIONS, *spec.keys).sortWithinPartitions(*spec.keys)
 
 
 @dataclass

@@ -139,6 +139,10 @@ def nested_claims(docs: DataFrame) -> DataFrame:
     return nested_claims_wide(docs).select(*CLAIM_COLUMNS)
 
 
+# Starts the passing claim id of a line that has none; no text column holds a NUL character.
+_LONE_LINE = "\0line "
+
+
 def nest_claims(lines: DataFrame) -> DataFrame:
     """Group normalized lines into nested claim documents, one per claim id.
 
@@ -146,12 +150,13 @@ def nest_claims(lines: DataFrame) -> DataFrame:
     (lowest ``line_seq``); each job carries its totals over performed lines and
     its lines in ``line_seq`` order, repeats kept.  Each array holds one
     claim's jobs or one job's lines, so its size is bounded by a claim.  Lines
-    without a claim id cannot form a document and are left out; report them
-    with ``lines.where(claim_id is null)``.
+    without a claim id give one document per ``line_seq``, also without an id,
+    so that no line is lost and none of their arrays grows.
     """
     from skiplens.operators.hierarchy import job_aggregate
 
-    keyed = lines.where(F.col("claim_id").isNotNull())
+    lone = F.concat(F.lit(_LONE_LINE), F.coalesce(F.col("line_seq").cast("string"), F.lit("")))
+    keyed = lines.withColumn("claim_id", F.coalesce("claim_id", lone))
     line_struct = F.struct(
         F.col("line_seq"),
         F.col("labor_code").alias("code"), F.col("labor_description").alias("description"),
@@ -172,7 +177,8 @@ def nest_claims(lines: DataFrame) -> DataFrame:
     )
     head = F.col("_head")
     return docs.select(
-        "claim_id", head.getField("vehicle_id").alias("vehicle_id"),
+        F.when(~F.startswith("claim_id", F.lit(_LONE_LINE)), F.col("claim_id")).alias("claim_id"),
+        head.getField("vehicle_id").alias("vehicle_id"),
         F.date_format(head.getField("claim_date"), "yyyy-MM-dd'T'HH:mm:ss").alias("claim_date"),
         head.getField("dealer_id").alias("dealer_id"), head.getField("vehicle_make").alias("vehicle_make"),
         head.getField("vehicle_model").alias("vehicle_model"), head.getField("vehicle_year").alias("vehicle_year"),

@@ -244,7 +244,7 @@ def run_split_by_date(spark: SparkSession, data_dir: str,
     """Write one folder per split and return the labelled lines."""
     folder = f"{new_run_folder(spark, 'split_by_date')}/splits"
     prepare.write_splits(prepare.split_by_date(flat_lines(spark, data_dir), train_end, val_end), folder)
-    return spark.read.parquet(folder).select("line_seq", "claim_id", "claim_date", "split")
+    return prepare.read_splits(spark, folder)
 
 
 def busiest_campaigns(tables: H.ClaimTables, n: int = 10) -> list[str]:

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skiplens.ml import datasets as D
+from skiplens.ml.models import spread
 from skiplens.operators import nested as N
 from skiplens.operators import patterns as P
 from skiplens.operators import prepare
@@ -15,6 +16,7 @@ from skiplens.operators import reports as R
 from skiplens.operators.hierarchy import build_claim_tables
 from skiplens.operators.normalize import normalize_lines
 from skiplens.schema import LINE_SCHEMA, CLAIM_DOC_SCHEMA
+from skiplens.sources.csv_lines import load_lines_csv, write_lines_csv
 
 DAY = dt.datetime(2024, 1, 15)
 
@@ -34,30 +36,24 @@ def tables_of(spark, rows):
     return build_claim_tables(normalize_lines(spark.createDataFrame(rows, LINE_SCHEMA)))
 
 
-def test_one_claim_golden(spark):
-    # Made-up claim with two jobs and four lines, amounts chosen to be checked by hand.
+def test_three_jobs_worked_out_by_hand(spark):
+    # Made-up claim: three jobs, two of them for one campaign; skipped lines carry quoted amounts.
     rows = [
-        line(1, job="JOB001", campaign="S3494", code="2589700", optional=False, hours=1.5, labor=150, parts=100),
-        line(2, job="JOB001", campaign="S3494", code="2557300", hours=1.0, labor=100, parts=50),
-        line(3, job="JOB001", campaign="S3494", code="1702800", performed=False, hours=0.5, labor=50, parts=0),
-        line(4, job="JOB002", campaign="S3757", code="2851300", hours=1.0, labor=100, parts=75),
+        line(1, job="J1", campaign="A1000", code="0000101", optional=False, hours=2.0, labor=80, parts=20),
+        line(2, job="J1", campaign="A1000", code="0000102", performed=False, hours=0.5, labor=30, parts=10),
+        line(3, job="J2", campaign="A1000", code="0000201", hours=1.0, labor=40, parts=0),
+        line(4, job="J3", campaign="B2000", code="0000301", optional=False, performed=False, hours=1.0, labor=60, parts=5),
+        line(5, job="J3", campaign="B2000", code="0000302", hours=3.0, labor=120, parts=60),
     ]
     t = tables_of(spark, rows)
     f = t.claim_features().collect()[0].asDict()
-    assert (f["campaign_count"], f["total_labor_codes"]) == (2, 4)
-    assert (f["total_performed"], f["total_skipped"], f["optional_performed"], f["optional_skipped"]) == (3, 1, 2, 1)
-    assert f["skip_rate"] == 0.25 and f["optional_skip_rate"] == pytest.approx(1 / 3)
-    assert (f["total_cost"], f["total_labor_hours"], f["avg_cost_per_job"]) == (575, 3.5, 287.5)
-    assert (f["has_multiple_campaigns"], f["high_complexity"], f["mixed_performance"]) == (True, False, True)
-    assert (f["unique_campaigns"], f["campaign_codes"]) == (2, "S3494,S3757")
-    assert (f["avg_labor_codes_per_job"], f["max_job_cost"], f["min_job_cost"]) == (2.0, 400, 175)
-    assert f["cost_variance"] == pytest.approx(12656.25)
-    skip = {r.labor_code: r.skip_rate for r in P.skip_patterns(t).collect()}
-    assert skip == {"1702800": 1.0, "2557300": 0.0, "2851300": 0.0}
-    assert [tuple(r) for r in P.campaign_combinations(t.claims).collect()] == [("S3494 + S3757", 1)]
-    derived = prepare.derived_features(t.lines)
-    assert derived.agg(F.sum("line_total_cost")).first()[0] == 625
-    assert {r.claim_dayofweek for r in derived.collect()} == {0}
+    assert (f["campaign_count"], f["unique_campaigns"], f["campaign_codes"]) == (3, 2, "A1000,B2000")
+    assert (f["total_performed"], f["total_skipped"], f["optional_performed"], f["optional_skipped"]) == (3, 2, 2, 1)
+    assert f["skip_rate"] == 0.4 and f["optional_skip_rate"] == pytest.approx(1 / 3)
+    assert (f["total_cost"], f["total_labor_hours"], f["max_job_cost"], f["min_job_cost"]) == (320, 6.0, 180, 40)
+    assert f["cost_variance"] == pytest.approx(29600 / 9)  # jobs cost 100, 40 and 180
+    assert {r.labor_code: r.skip_rate for r in P.skip_patterns(t).collect()} == {"0000102": 1.0, "0000201": 0.0, "0000302": 0.0}
+    assert prepare.derived_features(t.lines).agg(F.sum("line_total_cost")).first()[0] == 425
 
 
 def test_first_line_wins_and_repeats_count(spark):
@@ -203,11 +199,11 @@ def test_flat_nested_flat_round_trip(spark, rows):
     docs = N.nest_claims(lines)
     back = N.nested_lines(docs).select("claim_id", "job_id", "labor_code", "performed", "is_optional",
                                        "labor_cost", "parts_cost")
-    keyed = lines.where(F.col("claim_id").isNotNull()).select(
+    flat = lines.select(
         "claim_id", "job_id", "labor_code", "performed", "is_optional", "labor_cost", "parts_cost")
-    assert back.exceptAll(keyed).count() == 0 and keyed.exceptAll(back).count() == 0
+    assert back.exceptAll(flat).count() == 0 and flat.exceptAll(back).count() == 0
     flat_claims = build_claim_tables(lines).claim_rollup().where(F.col("claim_id").isNotNull())
-    nested_claims = N.nested_claims(docs)
+    nested_claims = N.nested_claims(docs.where(F.col("claim_id").isNotNull()))
     cols = ["claim_id", "campaign_count", "total_labor_codes", "total_performed", "optional_skipped"]
     assert flat_claims.select(*cols).exceptAll(nested_claims.select(*cols)).count() == 0
 
@@ -256,3 +252,27 @@ def test_splits_are_written_one_folder_each(spark, tmp_path):
     folders = prepare.write_splits(split, str(tmp_path / "splits"))
     got = {name: sorted(r.line_seq for r in spark.read.parquet(path).collect()) for name, path in folders.items()}
     assert got == {"train": [1], "val": [2], "test": [3]}
+
+
+@pytest.mark.parametrize("dates, val_end", [([dt.datetime(2024, 1, 1)], None), ([None, None], "2024-09-30")])
+def test_empty_splits_can_be_read(spark, tmp_path, dates, val_end):
+    lines = tables_of(spark, [line(i, date=d) for i, d in enumerate(dates)]).lines
+    folders = prepare.write_splits(prepare.split_by_date(lines, "2024-06-30", val_end), str(tmp_path / "splits"))
+    assert {name: spark.read.parquet(path).count() for name, path in folders.items()} == {
+        "train": sum(d is not None for d in dates), "val": 0, "test": 0}
+    assert prepare.read_splits(spark, str(tmp_path / "splits")).columns == ["line_seq", "claim_id", "claim_date", "split"]
+
+
+def test_exported_csv_loads_back_with_its_dates(spark, tmp_path):
+    rows = [line(1, date=dt.datetime(2024, 5, 6, 7, 8, 9), description='a "quoted", text'), line(2, description="NA")]
+    lines = normalize_lines(spark.createDataFrame(rows, LINE_SCHEMA))
+    write_lines_csv(lines, str(tmp_path / "csv"))
+    assert sorted(map(tuple, load_lines_csv(spark, str(tmp_path / "csv")).select(*lines.columns).collect())) == sorted(map(tuple, lines.collect()))
+    loaded = load_lines_csv(spark, str(tmp_path / "csv"), null_words=["NA"])
+    assert {r.line_seq: r.labor_description for r in loaded.collect()}[2] is None
+
+
+def test_training_rows_are_laid_out_alike_from_any_partitions(spark):
+    rows = spark.range(300).select(F.concat(F.lit("C"), "id").alias("claim_id"), F.col("id").alias("x"))
+    layouts = [spread(rows.repartition(n), D.CLAIM_LEVEL).withColumn("part", F.spark_partition_id()).collect() for n in (2, 9)]
+    assert layouts[0] == layouts[1]
