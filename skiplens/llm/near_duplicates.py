@@ -91,8 +91,8 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of equal ranges of hashes, two to four on average, a byte per range."""
-    bits = max(len(shingles).bit_length() - 2, 0)
+    """How many shingles fall into each of equal ranges of hashes, a half to one on average, a byte per range."""
+    bits = len(shingles).bit_length()
     ranges = (shingles >> np.uint64(63 - bits)) >> np.uint64(1)
     return np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
@@ -296,7 +296,7 @@ def alike_in_list(keys: np.ndarray, sizes: np.ndarray, labels: np.ndarray, profi
     lengths = np.array([len(profiles[i]) for i in order])
     for length in np.unique(lengths).tolist():
         at = np.flatnonzero(lengths == length)
-        by_length[length] = at, np.stack([np.frombuffer(profiles[order[i]], dtype=np.uint8) for i in at]).astype(np.int32)
+        by_length[length] = at, np.stack([np.frombuffer(profiles[order[i]], dtype=np.uint8) for i in at]).astype(np.int16)
     for length, (at, own) in by_length.items():
         # A text at most a quarter larger has a profile of the same length or of twice that.
         others = [(at, own)] + [(a, p.reshape(len(a), length, 2).sum(axis=2)) for a, p in [by_length.get(2 * length, (at[:0], own[:0]))] if len(a)]
