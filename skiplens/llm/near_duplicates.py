@@ -22,6 +22,7 @@ other pairs of a list are compared within the task that holds it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -91,15 +92,23 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each of equal ranges of hashes, a half to one on average, a byte per range."""
+    """How many shingles fall into each of equal ranges of hashes, a half to one on average; packed for :func:`counts_of`."""
     bits = len(shingles).bit_length()
     ranges = (shingles >> np.uint64(63 - bits)) >> np.uint64(1)
-    return np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+    counts = np.minimum(np.bincount(ranges.astype(np.int64), minlength=1 << bits), 255).astype(np.uint8)
+    # Few distinct counts in random order: codes by frequency take about two bits each, and looking for repeats is no use.
+    packer = zlib.compressobj(1, zlib.DEFLATED, -zlib.MAX_WBITS, zlib.DEF_MEM_LEVEL, zlib.Z_HUFFMAN_ONLY)
+    return packer.compress(counts.tobytes()) + packer.flush()
+
+
+def counts_of(packed: bytes) -> np.ndarray:
+    """The counts of a profile, a byte per range; 255 stands for any number from there on."""
+    return np.frombuffer(zlib.decompress(packed, -zlib.MAX_WBITS), dtype=np.uint8)
 
 
 def most_shared(one: bytes, other: bytes) -> float:
     """An upper bound on the number of common shingles, from two profiles."""
-    x, y = (np.frombuffer(p, dtype=np.uint8) for p in (one, other))
+    x, y = counts_of(one), counts_of(other)
     if 255 in x or 255 in y:  # a full range may hold any number
         return float("inf")
     size = min(len(x), len(y))
@@ -293,10 +302,11 @@ def alike_in_list(keys: np.ndarray, sizes: np.ndarray, labels: np.ndarray, profi
     order, found = np.argsort(sizes, kind="stable"), []
     keys, sizes, labels = keys[order], sizes[order], labels[order]
     by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    lengths = np.array([len(profiles[i]) for i in order])
+    counts = [counts_of(profiles[i]) for i in order]
+    lengths = np.array([len(c) for c in counts])
     for length in np.unique(lengths).tolist():
         at = np.flatnonzero(lengths == length)
-        by_length[length] = at, np.stack([np.frombuffer(profiles[order[i]], dtype=np.uint8) for i in at]).astype(np.int16)
+        by_length[length] = at, np.stack([counts[i] for i in at]).astype(np.int16)
     for length, (at, own) in by_length.items():
         # A text at most a quarter larger has a profile of the same length or of twice that.
         others = [(at, own)] + [(a, p.reshape(len(a), length, 2).sum(axis=2)) for a, p in [by_length.get(2 * length, (at[:0], own[:0]))] if len(a)]
