@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skiplens.functions.rates import safe_ratio
 from skiplens.operators.hierarchy import ClaimTables, attach_context, job_context
 from skiplens.operators.ranking import dense_codes, holdout_size, largest_remainder_quotas, positions
 
@@ -214,14 +215,32 @@ def cv_folds(df: DataFrame, keys: list[str], folds: int = 5, label: str = "label
     return ranked.withColumn("fold", fold.cast("int")).drop("_rank")
 
 
-def label_balance(sets: dict[str, DataFrame]) -> DataFrame:
-    """Rows per (level, label), with each level's sample and feature counts."""
-    out = None
-    for level, df in sets.items():
-        counts = df.groupBy("label").agg(F.count(F.lit(1)).alias("row_count"))
-        total = df.agg(F.count(F.lit(1))).scalar()
-        rows = counts.select(
-            F.lit(level).alias("level"), F.col("label").cast("int").alias("label"), "row_count",
-            total.alias("sample_count"), F.lit(len(LEVELS[level].features)).alias("feature_count"))
-        out = rows if out is None else out.unionByName(rows)
-    return out
+def label_balance(jobs: DataFrame) -> DataFrame:
+    """Rows per (level, label) of the three training tables, with each level's sample and feature counts.
+
+    The optional line counts of the jobs hold every label: a line is positive
+    if performed, a job if it skipped any, a claim by its share of skipped ones.
+    """
+    skipped, performed = F.sum("optional_skipped_count"), F.sum("optional_performed_count")
+    claims = jobs.groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("jobs"), F.count_if(F.col("optional_skipped_count") > 0).alias("skipping_jobs"),
+        performed.alias("performed"), (performed + skipped).alias("lines"),
+        (safe_ratio(skipped, performed + skipped) > HIGH_SKIP_THRESHOLD).alias("high"))
+    totals = claims.agg(
+        F.struct(F.count_if("high").alias("positive"), F.count(F.lit(1)).alias("all")).alias("claim"),
+        F.struct(F.sum("skipping_jobs").alias("positive"), F.sum("jobs").alias("all")).alias("job"),
+        F.struct(F.sum("performed").alias("positive"), F.sum("lines").alias("all")).alias("line"))
+    rows = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(level).alias("level"), F.lit(label).alias("label"),
+                 (F.col(f"{level}.positive") if label else F.col(f"{level}.all") - F.col(f"{level}.positive")).alias("row_count"),
+                 F.col(f"{level}.all").alias("sample_count"), F.lit(len(spec.features)).alias("feature_count"))
+        for level, spec in LEVELS.items() for label in (0, 1)])).alias("r"))
+    return rows.select("r.*").where("row_count > 0")
+
+
+def labels_with_job_size(tables: ClaimTables) -> DataFrame:
+    """Label and ``job_labor_count`` of every row of the line training table, without its other features."""
+    sizes = job_context(tables.jobs, tables.claims, {"labor_code_count": "job_labor_count"}, {})
+    optional = tables.lines.where(F.coalesce("is_optional", F.lit(True))).select(
+        "claim_id", "job_id", F.coalesce("performed", F.lit(False)).cast("int").alias("label"))
+    return attach_context(optional, sizes).select("label", "job_labor_count")

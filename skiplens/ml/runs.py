@@ -54,12 +54,11 @@ def run_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables, dictionaries = _sets(spark, data_dir)
-    return D.label_balance({level: training_set(tables, dictionaries, level) for level in ("claim", "job", "line")})
+    return D.label_balance(flat_tables(spark, data_dir).jobs)
 
 
 def _standin(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.standin_scores(training_set(*_sets(spark, data_dir), "line"))
+    return M.standin_scores(D.labels_with_job_size(flat_tables(spark, data_dir)))
 
 
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

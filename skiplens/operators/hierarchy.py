@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from skiplens.functions.rates import safe_ratio
 from skiplens.schema import CLAIM_ATTRIBUTES, CLAIM_COLUMNS, CLAIM_FEATURE_COLUMNS, JOB_COLUMNS
+from skiplens.session import checkpointed
 
 JOB_KEYS = ["claim_id", "job_id"]
 
@@ -70,6 +71,12 @@ def job_aggregate(lines: DataFrame, with_claim_head: bool = True) -> DataFrame:
     return jobs.select(*JOB_COLUMNS, *extra)
 
 
+def merge_jobs(parts: DataFrame) -> DataFrame:
+    """One row per job from rows that :func:`job_aggregate` made of separate batches of its lines."""
+    values = {"campaign_code": F.min_by("campaign_code", _FIRST_SEQ), _HEAD: F.min_by(_HEAD, _FIRST_SEQ), _FIRST_SEQ: F.min(_FIRST_SEQ)}
+    return parts.groupBy(*JOB_KEYS).agg(*[values.get(c, F.sum(c)).alias(c) for c in parts.columns if c not in JOB_KEYS])
+
+
 def claim_aggregate(jobs: DataFrame) -> DataFrame:
     """One wide row per claim: attributes, rollup measures, rates, flags and spread.
 
@@ -144,12 +151,15 @@ class ClaimTables:
         hold exactly the job rollup and claim rollup columns; every later
         report reads the checkpointed tables instead of recomputing rollups.
         """
-        spark = self.lines.sparkSession
-        jobs = self.jobs.checkpoint(eager=True)
-        claims = (claim_aggregate(jobs) if _HEAD in jobs.columns else self.claims).checkpoint(eager=True)
-        jobs.select(*JOB_COLUMNS).write.parquet(f"{folder}/jobs")
-        claims.select(*CLAIM_COLUMNS).write.parquet(f"{folder}/claims")
-        return ClaimTables(self.lines, spark.read.parquet(f"{folder}/jobs"), claims)
+        tables = self.checkpointed()
+        tables.job_rollup().write.parquet(f"{folder}/jobs")
+        tables.claim_rollup().write.parquet(f"{folder}/claims")
+        return ClaimTables(self.lines, self.lines.sparkSession.read.parquet(f"{folder}/jobs"), tables.claims)
+
+    def checkpointed(self) -> "ClaimTables":
+        """The same tables with jobs and claims computed once, for results that read them several times."""
+        jobs = checkpointed(self.jobs)
+        return ClaimTables(self.lines, jobs, checkpointed(claim_aggregate(jobs) if _HEAD in jobs.columns else self.claims))
 
 
 def build_claim_tables(lines: DataFrame) -> ClaimTables:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skiplens.functions.calendar import month_start
 from skiplens.functions.rates import safe_ratio
 from skiplens.operators.ranking import exact_quantiles
-
+from skiplens.session import checkpointed
 
 
 def _optional_lines():
@@ -146,7 +146,8 @@ def histogram(values: DataFrame, chart: str, value_col: str, bins: int) -> DataF
 def claim_histograms(claims: DataFrame) -> DataFrame:
     """The four claim histograms (two skip-rate resolutions, cost, lines per claim) in one pass."""
     has_optional = _optional_lines() > 0
-    long = claims.select(F.explode(F.array(*[
+    measures = checkpointed(claims.select("optional_performed", "optional_skipped", *sorted({c for _, c, _, _ in CLAIM_HISTOGRAMS})))
+    long = measures.select(F.explode(F.array(*[
         F.struct(F.lit(chart).alias("chart"),
                  (F.when(has_optional, F.col(column)) if optional_only else F.col(column)).cast("double").alias("x"))
         for chart, column, _, optional_only in CLAIM_HISTOGRAMS
@@ -162,7 +163,7 @@ def box_figures(values: DataFrame, value_col: str) -> DataFrame:
     driver as three numbers; whiskers and outliers then take one more pass.
     """
     spark = values.sparkSession
-    v = values.select(F.lit("v").alias("_g"), F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull())
+    v = checkpointed(values.select(F.lit("v").alias("_g"), F.col(value_col).cast("double").alias("x")).where(F.col("x").isNotNull()))
     stats = v.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean")).first()
     schema = ("n bigint, mean double, q1 double, median double, q3 double, iqr double, "
               "lower_whisker double, upper_whisker double, outlier_count bigint")

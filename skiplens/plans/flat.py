@@ -108,12 +108,12 @@ def run_summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_key_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = flat_tables(spark, data_dir)
+    t = flat_tables(spark, data_dir).checkpointed()
     return P.key_findings(P.summary_statistics(t.claims, t.jobs), P.skip_patterns(t), P.dealer_patterns(t.claims))
 
 
 def run_pattern_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = flat_tables(spark, data_dir)
+    t = flat_tables(spark, data_dir).checkpointed()
     return P.pattern_overview(P.skip_patterns(t), P.dealer_patterns(t.claims))
 
 
@@ -169,8 +169,8 @@ def run_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard feed table and return it."""
-    t = flat_tables(spark, data_dir)
-    feed = reports.executive_summary(
+    t = flat_tables(spark, data_dir).checkpointed()
+    feed =reports.executive_summary(
         P.summary_statistics(t.claims, t.jobs), reports.claim_histograms(t.claims), reports.top_campaigns(t.jobs))
     return write_and_read(feed, f"{new_run_folder(spark, 'executive_summary')}/dashboard_feed")
 
@@ -196,10 +196,10 @@ def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the validation report beside a copy of the loaded lines and return it."""
+    """Write the loaded lines and, beside them, their validation report; return the report."""
     folder = new_run_folder(spark, "validate_lines")
-    raw = raw_lines(spark, data_dir)
-    report = write_and_read(quality.validate_lines(raw), f"{folder}/validation_report")
+    loaded = write_and_read(raw_lines(spark, data_dir), f"{folder}/lines")
+    report = write_and_read(quality.validate_lines(loaded), f"{folder}/validation_report")
     return report.orderBy("position")
 
 

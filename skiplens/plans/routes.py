@@ -9,7 +9,7 @@ from skiplens.operators import hierarchy as H
 from skiplens.operators import nested as N
 from skiplens.operators import quality
 from skiplens.plans.flat import flat_lines, flat_tables, write_and_read
-from skiplens.schema import CLAIM_COLUMNS
+from skiplens.schema import CLAIM_COLUMNS, EXPORT_COLUMN_MAP
 from skiplens.session import new_run_folder
 from skiplens.sources.csv_lines import write_lines_csv
 from skiplens.sources.export import load_repair_export, typed_export_lines
@@ -26,11 +26,19 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_load_repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the export (columns and nulls before defaults), write its normalized lines and return them."""
+    """Validate the export (columns and nulls before defaults), write its normalized lines and return them.
+
+    Stops with an error naming the missing columns when required ones are not stored; the report is written before.
+    """
     folder = new_run_folder(spark, "load_repair_export")
-    raw = read_repair_export(spark, table_path(data_dir, "repair_export"))
-    typed = typed_export_lines(raw)
+    path = table_path(data_dir, "repair_export")
+    raw = read_repair_export(spark, path)
+    # The declared schema reads an absent column as nulls, so the stored names decide what is there.
+    stored = {c.lower() for c in spark.read.parquet(path).columns}
+    typed = typed_export_lines(raw).drop(*[line for export, line in EXPORT_COLUMN_MAP.items() if export not in stored])
     quality.validate_lines(typed).write.parquet(f"{folder}/validation_report")
+    if missing := quality.missing_required(typed):
+        raise ValueError(f"the export lacks required columns: {', '.join(missing)}")
     return write_and_read(load_repair_export(raw), f"{folder}/lines")
 
 

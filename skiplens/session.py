@@ -13,7 +13,7 @@ import datetime as _dt
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -63,6 +63,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for steps that read it several times."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of a job, below the checkpoint folder."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
