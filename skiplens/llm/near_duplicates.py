@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skiplens.llm.tasks import texts_of, written
+from skiplens.llm.tasks import free_kept, in_slices, texts_of, written
 
 SHINGLE_WORDS = 5
 #: Shingles that count as frequent at most: those most often found at least ``REPEATS`` times in ``CHUNK`` shingles.
@@ -140,11 +140,16 @@ def _describe(docs: DataFrame) -> DataFrame:
                                               names=["doc_id", "n_shingles", "key", "profile", "shingles", "repeats"])
 
         def repeated():
-            found, counts = np.unique(np.concatenate(held), return_counts=True)
+            found = np.concatenate(held)
+            held.clear()
+            found.sort()
+            starts = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+            counts = np.diff(np.append(starts, len(found)))
             often = counts >= REPEATS
-            return batch_of([None], [None], [None], [None], [found[often].astype(np.int64)], [counts[often]])
+            return batch_of([None], [None], [None], [None], [found[starts[often]].astype(np.int64)], [counts[often]])
 
-        for batch in batches:
+        free_kept()
+        for batch in in_slices(batches):
             ids, sizes, keys, profiles = batch.column(0).to_pylist(), [], [], []
             for doc_id, text in zip(ids, texts_of(batch, "text")):
                 shingles = shingler.shingles(text)
@@ -158,7 +163,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                     size += len(shingles)
                     if size >= CHUNK:
                         yield repeated()
-                        held, size = [], 0
+                        size = 0
             yield batch_of(ids, sizes, keys, profiles, [None] * len(ids), [None] * len(ids))
         if held:
             yield repeated()
@@ -182,7 +187,8 @@ def _lists(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
             parts = [(int(bucket[o[0]]), (entry[o] >> np.uint64(32)).astype(np.uint32).tobytes(), key[o].tobytes()) for o in np.split(order, cuts)]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*parts)], names=["bucket", "entries", "keys"])
 
-        for batch in batches:
+        free_kept()
+        for batch in in_slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), texts_of(batch, "text")):
                 shingles = shingler.shingles(text)
                 if doc_id is None or not len(shingles) or (key := set_key(shingles)) in seen:
@@ -256,7 +262,7 @@ def _sets(docs: DataFrame, representatives: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, bits = Shingler(), np.frombuffer(passing, dtype=np.uint8)
-        for whole in batches:
+        for whole in in_slices(batches):
             batch = whole.filter(whole.column(0).is_valid())
             batch = batch.filter(pa.array(may_contain(bits, batch.column(0).to_numpy())))
             rows = [s for t in texts_of(batch, "text") if len(s := shingler.shingles(t))]

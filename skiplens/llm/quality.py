@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skiplens.llm.learning import SAMPLE_DOCS, id_remainder, labelled_sample, sigmoid
-from skiplens.llm.tasks import add_columns, per_process, texts_of
+from skiplens.llm.tasks import bounded, add_columns, per_process, texts_of
 
 #: Buckets for hashed words, and bins of each statistic.
 WORD_BUCKETS, BINS = 1 << 14, 12
@@ -140,7 +140,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
 
         def compute(batch: pa.RecordBatch) -> list:
             sizes = batch.column(batch.schema.get_field_index("n_chars")).to_pylist()
-            return [pa.array(machine.score([features(t, n, known) for t, n in zip(texts_of(batch, "text"), sizes)]), pa.float64())]
+            return [pa.array(machine.score([features(t, n, bounded(known)) for t, n in zip(texts_of(batch, "text"), sizes)]), pa.float64())]
 
         return compute
 

@@ -28,6 +28,26 @@ def per_process(key: object, build: Callable[[], object]) -> object:
     return cache[key]
 
 
+def bounded(memory: dict, size: int = 1 << 18) -> dict:
+    """``memory``, emptied first if it has grown beyond ``size`` entries; for results that can be computed again."""
+    if len(memory) > size:
+        memory.clear()
+    return memory
+
+
+def free_kept() -> None:
+    """Drop what earlier tasks of this Python process kept, for a computation that needs the memory itself."""
+    sys.modules.pop("_skiplens_worker_cache", None)
+    pa.default_memory_pool().release_unused()
+
+
+def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``ROWS_AT_ONCE``."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+            yield whole.slice(at, ROWS_AT_ONCE)
+
+
 def add_columns(df: DataFrame, new: StructType, prepare: Callable[[], Callable[[pa.RecordBatch], list]]) -> DataFrame:
     """Append the columns of ``new``, computed from Arrow batches of all columns of ``df``.
 
@@ -41,11 +61,9 @@ def add_columns(df: DataFrame, new: StructType, prepare: Callable[[], Callable[[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
-        for whole in batches:
-            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
-                columns = [batch.column(i) for i in kept] + compute(batch)
-                yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
+        for batch in in_slices(batches):
+            columns = [batch.column(i) for i in kept] + compute(batch)
+            yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
 
     return df.mapInArrow(run, schema)
 
