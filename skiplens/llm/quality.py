@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skiplens.llm.learning import SAMPLE_DOCS, id_remainder, labelled_sample, sigmoid
-from skiplens.llm.tasks import bounded, add_columns, per_process, texts_of
+from skiplens.llm.tasks import add_columns, bounded, per_process, texts_of
 
 #: Buckets for hashed words, and bins of each statistic.
 WORD_BUCKETS, BINS = 1 << 14, 12

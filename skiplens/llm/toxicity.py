@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skiplens.llm.learning import SAMPLE_DOCS, fit_logistic, id_remainder, labelled_sample, sigmoid
-from skiplens.llm.tasks import bounded, add_columns, per_process, texts_of
+from skiplens.llm.tasks import add_columns, bounded, per_process, texts_of
 
 #: Letters that a digit or sign may stand for.
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
