@@ -14,9 +14,10 @@ from skiplens.ml import datasets as D
 from skiplens.ml import metrics as M
 from skiplens.ml import models as MD
 from skiplens.operators.hierarchy import ClaimTables
+from skiplens.operators.normalize import conform_lines, normalize_lines
 from skiplens.plans.flat import flat_tables, write_and_read
 from skiplens.session import new_run_folder
-from skiplens.sources.tables import read_requests, table_path
+from skiplens.sources.tables import read_lines, read_requests, table_path
 
 _SET_BUILDERS = {"claim": D.claim_training_set, "job": D.job_training_set, "line": D.line_training_set}
 
@@ -77,37 +78,46 @@ def run_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(_standin(spark, data_dir))
 
 
-def train_and_save(spark: SparkSession, data_dir: str, level: str, kind: str = "random_forest",
-                   folder: str | None = None) -> MD.TrainedLevel:
-    """Train one level on the stored lines and save model and dictionaries below ``folder``."""
-    folder = folder or new_run_folder(spark, f"train_{level}_model")
-    tables, dictionaries = _sets(spark, data_dir)
-    dictionaries = write_and_read(dictionaries, f"{folder}/{level}_dictionaries")
+# Learner settings by model kind that replace the defaults, such as {"random_forest": {"numTrees": 20}}.
+Settings = dict[str, dict]
+
+
+def train_on(tables: ClaimTables, level: str, folder: str, kind: str = "random_forest",
+             settings: Settings | None = None) -> MD.TrainedLevel:
+    """Train one level on claim tables and save model, dictionaries and result below ``folder``."""
+    dictionaries = write_and_read(D.encode_categories(tables), f"{folder}/{level}_dictionaries")
     trained = MD.train_level(training_set(tables, dictionaries, level), D.LEVELS[level], kind,
-                             save_to=f"{folder}/{level}_{kind}")
+                             overrides=(settings or {}).get(kind), save_to=f"{folder}/{level}_{kind}")
     trained.result = write_and_read(trained.result, f"{folder}/{level}_{kind}_result")
     return trained
 
 
-def run_train_claim_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_and_save(spark, data_dir, "claim").result
+def train_and_save(spark: SparkSession, data_dir: str, level: str, kind: str = "random_forest",
+                   folder: str | None = None, settings: Settings | None = None) -> MD.TrainedLevel:
+    """Train one level on the stored lines and save it below ``folder``."""
+    return train_on(flat_tables(spark, data_dir), level, folder or new_run_folder(spark, f"train_{level}_model"), kind, settings)
+
 
+def run_train_claim_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return train_and_save(spark, data_dir, "claim", settings=settings).result
 
-def run_train_job_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_and_save(spark, data_dir, "job").result
 
+def run_train_job_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return train_and_save(spark, data_dir, "job", settings=settings).result
 
-def run_train_line_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_and_save(spark, data_dir, "line").result
 
+def run_train_line_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return train_and_save(spark, data_dir, "line", settings=settings).result
 
-def run_compare_claim_models(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def run_compare_claim_models(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """The three model kinds on the identical claim-level train and test rows."""
     claims = training_set(*_sets(spark, data_dir), "claim")
     split = MD.spread(D.stratified_split(claims, ["claim_id"], 0.2, 42), D.CLAIM_LEVEL).checkpoint(eager=True)
     results = None
     for kind in MD.MODEL_KINDS:
-        row = MD.train_level(claims, D.CLAIM_LEVEL, kind, split=split).result.checkpoint(eager=True)
+        row = MD.train_level(claims, D.CLAIM_LEVEL, kind, split=split,
+                             overrides=(settings or {}).get(kind)).result.checkpoint(eager=True)
         results = row if results is None else results.unionByName(row)
     return results.select("model", *[c for c in MD.RESULT_COLUMNS if c != "model"])
 
@@ -139,32 +149,34 @@ def score_level(spark: SparkSession, data_dir: str, level: str, model_path: str,
     return MD.score(model, rows, D.LEVELS[level], out=out)
 
 
-def _train_then_score(spark: SparkSession, data_dir: str, level: str, out: str, columns: list[str]) -> DataFrame:
+def _train_then_score(spark: SparkSession, data_dir: str, level: str, out: str, columns: list[str],
+                      settings: Settings | None) -> DataFrame:
     folder = new_run_folder(spark, f"score_{level}s")
-    train_and_save(spark, data_dir, level, folder=folder)
+    train_and_save(spark, data_dir, level, folder=folder, settings=settings)
     scores = score_level(spark, data_dir, level, f"{folder}/{level}_random_forest",
                          f"{folder}/{level}_dictionaries", out).select(*columns)
     return write_and_read(scores, f"{folder}/{level}_scores")
 
 
-def run_score_claims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_then_score(spark, data_dir, "claim", "skip_risk", ["claim_id", "label", "skip_risk"])
+def run_score_claims(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _train_then_score(spark, data_dir, "claim", "skip_risk", ["claim_id", "label", "skip_risk"], settings)
 
 
-def run_score_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _train_then_score(spark, data_dir, "job", "skip_risk", ["claim_id", "job_id", "label", "skip_risk"])
+def run_score_jobs(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    return _train_then_score(spark, data_dir, "job", "skip_risk", ["claim_id", "job_id", "label", "skip_risk"], settings)
 
 
-def run_score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_score_lines(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     return _train_then_score(spark, data_dir, "line", "perform_probability",
-                             ["line_seq", "claim_id", "job_id", "label", "perform_probability"])
+                             ["line_seq", "claim_id", "job_id", "label", "perform_probability"], settings)
 
 
-def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_cross_validate(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     tables, dictionaries = _sets(spark, data_dir)
     out = None
     for level in ("claim", "job", "line"):
-        rows = MD.cross_validate(training_set(tables, dictionaries, level), D.LEVELS[level]).checkpoint(eager=True)
+        rows = MD.cross_validate(training_set(tables, dictionaries, level), D.LEVELS[level],
+                                 overrides=(settings or {}).get("random_forest")).checkpoint(eager=True)
         out = rows if out is None else out.unionByName(rows)
     return out
 
@@ -173,27 +185,28 @@ def run_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 ENSEMBLE_KINDS = {"claim": "random_forest", "job": "gradient_boosting", "line": "logistic"}
 
 
-def train_ensemble(spark: SparkSession, data_dir: str, folder: str, levels=("claim", "job", "line")):
+def train_ensemble(spark: SparkSession, data_dir: str, folder: str, levels=("claim", "job", "line"),
+                   settings: Settings | None = None):
     """Fit each level's model kind with its own dictionaries and save all of them below ``folder``."""
-    return {level: train_and_save(spark, data_dir, level, ENSEMBLE_KINDS[level], folder=folder) for level in levels}
+    return {level: train_and_save(spark, data_dir, level, ENSEMBLE_KINDS[level], folder, settings) for level in levels}
 
 
-def run_train_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
-    trained = train_ensemble(spark, data_dir, new_run_folder(spark, "train_ensemble"))
+def run_train_ensemble(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    trained = train_ensemble(spark, data_dir, new_run_folder(spark, "train_ensemble"), settings=settings)
     out = None
     for level in ("claim", "job", "line"):
         out = trained[level].result if out is None else out.unionByName(trained[level].result)
     return out
 
 
-def run_score_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_score_hierarchy(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
     """Score the stored requests with the ensemble's claim and job models; report unknown claims.
 
     The models train on every claim and job; only the requested claims and
     their jobs are scored.
     """
     folder = new_run_folder(spark, "score_hierarchy")
-    train_ensemble(spark, data_dir, folder, levels=("claim", "job"))
+    train_ensemble(spark, data_dir, folder, levels=("claim", "job"), settings=settings)
     requests = read_requests(spark, table_path(data_dir, "claim_requests"))
     asked = requests.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
     claim_scores = score_level(spark, data_dir, "claim", f"{folder}/claim_random_forest",
@@ -207,16 +220,39 @@ def run_score_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete run: analysis-only outputs, three forests with importances, every chart table.
+    """The complete run over the stored flat lines, written to a fresh run folder."""
+    return full_analysis(spark, table_path(data_dir, "claim_lines"), new_run_folder(spark, "full_analysis"))
+
 
-    Returns one row per written output folder with its row count.
+def full_analysis(spark: SparkSession, lines_path: str, out_dir: str, models: bool = True, charts: bool = True,
+                  settings: Settings | None = None) -> DataFrame:
+    """Analysis-only outputs and, unless switched off, chart tables and three forests with importances.
+
+    Everything is written below ``out_dir``.  Returns one row per written
+    output folder with its row count.
     """
+    from skiplens.plans.analysis import quick_analysis
+
+    quick_analysis(spark, lines_path, out_dir)
+    outputs = ["validation_report", "validation_summary", "derived_lines", "jobs", "claims", "skip_patterns",
+               "dealer_patterns", "campaign_combinations", "claim_features", "summary_statistics", "key_findings"]
+    if charts:
+        outputs += _write_charts(spark, out_dir)
+    if models:
+        outputs += _write_models(spark, lines_path, out_dir, settings)
+    listing = None
+    for name in outputs:
+        row = spark.read.parquet(f"{out_dir}/{name}").agg(
+            F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"))
+        listing = row if listing is None else listing.unionByName(row)
+    return listing
+
+
+def _write_charts(spark: SparkSession, out_dir: str) -> list[str]:
+    """Write every chart table from the written analysis tables; return the folders' names."""
     from skiplens.operators import patterns as P
     from skiplens.operators import reports as R
-    from skiplens.plans.analysis import quick_analysis
 
-    out_dir = new_run_folder(spark, "full_analysis")
-    quick_analysis(spark, table_path(data_dir, "claim_lines"), out_dir)
     claims = spark.read.parquet(f"{out_dir}/claim_features")
     jobs = spark.read.parquet(f"{out_dir}/jobs")
     skip = spark.read.parquet(f"{out_dir}/skip_patterns")
@@ -237,7 +273,14 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for name, df in charts.items():
         df.write.parquet(f"{out_dir}/charts/{name}")
-    forests = [train_and_save(spark, data_dir, level, folder=f"{out_dir}/models") for level in ("claim", "job", "line")]
+    return [f"charts/{name}" for name in charts]
+
+
+def _write_models(spark: SparkSession, lines_path: str, out_dir: str, settings: Settings | None) -> list[str]:
+    """Train a forest per level on the written jobs and claims; return the names of the result folders."""
+    tables = ClaimTables(normalize_lines(conform_lines(read_lines(spark, lines_path))),
+                         spark.read.parquet(f"{out_dir}/jobs"), spark.read.parquet(f"{out_dir}/claim_features"))
+    forests = [train_on(tables, level, f"{out_dir}/models", settings=settings) for level in ("claim", "job", "line")]
     results = None
     for t in forests:
         results = t.result if results is None else results.unionByName(t.result)
@@ -245,12 +288,4 @@ def run_full_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     importance = MD.feature_importance(forests)
     importance.write.parquet(f"{out_dir}/feature_importance")
     importance.where(F.col("rank") <= 10).write.parquet(f"{out_dir}/top_features")
-    outputs = ["validation_report", "validation_summary", "derived_lines", "jobs", "claims", "skip_patterns",
-               "dealer_patterns", "campaign_combinations", "claim_features", "summary_statistics", "key_findings",
-               *[f"charts/{c}" for c in charts], "model_results", "feature_importance", "top_features"]
-    listing = None
-    for name in outputs:
-        row = spark.read.parquet(f"{out_dir}/{name}").agg(
-            F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"))
-        listing = row if listing is None else listing.unionByName(row)
-    return listing
+    return ["model_results", "feature_importance", "top_features"]
