@@ -5,9 +5,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from skiplens.ml import runs as ml_runs
 from skiplens.operators import hierarchy_sql as HS
 from skiplens.operators import patterns_sql as PS
 from skiplens.operators import nested as N
+from skiplens.operators.normalize import conform_lines
 from skiplens.plans import flat
 from skiplens.session import new_run_folder
 from skiplens.sources.csv_lines import load_lines_csv
@@ -39,6 +41,28 @@ def test_csv_loader_maps_names_and_parses_text(spark, tmp_path):
     assert claims["C1"].claim_date.hour == 0 and claims["C1"].campaign_count == 2
 
 
+def test_rows_without_a_number_keep_file_and_row_order(spark, tmp_path):
+    # Made-up lines: a short file whose name sorts first, and a long one that is read in several blocks.
+    head = "claim_id,vehicle_id,claim_date,dealer_id,job_id,campaign_code,labor_code,performed\n"
+    folder = tmp_path / "two files"
+    folder.mkdir()
+    (folder / "a.csv").write_text(head + "C1,V1,01/31/2024,FIRST,J1,S1,0,yes\n")
+    (folder / "b.csv").write_text(head + "".join(f"C1,V1,02/01/2024,LATER,J1,S1,{i},yes\n" for i in range(1, 3000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = load_lines_csv(spark, str(folder), date_format="MM/dd/yyyy")
+        assert spark.read.csv(str(folder)).rdd.getNumPartitions() > 2
+        rows = lines.orderBy("line_seq").collect()
+        parquet = str(tmp_path / "lines.parquet")
+        lines.drop("line_seq").coalesce(1).sortWithinPartitions(F.col("labor_code").cast("int")).write.parquet(parquet)
+        stored = conform_lines(spark.read.parquet(parquet)).orderBy("line_seq").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [int(r.labor_code) for r in rows] == list(range(3000)) == [int(r.labor_code) for r in stored]
+    assert rows[0].dealer_id == "FIRST" and str(rows[0].claim_date) == "2024-01-31 00:00:00"
+
+
 def test_json_documents_read_like_parquet(spark, small_dir):
     docs = read_claim_docs(spark, os.path.join(small_dir, "claim_docs.parquet"))
     folder = new_run_folder(spark, "docs-json")
@@ -92,6 +116,14 @@ def test_plans_stay_in_the_jvm(spark, small_dir, run):
     assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
+@pytest.mark.parametrize("run,scans", [(flat.run_skip_rate_box, 0), (flat.run_key_findings, 1), (ml_runs.run_accuracy, 2)],
+                         ids=["skip_rate_box", "key_findings", "accuracy"])
+def test_results_do_not_roll_up_again(spark, small_dir, run, scans):
+    """Beyond what is already computed, a result reads the lines at most this often."""
+    plan = run(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan parquet") <= scans
+
+
 def test_top_values_are_limited_before_the_shuffle(spark, small_dir):
     from skiplens.operators.quality import profile_categorical
 
