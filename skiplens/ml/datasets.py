@@ -101,11 +101,12 @@ def _zero(c: str, kind: str = "double"):
     return F.coalesce(F.col(c), F.lit(0)).cast(kind).alias(c)
 
 
-def claim_training_set(tables: ClaimTables, dictionaries: DataFrame) -> DataFrame:
-    """One row per claim: label (optional skip rate > 0.3) and ten features, nulls as 0."""
+def claim_training_set(tables: ClaimTables, dictionaries: DataFrame, target: str = "optional_skip_rate",
+                       threshold: float = HIGH_SKIP_THRESHOLD) -> DataFrame:
+    """One row per claim: label (1 if the claim measure ``target`` is above ``threshold``) and ten features, nulls as 0."""
     base = tables.claims.select(
         "claim_id",
-        (F.col("optional_skip_rate") > F.lit(HIGH_SKIP_THRESHOLD)).cast("int").alias("label"),
+        F.coalesce((F.col(target) > F.lit(threshold)).cast("int"), F.lit(0)).alias("label"),
         _zero("campaign_count", "bigint"), _zero("total_labor_codes", "bigint"), _zero("mileage"),
         _zero("vehicle_year", "int"), _zero("avg_labor_codes_per_job"),
         F.coalesce(F.col("has_multiple_campaigns").cast("int"), F.lit(0)).alias("has_multiple_campaigns"),

@@ -82,5 +82,19 @@ PROFILE_COLUMNS_SQL = "\nUNION ALL\n".join(
     for i, (name, dtype) in enumerate(columns)
 )
 
+# Flags of the text export by what their text says.
+FLAG_TEXT_COUNTS_SQL = """
+WITH flags AS (
+    SELECT 'done' AS column_name, lower(trim(coalesce(done, ''))) AS word FROM repair_export
+    UNION ALL
+    SELECT 'optional', lower(trim(coalesce(optional, ''))) FROM repair_export
+)
+SELECT column_name,
+       count(*) FILTER (WHERE word IN ('true', 't', 'yes', 'y', '1')) AS true_count,
+       count(*) FILTER (WHERE word IN ('false', 'f', 'no', 'n', '0')) AS false_count,
+       count(*) FILTER (WHERE word = '') AS missing_count,
+       count(*) FILTER (WHERE word NOT IN ('true', 't', 'yes', 'y', '1', 'false', 'f', 'no', 'n', '0', '')) AS unknown_count
+FROM flags GROUP BY column_name"""
+
 # Rows written by the CSV export: one per stored line, repeats included.
 EXPORT_LINES_SQL = "SELECT count(*) AS rows_written FROM claim_lines"

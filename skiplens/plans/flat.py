@@ -170,7 +170,7 @@ def run_top_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the dashboard feed table and return it."""
     t = flat_tables(spark, data_dir).checkpointed()
-    feed =reports.executive_summary(
+    feed = reports.executive_summary(
         P.summary_statistics(t.claims, t.jobs), reports.claim_histograms(t.claims), reports.top_campaigns(t.jobs))
     return write_and_read(feed, f"{new_run_folder(spark, 'executive_summary')}/dashboard_feed")
 
@@ -203,6 +203,12 @@ def run_validate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy("position")
 
 
+def run_flag_text_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many flags of the repair export are missing or unreadable, before loading takes them as true."""
+    export = read_repair_export(spark, table_path(data_dir, "repair_export"))
+    return quality.flag_text_counts(export, ["done", "optional"])
+
+
 def run_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.validation_summary(raw_lines(spark, data_dir))
 

@@ -29,6 +29,15 @@ def test_matches_sql(spark, small_dir, run, sql, keys):
     assert_matches_sql(run(spark, small_dir), sql, small_dir, keys)
 
 
+def test_claim_labels_follow_the_chosen_measure_and_threshold(spark, small_dir):
+    from skiplens.plans.flat import flat_tables
+
+    tables = flat_tables(spark, small_dir)
+    got = D.claim_training_set(tables, D.encode_categories(tables), target="total_cost", threshold=500.0)
+    want = {r.claim_id: int(r.total_cost > 500.0) for r in tables.claims.select("claim_id", "total_cost").collect()}
+    assert {r.claim_id: r.label for r in got.collect()} == want and len(set(want.values())) == 2
+
+
 def test_quotas_and_holdout_size():
     assert holdout_size(10, 0.2) == 2
     assert holdout_size(11, 0.2) == 3

@@ -31,6 +31,7 @@ CASES = [
     (R.run_repeat_visits, RS.REPEAT_VISITS_SQL, ["claim_id"]),
     (R.run_validate_lines, QS.VALIDATE_LINES_SQL, ["column_name"]),
     (R.run_validation_summary, QS.VALIDATION_SUMMARY_SQL, None),
+    (R.run_flag_text_counts, QS.FLAG_TEXT_COUNTS_SQL, ["column_name"]),
     (R.run_profile_columns, QS.PROFILE_COLUMNS_SQL, ["table_name", "column_name"]),
     (R.run_profile_numeric, QS.PROFILE_NUMERIC_SQL, ["column_name"]),
     (R.run_profile_categorical, QS.PROFILE_CATEGORICAL_SQL, ["column_name", "rank"]),
