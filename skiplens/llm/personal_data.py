@@ -41,9 +41,22 @@ PROPOSALS = (
     ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9_/+-]{12,200}={0,2}")),
     ("secret", re.compile(r"(?i)\b(?:pass(?:word|wd)?|pwd|token|secret|(?:api|access)[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{4,200})")),
     ("number", re.compile(r"(?<![\w.])[(+]?[0-9][0-9 ().-]{5,40}[0-9](?![\w])")),
-    ("address", re.compile(r"[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,24})+")),
+    ("number", re.compile(r"(?<![\w.-])(?:(?:[0-9]{3}-[0-9]{2}|(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3})[ .-][0-9]{4}|[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-])")),
+    ("address", re.compile(r"(?i)[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,24})+")),
+    ("address", re.compile(r"(?i)[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]{2,24})+")),
 )
-CUES = re.compile(r"(?i)(pass|pwd|token|secret|key|credential|login)|(phone|tel|call|mobile|fax)|(card|visa|account|iban|ssn|passport)|(mail|contact)")
+CUES = re.compile(r"(?i)(pass(?!port)|pwd|token|secret|key|credential|login)|\b((?:cell|smart)?phone|tel|call|mobile|fax)|"
+                  r"\b((?:credit)?card|visa|account|iban|ssn|social security|passport)|\b(e?mail|contact)")
+#: What stands before and in the invented examples.
+LEADS = ("", "it was ", "see page ", "between ", "in the year ", "call me at ", "phone: ", "tel. ", "my mobile is ", "ssn ", "account no. ", "passport ",
+         "e-mail ", "contact: ", "password: \"", "token=", "the key is ")
+FORMS = ("###-##-####", "(###) ###-####", "###-###-####", "###.###.####", "1-###-###-####", "0## #######", "0### ######", "## ## ## ## ##", "########", "#########",
+         "20##-0#-1#", "1#.0#.20##", "19## - 20##", "### ### ###", "#.#######", "##.#.####", "#### #### ##", "~~~~~ (at) ~~~~~~ (dot) com", "~~~~.~~~~~[at]~~~~~~~.org",
+         "~~~~~~ @ ~~~~~.net", "~~~~ (at) ~~~~. ~~~~~", "~~~ @ ~~~~~. ~~~~", "~~~~~~~~", "~~~~~#~#", "~~~~~~~~-##-~~~~~~", "20##/##/~~~~~-~~~~~~")
+#: Numbers that are personal whatever stands before them: social security numbers, and phone numbers in groups of 3, 3 and 4.
+NUMBER_FORMAT = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}")
+DATE = re.compile(r"(?:[0-9]{4}([ .-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ .-])[0-9]{1,2}\2(?:[0-9]{2}){1,2})(?: [0-9]{1,2})?|[0-9]{4} ?- ?[0-9]{4}")
+ADDRESS_FORMAT = re.compile(r"(?i)[\w.+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)*(?:\.| ?(?:\(dot\)|\[dot\]) ?)[a-z]{2,24}")
 KEY_FORMAT = re.compile(r"AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32,64}|[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{10,}")
 
 
@@ -91,24 +104,60 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     return [(kind, *m.span(m.lastindex or 0)) for kind, pattern in PROPOSALS for m in pattern.finditer(text)]
 
 
+def _cue(before: str) -> int:
+    """Which group of cue words the last cue before a span belongs to; 0 without any."""
+    return max(((m.start(), m.lastindex) for m in CUES.finditer(before)), default=(0, 0))[1]
+
+
+def known_format(kind: str, span: str) -> bool:
+    """Whether the format alone proves that a candidate is personal."""
+    if kind == "number":
+        return bool(NUMBER_FORMAT.fullmatch(span)) or 14 <= len(d := _digits(span)) <= 19 and luhn(d)
+    return bool((KEY_FORMAT if kind == "secret" else ADDRESS_FORMAT).fullmatch(span))
+
+
 def describe(text: str, kind: str, start: int, end: int) -> list[float]:
     """Format and context of a candidate as numbers."""
     span, before, after = text[start:end], text[max(0, start - 24):start], text[end:end + 1]
     digits = _digits(span)
     classes = [bool(re.search(p, span)) for p in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s]")]
-    cue = CUES.search(before)
+    cue = _cue(before)
+    groups = [len(g) for g in re.findall("[0-9]+", span)]
     changes = sum(a.isdigit() != b.isdigit() for a, b in zip(span, span[1:]))
     return [LEARNED_KINDS.index(kind), len(span), len(digits), len(digits) / len(span), sum(classes), changes / len(span),
-            len(set(span)) / len(span), cue.lastindex if cue else 0, before[-1:] in "=:\"'", after in "\"'", "." in span, "@" in span,
-            luhn(digits) if len(digits) > 11 else 0, span.startswith("+"), span.count(" "), span[:1].isupper()]
+            len(set(span)) / len(span), *[float(cue == i) for i in (1, 2, 3, 4)], before[-1:] in "=:\"'", after in "\"'", "." in span, "@" in span,
+            luhn(digits) if len(digits) > 11 else 0, span.startswith("+"), span.count(" "), span[:1].isupper(),
+            len(groups), *(groups + [0, 0, 0])[:3], groups[-1] if groups else 0, ". " in span or " ." in span,
+            known_format(kind, span), bool(DATE.fullmatch(span))]
+
+
+def covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether one of ``spans`` overlaps the range."""
+    return any(s < end and start < e for _, s, e in spans)
 
 
-def known_personal(text: str, kind: str, start: int, end: int, ruled: list[tuple[str, int, int]]) -> bool:
-    """Label for learning: the span covers data found by rule, is an assigned secret, or has the format of a known key."""
-    if any(s < end and start < e and min(e, end) - max(s, start) >= 0.8 * (end - start) for _, s, e in ruled):
+def known_personal(text: str, kind: str, start: int, end: int) -> bool:
+    """Label for learning: the format of the span or the cue word before it proves what it is."""
+    span = text[start:end]
+    if known_format(kind, span):
         return True
-    cue = CUES.search(text[max(0, start - 12):start])
-    return kind == "secret" and bool(KEY_FORMAT.fullmatch(text[start:end]) or cue and cue.lastindex == 1 and text[start - 1:start] in "=:\"'")
+    cue = _cue(text[max(0, start - 24):start])
+    if kind == "number":
+        return not DATE.fullmatch(span) and 7 <= len(_digits(span)) <= {2: 15, 3: 19}.get(cue, 0)
+    if kind == "address":
+        return "@" in span and cue == 4
+    return cue == 1 and text[start - 1:start] in "=:\"'"
+
+
+def examples() -> list[str]:
+    """Invented texts with personal and harmless spans in forms that a corpus may hold too rarely to learn from.
+
+    ``#`` becomes a digit and ``~`` a letter; every form follows every lead.
+    """
+    rng = np.random.default_rng(0)
+    fill = {"#": "0123456789", "~": "abcdefghijklmnopqrstuvwxyz"}
+    return [re.sub("[#~]", lambda m: str(rng.choice(list(fill[m[0]]))), f"{lead}{form} {tail}")
+            for lead in LEADS for form in FORMS for tail in ("and more", "")]
 
 
 class SpanModel:
@@ -123,7 +172,7 @@ class SpanModel:
         if proposed := candidates(text):
             scores = self.trees.score(np.array([describe(text, *c) for c in proposed], dtype=float))
             for score, (kind, start, end) in sorted(zip(scores.tolist(), proposed), key=lambda x: (-x[0], x[1][1], -x[1][2])):
-                if score >= self.thresholds[kind] and all(end <= s or e <= start for _, s, e in kept):
+                if score >= self.thresholds[kind] and not covered(start, end, kept):
                     kept.append((kind, start, end))
         order = KINDS + LEARNED_KINDS
         return sorted(kept, key=lambda s: (s[1], order.index(s[0])))
@@ -132,22 +181,25 @@ class SpanModel:
 def fit_spans(docs: DataFrame, limit: int = SAMPLE_DOCS) -> SpanModel:
     """Learn from the candidates of at most ``limit`` documents, labelled by checks and formats that prove what they are.
 
-    A third of the candidates sets the thresholds.  A kind without a threshold
-    that is right often enough adds nothing.
+    Candidates that overlap data found by rule are never added, so they do not
+    count here.  Invented examples stand for forms that the documents lack.  A
+    third of all sets the thresholds.  A kind without a threshold that is right
+    often enough adds nothing.
     """
     chosen = docs.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).distinct()
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text")
 
+    def labelled(text):
+        ruled = rule_spans(text)
+        return [[*map(float, describe(text, *c)), float(known_personal(text, *c))] for c in candidates(text) if not covered(*c[1:], ruled)]
+
     def label(batches):
         for batch in batches:
-            rows = []
-            for text in texts_of(batch, "text"):
-                ruled = rule_spans(text)
-                rows += [[*map(float, describe(text, *c)), float(known_personal(text, *c, ruled))] for c in candidates(text)]
+            rows = [row for text in texts_of(batch, "text") for row in labelled(text)]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], names=["row"])
 
-    rows = sorted(r[0] for r in sample.mapInArrow(label, "row array<double>").collect())
-    table = np.array(rows, dtype=float).reshape(len(rows), -1) if rows else np.zeros((0, 17))
+    rows = [r[0] for r in sample.mapInArrow(label, "row array<double>").collect()]
+    table = np.array(sorted(rows + [row for text in examples() for row in labelled(text)]), dtype=float)
     table = table[np.random.default_rng(0).permutation(len(table))]
     x, y = table[:, :-1], table[:, -1]
     unseen = np.arange(len(y)) % 3 == 0
@@ -158,7 +210,8 @@ def fit_spans(docs: DataFrame, limit: int = SAMPLE_DOCS) -> SpanModel:
         order = np.argsort(-scores[of_kind], kind="stable")
         right = np.cumsum(y[of_kind][order]) / np.arange(1, len(order) + 1)
         enough = np.flatnonzero(right >= PRECISION)
-        thresholds[kind] = max(float(scores[of_kind][order][enough[-1]]), 0.5) if len(enough) else 2.0
+        ranked = np.append(scores[of_kind][order], 0.0)  # the threshold lies halfway to the first one left out
+        thresholds[kind] = max(float(ranked[enough[-1]] + ranked[enough[-1] + 1]) / 2, 0.5) if len(enough) else 2.0
     return SpanModel(trees, thresholds)
 
 

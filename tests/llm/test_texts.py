@@ -152,6 +152,20 @@ def test_rules_for_personal_data_match_plain_patterns():
     assert personal_data.redact("x a@b.c y", [("email", 2, 7)]) == "x [EMAIL] y"
 
 
+@pytest.fixture(scope="module")
+def span_model(docs):
+    return personal_data.fit_spans(docs)
+
+
+def test_personal_data_that_no_rule_covers_is_redacted(span_model):
+    # Made-up personal data, and numbers that only look alike.
+    texts = {"my number is 555-010-9999, ok": "my number is [NUMBER], ok", "ssn 123-45-6789.": "ssn [NUMBER].", "phone: 030 1234567": "phone: [NUMBER]",
+             "2 ways: bob (at) example (dot) com. Then": "2 ways: [ADDRESS]. Then", "on 2024-01-05 we met": None, "pi is 3.14159265": None,
+             "at 9 we met (at) noon. then": None}
+    for text, redacted in texts.items():
+        assert personal_data.redact(text, span_model.spans(text)) == (redacted or text)
+
+
 def test_disguised_words_are_restored(spark):
     rows = [("the stupid idiot is a moron and a loser in this house and there ",)] * 50
     model = toxicity.character_model(spark.createDataFrame(rows, "text string"))
