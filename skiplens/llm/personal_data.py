@@ -35,6 +35,8 @@ IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORTH_A_LOOK = re.compile(r"[0-9@=]")
+#: Texts without any of these hold no candidate.
+WORTH_PROPOSING = re.compile(r"(?i)[0-9@=:]|[(\[]at[)\]]")
 
 #: Patterns that propose candidates: keys and long mixed strings, assigned values, numbers with separators, obscured addresses.
 PROPOSALS = (
@@ -99,7 +101,7 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
 
 def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that might be personal; they may overlap."""
-    if not WORTH_A_LOOK.search(text):
+    if not WORTH_PROPOSING.search(text):
         return []
     return [(kind, *m.span(m.lastindex or 0)) for kind, pattern in PROPOSALS for m in pattern.finditer(text)]
 

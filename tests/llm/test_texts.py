@@ -166,6 +166,12 @@ def test_personal_data_that_no_rule_covers_is_redacted(span_model):
         assert personal_data.redact(text, span_model.spans(text)) == (redacted or text)
 
 
+def test_texts_without_digits_are_searched_too(span_model):
+    # Made-up password and address.
+    for text, redacted in {'my password: "opensesame" ok': 'my password: "[SECRET]" ok', "ask bob [at] example [dot] com": "ask [ADDRESS]"}.items():
+        assert personal_data.redact(text, span_model.spans(text)) == redacted
+
+
 def test_disguised_words_are_restored(spark):
     rows = [("the stupid idiot is a moron and a loser in this house and there ",)] * 50
     model = toxicity.character_model(spark.createDataFrame(rows, "text string"))
