@@ -40,8 +40,8 @@ WORTH_PROPOSING = re.compile(r"(?i)[0-9@=:]|[(\[]at[)\]]")
 
 #: Patterns that propose candidates: keys and long mixed strings, assigned values, numbers with separators, obscured addresses.
 PROPOSALS = (
-    ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9_/+-]{12,200}={0,2}")),
-    ("secret", re.compile(r"(?i)\b(?:pass(?:word|wd)?|pwd|token|secret|(?:api|access)[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{4,200})")),
+    ("secret", re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z]*[0-9])[A-Za-z0-9_/+-]{12,}={0,2}")),
+    ("secret", re.compile(r"(?i)\b(?:pass(?:word|wd)?|pwd|token|secret|(?:api|access)[_-]?key)\b[\"']?\s{0,3}[=:]\s{0,3}[\"']?([^\s\"']{4,})")),
     ("number", re.compile(r"(?<![\w.])[(+]?[0-9][0-9 ().-]{5,40}[0-9](?![\w])")),
     ("number", re.compile(r"(?<![\w.-])(?:(?:[0-9]{3}-[0-9]{2}|(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3})[ .-][0-9]{4}|[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})(?![\w-])")),
     ("address", re.compile(r"(?i)[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,24})+")),
@@ -59,7 +59,7 @@ FORMS = ("###-##-####", "(###) ###-####", "###-###-####", "###.###.####", "1-###
 NUMBER_FORMAT = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}|(?:\+?1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}")
 DATE = re.compile(r"(?:[0-9]{4}([ .-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([ .-])[0-9]{1,2}\2(?:[0-9]{2}){1,2})(?: [0-9]{1,2})?|[0-9]{4} ?- ?[0-9]{4}")
 ADDRESS_FORMAT = re.compile(r"(?i)[\w.+-]+ ?(?:@|\(at\)|\[at\]) ?[\w-]+(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]+)*(?:\.| ?(?:\(dot\)|\[dot\]) ?)[a-z]{2,24}")
-KEY_FORMAT = re.compile(r"AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32,64}|[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{10,}")
+KEY_FORMAT = re.compile(r"AKIA[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|[0-9a-f]{32,}|[A-Za-z0-9_-]{20,}\.[A-Za-z0-9_-]{10,}")
 
 
 def luhn(digits: str) -> bool:
@@ -133,9 +133,9 @@ def describe(text: str, kind: str, start: int, end: int) -> list[float]:
             known_format(kind, span), bool(DATE.fullmatch(span))]
 
 
-def covered(start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
-    """Whether one of ``spans`` overlaps the range."""
-    return any(s < end and start < e for _, s, e in spans)
+def covered(kind: str, start: int, end: int, spans: list[tuple[str, int, int]]) -> bool:
+    """Whether one of ``spans`` overlaps a candidate; only a secret may hold shorter ones, as the rest of it must go too."""
+    return any(s < end and start < e and not (kind == "secret" and start <= s and e <= end and e - s < end - start) for _, s, e in spans)
 
 
 def known_personal(text: str, kind: str, start: int, end: int) -> bool:
@@ -174,7 +174,7 @@ class SpanModel:
         if proposed := candidates(text):
             scores = self.trees.score(np.array([describe(text, *c) for c in proposed], dtype=float))
             for score, (kind, start, end) in sorted(zip(scores.tolist(), proposed), key=lambda x: (-x[0], x[1][1], -x[1][2])):
-                if score >= self.thresholds[kind] and not covered(start, end, kept):
+                if score >= self.thresholds[kind] and not covered(kind, start, end, kept):
                     kept.append((kind, start, end))
         order = KINDS + LEARNED_KINDS
         return sorted(kept, key=lambda s: (s[1], order.index(s[0])))
@@ -193,7 +193,7 @@ def fit_spans(docs: DataFrame, limit: int = SAMPLE_DOCS) -> SpanModel:
 
     def labelled(text):
         ruled = rule_spans(text)
-        return [[*map(float, describe(text, *c)), float(known_personal(text, *c))] for c in candidates(text) if not covered(*c[1:], ruled)]
+        return [[*map(float, describe(text, *c)), float(known_personal(text, *c))] for c in candidates(text) if not covered(*c, ruled)]
 
     def label(batches):
         for batch in batches:

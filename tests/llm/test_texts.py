@@ -172,6 +172,13 @@ def test_texts_without_digits_are_searched_too(span_model):
         assert personal_data.redact(text, span_model.spans(text)) == redacted
 
 
+def test_long_secrets_are_redacted_to_their_end(span_model):
+    # Made-up keys; the last one holds a valid card number.
+    for key in ("0a1b" * 64, "token=" + "Zz9/-x_" * 60, "c0ffee" * 20 + "a4111111111111111b" + "c0ffee" * 20):
+        redacted = personal_data.redact(f"see {key} end", span_model.spans(f"see {key} end"))
+        assert redacted in ("see [SECRET] end", "see token=[SECRET] end")
+
+
 def test_disguised_words_are_restored(spark):
     rows = [("the stupid idiot is a moron and a loser in this house and there ",)] * 50
     model = toxicity.character_model(spark.createDataFrame(rows, "text string"))
