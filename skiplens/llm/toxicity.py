@@ -28,7 +28,12 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
 SUBSTITUTED, DROPPED, REPEATED = 1.0, 9.0, 1.0
 LETTERS = 27  # a to z, and 0 for everything else
 
-ORNAMENT = re.compile(r"([^\w\s])\1{2,}")
+ORNAMENT = re.compile(r"([^\w\s@$€])\1{2,}")
+STRETCHED = re.compile(r"(.)\1{2,}")
+#: Marks between words: those that stand for no letter, those that may also end a sentence or a clause, and all.
+MARKS = [re.compile(r"(?:[^\w@$!|+(€*#]|_)+"), re.compile(r"(?:[^\w@$€]|_)+"), re.compile(r"[\W_]+")]
+#: No single word without any letter is written longer than this; longer ones are numbers.
+LONGEST_WORD = 15
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-]{1,2}[^\W_](?![^\W_])){2,}")
 PLAIN_RUN = re.compile(r"(.)\1\1")
 DOUBLED = re.compile(r"(.)\1+")
@@ -69,48 +74,60 @@ def restore(word: str, model: np.ndarray) -> str:
     States are the last two letters; characters without a letter reading are
     kept as they are and count as gaps.
     """
-    states = {(0, 0): (0.0, "")}
+    states: dict = {(0, 0): (0.0, None)}  # cost, and the letters read as a chain from the last one back
     for c in word:
         code = ord(c) - 96 if "a" <= c <= "z" else 0
         letters = [(c, code, 0.0)] if code or c not in READINGS else [(r, ord(r) - 96, SUBSTITUTED) for r in READINGS[c]]
         best: dict = {}
         for (a, b), (cost, text) in states.items():
-            steps = [((b, code), cost + extra + model[a, b, code], text + letter) for letter, code, extra in letters]
+            steps = [((b, code), cost + extra + model[a, b, code], (letter, text)) for letter, code, extra in letters]
             if not c.isalnum():
                 steps.append(((a, b), cost + DROPPED, text))
-            elif text and text[-1] == letters[0][0]:
+            elif text and text[0] == letters[0][0]:
                 steps.append(((a, b), cost + REPEATED, text))
             for state, total, read in steps:
                 if state not in best or total < best[state][0]:
                     best[state] = (total, read)
         states = best
-    return min((cost + model[a, b, 0], text) for (a, b), (cost, text) in states.items())[1]
+    text = min(((cost + model[a, b, 0], text) for (a, b), (cost, text) in states.items()), key=lambda x: x[0])[1]
+    read = []
+    while text:
+        letter, text = text
+        read.append(letter)
+    return "".join(reversed(read))
 
 
 def readings(token: str, model: np.ndarray) -> set[str]:
     """What a token of a lower-cased text may say: as restored, and with doubled letters made single."""
     word = ORNAMENT.sub("", token).strip(EDGES)
     if not word.isalpha() or PLAIN_RUN.search(word):
-        if len(word) > 40 or not any(c.isalpha() for c in word):  # numbers, keys and addresses disguise no word
+        word = STRETCHED.sub(r"\1\1", word)
+        if not any(c.isalpha() for c in word) and (len(word) > LONGEST_WORD or not all(c in READINGS for c in word)):
             return set()
         word = restore(word, model)
     return {word, DOUBLED.sub(r"\1", word)}
 
 
 def features(token: str, model: np.ndarray) -> set[str]:
-    """The readings of a token and their beginnings, which catch other endings of a word."""
-    return {f for w in readings(token, model) if len(w) > 2 for f in (w, w[:5] + "-", w[:4] + "-")}
+    """The readings of a token and their beginnings, which catch other endings of a word.
+
+    Tokens without a letter are mostly numbers, so only their whole readings count.
+    """
+    words = [w for w in readings(token, model) if len(w) > 2]
+    return {f for w in words for f in (w, w[:5] + "-", w[:4] + "-")} if any(c.isalpha() for c in token) else set(words)
 
 
 def tokens(text: str) -> list[str]:
-    """Words of a text in lower case; letters standing apart are also joined to one word.
+    """Words of a text in lower case, and the parts of words that marks join; letters standing apart are also joined to one word.
 
     A word of one letter may stand before or after such a row, so the row is
     also read without its first or its last letter.
     """
     text = text.lower()
     rows = [re.sub(r"[ .*_-]", "", m[0]) for m in SPACED.finditer(text)]
-    return text.split() + [word for row in rows for word in (row, row[1:], row[:-1])]
+    words = text.split()
+    parts = [part for word in words if not word.isalnum() for marks in MARKS if len(found := [p for p in marks.split(word) if p]) > 1 for part in found]
+    return words + parts + [word for row in rows for word in (row, row[1:], row[:-1])]
 
 
 class ToxicityModel:

@@ -186,3 +186,14 @@ def test_disguised_words_are_restored(spark):
     assert {w: toxicity.restore(w, model) for w in ("1d10t", "stuuupid", "m0r0n", "l0$3r", "house")} == {
         "1d10t": "idiot", "stuuupid": "stupid", "m0r0n": "moron", "l0$3r": "loser", "house": "house"}
     assert "idiot" in toxicity.tokens("such an i d i o t here") and toxicity.tokens("") == []
+
+
+def test_insults_are_found_between_marks_stretched_and_without_letters(spark):
+    rows = [("the stupid idiot is an ass and a moron and a loser in this house and there ",)] * 50
+    letters = toxicity.character_model(spark.createDataFrame(rows, "text string"))
+    model = toxicity.ToxicityModel(letters, {"idiot": 5.0, "ass": 4.0}, np.zeros(3))
+    # Deliberately disguised spelling.
+    for text in ("you,idiot", "well...idiot", "you!idiot", "so_1d10t", "i" + "d" * 50 + "iot", "455", "@$$", "@$$$$"):
+        assert model.evidence(text, {})[0] >= 4, text
+    for text in ("you,there", "4111111111111111", "2024-01-05", "house"):
+        assert model.evidence(text, {}) == (0.0, 0.0), text
