@@ -26,6 +26,8 @@ READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g
             "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou", "#": "h"}
 #: Costs, in units of log probability, of reading a sign as a letter, of dropping a sign and of dropping a repeated letter.
 SUBSTITUTED, DROPPED, REPEATED = 1.0, 9.0, 1.0
+#: What a reading of letters standing apart may cost more than the best one, and the longest word looked for in them.
+SLACK, LONGEST_SPACED = 8.0, 30
 LETTERS = 27  # a to z, and 0 for everything else
 
 ORNAMENT = re.compile(r"([^\w\s@$€])\1{2,}")
@@ -72,7 +74,8 @@ def restore(word: str, model: np.ndarray) -> str:
     """The most likely reading of a word in lower case: a Viterbi search over its character lattice.
 
     States are the last two letters; characters without a letter reading are
-    kept as they are and count as gaps.
+    kept as they are and count as gaps.  A space is read as nothing or as the
+    end of a word.
     """
     states: dict = {(0, 0): (0.0, None)}  # cost, and the letters read as a chain from the last one back
     for c in word:
@@ -81,7 +84,9 @@ def restore(word: str, model: np.ndarray) -> str:
         best: dict = {}
         for (a, b), (cost, text) in states.items():
             steps = [((b, code), cost + extra + model[a, b, code], (letter, text)) for letter, code, extra in letters]
-            if not c.isalnum():
+            if c == " ":
+                steps.append(((a, b), cost, text))
+            elif not c.isalnum():
                 steps.append(((a, b), cost + DROPPED, text))
             elif text and text[0] == letters[0][0]:
                 steps.append(((a, b), cost + REPEATED, text))
@@ -97,12 +102,48 @@ def restore(word: str, model: np.ndarray) -> str:
     return "".join(reversed(read))
 
 
+def words_in(row: str, model: np.ndarray) -> set[str]:
+    """Words that letters without gaps may say: a Viterbi search from both ends over the places where words may end.
+
+    A word counts if the best reading that holds it costs at most ``SLACK``
+    more than the best of all, as rare words seldom win outright.
+    """
+    n, x = len(row), [0, 0] + [ord(c) - 96 if "a" <= c <= "z" else 0 for c in row]
+    inner = np.concatenate([[0.0, 0.0], np.cumsum([model[x[i], x[i + 1], x[i + 2]] for i in range(n)])]).tolist()
+    costs = {}
+    for i in range(n):
+        start = model[x[i + 1], 0, x[i + 2]]
+        for j in range(i + 1, min(n, i + LONGEST_SPACED) + 1):
+            middle = model[0, x[i + 2], x[i + 3]] + inner[j + 1] - inner[i + 3] if j > i + 1 else 0.0
+            costs[i, j] = float(start + middle + model[x[j] if j > i + 1 else 0, x[j + 1], 0])
+    before, after = [0.0] + [np.inf] * n, [np.inf] * n + [0.0]
+    for (i, j), cost in costs.items():
+        before[j] = min(before[j], before[i] + cost)
+    for (i, j), cost in reversed(costs.items()):
+        after[i] = min(after[i], cost + after[j])
+    return {row[i:j] for (i, j), cost in costs.items() if before[i] + cost + after[j] <= before[n] + SLACK}
+
+
+def is_number(word: str) -> bool:
+    """Whether a word without letters is too long to disguise a word, or has characters that stand for no letter."""
+    return not any(c.isalpha() for c in word) and (len(word) > LONGEST_WORD or not all(c in READINGS for c in word))
+
+
 def readings(token: str, model: np.ndarray) -> set[str]:
-    """What a token of a lower-cased text may say: as restored, and with doubled letters made single."""
+    """What a token of a lower-cased text may say: as restored, and with doubled letters made single.
+
+    A token with spaces is a row of letters standing apart and may say several words.
+    """
+    if " " in token:
+        row = re.sub(r"(.)\1{3,}", r"\1\1\1", token.replace(" ", ""))
+        if is_number(row):
+            return set()
+        row = row if row.isalpha() else restore(" ".join(row), model).replace(" ", "")
+        return {w for word in words_in(row, model) for w in (word, DOUBLED.sub(r"\1", word))}
     word = ORNAMENT.sub("", token).strip(EDGES)
     if not word.isalpha() or PLAIN_RUN.search(word):
         word = STRETCHED.sub(r"\1\1", word)
-        if not any(c.isalpha() for c in word) and (len(word) > LONGEST_WORD or not all(c in READINGS for c in word)):
+        if is_number(word):
             return set()
         word = restore(word, model)
     return {word, DOUBLED.sub(r"\1", word)}
@@ -121,13 +162,16 @@ def tokens(text: str) -> list[str]:
     """Words of a text in lower case, and the parts of words that marks join; letters standing apart are also joined to one word.
 
     A word of one letter may stand before or after such a row, so the row is
-    also read without its first or its last letter.
+    also read without its first or its last letter.  It may also say several
+    words, so it is kept with its gaps too, whole and between wide gaps.
     """
     text = text.lower()
-    rows = [re.sub(r"[ .*_-]", "", m[0]) for m in SPACED.finditer(text)]
+    found = [m[0] for m in SPACED.finditer(text)]
+    rows = [re.sub(r"[ .*_-]", "", row) for row in found]
+    spaced = [" ".join(re.sub(r"[ .*_-]", "", part)) for row in found for part in {row, *row.split("  ")}]
     words = text.split()
-    parts = [part for word in words if not word.isalnum() for marks in MARKS if len(found := [p for p in marks.split(word) if p]) > 1 for part in found]
-    return words + parts + [word for row in rows for word in (row, row[1:], row[:-1])]
+    parts = [part for word in words if not word.isalnum() for marks in MARKS if len(split := [p for p in marks.split(word) if p]) > 1 for part in split]
+    return words + parts + [word for row in rows for word in (row, row[1:], row[:-1])] + [row for row in spaced if " " in row]
 
 
 class ToxicityModel:

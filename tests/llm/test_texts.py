@@ -197,3 +197,13 @@ def test_insults_are_found_between_marks_stretched_and_without_letters(spark):
         assert model.evidence(text, {})[0] >= 4, text
     for text in ("you,there", "4111111111111111", "2024-01-05", "house"):
         assert model.evidence(text, {}) == (0.0, 0.0), text
+
+
+def test_words_are_found_in_phrases_of_letters_standing_apart(spark):
+    rows = [("you are an idiot and the stupid moron is a loser in this house and there ",)] * 50
+    letters = toxicity.character_model(spark.createDataFrame(rows, "text string"))
+    model = toxicity.ToxicityModel(letters, {"idiot": 5.0, "moron": 5.0}, np.zeros(3))
+    # Deliberately disguised spelling.
+    for text in ("y o u a r e a n i d i o t", "y o u  a r e  a n  i d i o t", "t h e m 0 r 0 n i s h e r e"):
+        assert model.evidence(text, {})[0] >= 5, text
+    assert model.evidence("t h i s h o u s e a n d t h e r e", {}) == (0.0, 0.0)
