@@ -17,16 +17,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skiplens.llm.byte_pairs import byte_characters
 from skiplens.llm.tasks import add_columns, bounded, in_slices, per_process, texts_of, written
@@ -44,20 +46,20 @@ SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 class Fragment(NamedTuple):
     """The aligned tokens that end in a part of a text.
 
-    ``head_*`` are the ids up to the first common end, ``groups`` the closed
-    groups after it (``;a1,a2|b1`` each, null if there is no common end), and
-    ``tail_*`` the ids after the last one.  ``links`` holds the last two ids of
-    every group as ``a << 32 | b``.  ``whole`` tells whether the tokens spell
-    the text.
+    ``head_*`` are the ids up to the first common end, each followed by a comma,
+    ``groups`` the closed groups after it (``;a1,a2|b1`` each, null if there is
+    no common end), and ``tail_*`` the ids after the last one.  ``links`` holds
+    the last two ids of every group as ``a << 32 | b``.  ``whole`` tells whether
+    the tokens spell the text.
     """
     n_a: int = 0
     n_b: int = 0
     whole: bool = True
-    head_a: tuple = ()
-    head_b: tuple = ()
+    head_a: str = ""
+    head_b: str = ""
     groups: str | None = None
-    tail_a: tuple = ()
-    tail_b: tuple = ()
+    tail_a: str = ""
+    tail_b: str = ""
     links: bytes = b""
 
     def __add__(self, after: Fragment) -> Fragment:
@@ -65,38 +67,44 @@ class Fragment(NamedTuple):
         sums = self.n_a + after.n_a, self.n_b + after.n_b, self.whole and after.whole
         links = self.links + after.links
         if self.groups is None:
-            return Fragment(*sums, self.head_a + tuple(after.head_a), self.head_b + tuple(after.head_b), after.groups, after.tail_a, after.tail_b, links)
-        open_a, open_b = self.tail_a + tuple(after.head_a), self.tail_b + tuple(after.head_b)
+            return Fragment(*sums, self.head_a + after.head_a, self.head_b + after.head_b, after.groups, after.tail_a, after.tail_b, links)
+        open_a, open_b = self.tail_a + after.head_a, self.tail_b + after.head_b
         if after.groups is None:
             return Fragment(*sums, self.head_a, self.head_b, self.groups, open_a, open_b, links)
-        return Fragment(*sums, self.head_a, self.head_b, self.groups + group_text(open_a, open_b) + after.groups, after.tail_a, after.tail_b, links)
+        return Fragment(*sums, self.head_a, self.head_b, self.groups + closed(open_a, open_b) + after.groups, after.tail_a, after.tail_b, links)
 
-    def text(self) -> str:
-        """All groups of a complete text."""
-        return "" if self.groups is None else (group_text(self.head_a, self.head_b) + self.groups)[1:]
+    def row(self) -> tuple[int, int, str, bytes]:
+        """Tokens, groups and links of a complete text; none if its tokens do not spell it."""
+        if self.groups is None or not self.whole:
+            return 0, 0, "", b""
+        return self.n_a, self.n_b, (closed(self.head_a, self.head_b) + self.groups)[1:], self.links
 
 
-FRAGMENT = "n_a bigint, n_b bigint, whole boolean, head_a array<int>, head_b array<int>, groups string, tail_a array<int>, tail_b array<int>, links binary"
-FRAGMENT_TYPES = [pa.int64(), pa.int64(), pa.bool_(), *[pa.list_(pa.int32())] * 2, pa.string(), *[pa.list_(pa.int32())] * 2, pa.binary()]
+FRAGMENT = "n_a bigint, n_b bigint, whole boolean, head_a string, head_b string, groups string, tail_a string, tail_b string, links binary"
+FRAGMENT_TYPES = [pa.int64(), pa.int64(), pa.bool_(), *[pa.string()] * 5, pa.binary()]
 
 
-def group_text(a: tuple, b: tuple) -> str:
-    return f";{','.join(map(str, a))}|{','.join(map(str, b))}"
+def closed(a: str, b: str) -> str:
+    """A group from the ids on both sides."""
+    return f";{a[:-1]}|{b[:-1]}"
 
 
 def fragment_of(a: list[tuple[int, int]], b: list[tuple[int, int]], whole: bool) -> Fragment:
     """The fragment of tokens given as (byte where it ends, id), in order."""
-    common = sorted({end for end, _ in a} & {end for end, _ in b})
-    parts, last_a, last_b = [], 0, 0
-    for end in common:
-        next_a, next_b = bisect_right(a, end, key=lambda t: t[0]), bisect_right(b, end, key=lambda t: t[0])
-        parts.append((tuple(i for _, i in a[last_a:next_a]), tuple(i for _, i in b[last_b:next_b])))
-        last_a, last_b = next_a, next_b
-    rest = tuple(i for _, i in a[last_a:]), tuple(i for _, i in b[last_b:])
+    parts, links, ids_a, ids_b, at = [], array("q"), "", "", 0
+    for end, one in a:
+        ids_a += f"{one},"
+        while at < len(b) and b[at][0] <= end:
+            ids_b += f"{b[at][1]},"
+            at += 1
+            if b[at - 1][0] == end:
+                links.append(one << 32 | b[at - 1][1])
+                parts.append((ids_a, ids_b))
+                ids_a = ids_b = ""
+    ids_b += "".join([f"{one}," for _, one in b[at:]])
     if not parts:
-        return Fragment(len(a), len(b), whole, *rest)
-    links = np.array([x[-1] << 32 | y[-1] for x, y in parts], dtype="<i8").tobytes()
-    return Fragment(len(a), len(b), whole, *parts[0], "".join([group_text(*p) for p in parts[1:]]), *rest, links)
+        return Fragment(len(a), len(b), whole, ids_a, ids_b)
+    return Fragment(len(a), len(b), whole, *parts[0], "".join([closed(*p) for p in parts[1:]]), ids_a, ids_b, links.tobytes())
 
 
 class Aligner:
@@ -119,30 +127,33 @@ class Aligner:
 
     def tokens(self, word: str) -> tuple[list, list, bool]:
         """Tokens of a word and the space before it as (byte where it ends, id), and whether both kinds spell it."""
-        rows, whole, raw = [], True, (" " + word).encode("utf-8", "replace")
-        for ids, spelled in ((self.a.encode(" " + word, add_special_tokens=False).ids, self.bytes_a), (self.b.encode(word), self.bytes_b)):
-            parts = [spelled[i] for i in ids]
-            whole = whole and b"".join(parts) == raw
-            rows.append(list(zip(np.cumsum([len(p) for p in parts]).tolist(), ids)))
-        return *rows, whole
+        spaced = " " + word
+        a, b = self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(word)
+        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
+        whole = b"".join(parts_a) == b"".join(parts_b) == spaced.encode("utf-8", "replace")
+        return list(zip(accumulate(map(len, parts_a)), a)), list(zip(accumulate(map(len, parts_b)), b)), whole
 
     def word(self, word: str) -> tuple:
-        """Counts, wholeness, groups and links of a word."""
-        if (known := self.words.get(word)) is None:
-            found = fragment_of(*self.tokens(word))
-            known = self.words[word] = found.n_a, found.n_b, found.whole, ";" + found.text(), found.links, found
+        """Counts, groups and links of a word, and whether its tokens spell it."""
+        found = fragment_of(*self.tokens(word))
+        n_a, n_b, groups, links = found.row()
+        known = self.words[word] = n_a, n_b, ";" + groups, links, found.whole
         return known
 
-    def run(self, words: list[str]) -> Fragment:
+    def run(self, words: list[str]) -> tuple[int, int, str, bytes]:
+        """Tokens, groups and links of complete words in a row; none if their tokens do not spell them."""
+        known = bounded(self.words, REMEMBERED).get
+        n_a, n_b, groups, links, whole = zip(*[known(w) or self.word(w) for w in words])
+        return (sum(n_a), sum(n_b), "".join(groups)[1:], b"".join(links)) if all(whole) else (0, 0, "", b"")
+
+    def complete(self, words: list[str]) -> Fragment:
         """The fragment of complete words in a row."""
         if not words:
             return Fragment()
-        bounded(self.words, REMEMBERED)
-        n_a, n_b, whole, groups, links, fragments = zip(*[self.words.get(w) or self.word(w) for w in words])
-        if not all(whole):
-            return Fragment(whole=False)
-        first = fragments[0]
-        return Fragment(sum(n_a), sum(n_b), True, first.head_a, first.head_b, first.groups + "".join(groups[1:]), links=b"".join(links))
+        n_a, n_b, groups, links = self.run(words)
+        first, _, others = groups.partition(";")
+        head_a, _, head_b = first.partition("|")
+        return Fragment(n_a, n_b, n_a > 0, head_a + ",", head_b + ",", others and ";" + others, links=links)
 
     def part(self, text: str, after: int, until: int) -> Fragment:
         """The fragment of the tokens that end after byte ``after`` and at or before byte ``until`` of a space and ``text``."""
@@ -154,7 +165,7 @@ class Aligner:
         at = size - len(words[-1].encode("utf-8", "replace")) - 1
         borders = [self._tokens_within(words[0], after, until)] if first else []
         ends = [self._tokens_within(words[-1], after - at, until - at)] if last < len(words) else []
-        return reduce(Fragment.__add__, [*borders, self.run(words[first:last]), *ends])
+        return reduce(Fragment.__add__, [*borders, self.complete(words[first:last]), *ends])
 
     def _tokens_within(self, word: str, after: int, until: int) -> Fragment:
         a, b, whole = self.tokens(word)
@@ -183,8 +194,16 @@ def ranges(text: str, size: int = RANGE) -> list[tuple[str, int, int]]:
     return found
 
 
-def _fragment_columns(fragments: list[Fragment]) -> list[pa.Array]:
-    return [pa.array(c, type=t) for c, t in zip(zip(*fragments), FRAGMENT_TYPES)] if fragments else [pa.array([], type=t) for t in FRAGMENT_TYPES]
+def _columns(rows: list[tuple], types: list[pa.DataType]) -> list[pa.Array]:
+    return [pa.array(c, type=t) for c, t in zip(zip(*rows), types)] if rows else [pa.array([], type=t) for t in types]
+
+
+def _finished(rows: list[tuple[int, int, str, bytes]]) -> list[pa.Array]:
+    """Columns n_a, n_b, groups and links."""
+    links = [r[3] for r in rows]
+    ends = np.cumsum([0, *[len(row) // 8 for row in links]]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))
+    return [*_columns([r[:3] for r in rows], [pa.int64(), pa.int64(), pa.string()]), lists]
 
 
 def _long_documents(docs: DataFrame, byte_level: str, pieces: str, size: int) -> DataFrame:
@@ -203,14 +222,18 @@ def _long_documents(docs: DataFrame, byte_level: str, pieces: str, size: int) ->
             for at in range(0, batch.num_rows, JOINED):
                 few = batch.slice(at, JOINED)
                 found = [aligner.part(*row) for row in zip(*[c.to_pylist() for c in few.columns[3:]])]
-                yield pa.RecordBatch.from_arrays([*few.columns[:3], *_fragment_columns(found)], names=names)
+                yield pa.RecordBatch.from_arrays([*few.columns[:3], *_columns(found, FRAGMENT_TYPES)], names=names)
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by("part")
-        rows = [Fragment(n_a, n_b, whole, tuple(head_a), tuple(head_b), groups, tuple(tail_a), tuple(tail_b), links)
-                for n_a, n_b, whole, head_a, head_b, groups, tail_a, tail_b, links in zip(*[table[c].to_pylist() for c in Fragment._fields])]
+        whole = reduce(Fragment.__add__, map(Fragment._make, zip(*[table[c].to_pylist() for c in Fragment._fields])))
         first = table.slice(0, 1)
-        return pa.table([first["row"], first["doc_id"], pa.array([first["part"][0].as_py() // JOINED]), *_fragment_columns([reduce(Fragment.__add__, rows)])], names=names)
+        return pa.table([first["row"], first["doc_id"], pa.array([first["part"][0].as_py() // JOINED]), *_columns([whole], FRAGMENT_TYPES)], names=names)
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [f.row() for f in map(Fragment._make, zip(*[c.to_pylist() for c in batch.columns[1:]]))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_finished(rows)], names=["doc_id", *ALIGNED])
 
     key = f"row bigint, doc_id {docs.schema['doc_id'].dataType.simpleString()}, part bigint"
     names = ["row", "doc_id", "part", *Fragment._fields]
@@ -221,7 +244,14 @@ def _long_documents(docs: DataFrame, byte_level: str, pieces: str, size: int) ->
     while most:
         fragments = written(fragments.groupBy("row", F.expr(f"part div {JOINED}")).applyInArrow(join, f"{key}, {FRAGMENT}"), "fragments")
         most //= JOINED
-    return fragments.drop("row", "part")
+    return fragments.drop("row", "part").mapInArrow(finish, _aligned_schema(docs))
+
+
+ALIGNED = ["n_a", "n_b", "groups", "links"]
+
+
+def _aligned_schema(docs: DataFrame) -> str:
+    return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_a bigint, n_b bigint, groups string, links array<bigint>"
 
 
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, size: int = RANGE) -> DataFrame:
@@ -241,27 +271,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, size: int = RANG
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = per_process(("alignment", byte_level, pieces), lambda: Aligner(byte_level, pieces))
         for batch in in_slices(batches):
-            found = [aligner.run(SAFE_CUT.split(t)) if t else Fragment() for t in texts_of(batch, "text")]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *_fragment_columns(found)], names=["doc_id", *Fragment._fields])
-
-    short = docs.where(F.length("text") <= size).mapInArrow(align, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {FRAGMENT}")
-    fragments = short.unionByName(_long_documents(docs, byte_level, pieces, size))
-
-    def finish():
-        def compute(batch: pa.RecordBatch) -> list:
-            columns = {name: batch.column(batch.schema.get_field_index(name)) for name in Fragment._fields}
-            whole = columns["whole"].to_pylist()
-            heads = zip(whole, columns["head_a"].to_pylist(), columns["head_b"].to_pylist(), columns["groups"].to_pylist())
-            texts = [(group_text(a, b) + groups)[1:] if ok and groups is not None else "" for ok, a, b, groups in heads]
-            links = [row if ok else b"" for ok, row in zip(whole, columns["links"].to_pylist())]
-            ends = np.cumsum([0, *[len(row) // 8 for row in links]]).astype(np.int32)
-            counts = [pa.array([n if ok else 0 for ok, n in zip(whole, columns[name].to_pylist())], pa.int64()) for name in ("n_a", "n_b")]
-            return [*counts, pa.array(texts, pa.string()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(links), "<i8")))]
-
-        return compute
+            rows = [aligner.run(SAFE_CUT.split(t)) if t else (0, 0, "", b"") for t in texts_of(batch, "text")]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *_finished(rows)], names=["doc_id", *ALIGNED])
 
-    new = StructType([StructField("n_a", LongType()), StructField("n_b", LongType()), fragments.schema["groups"], StructField("links", ArrayType(LongType()))])
-    return add_columns(fragments, new, finish).select("doc_id", "n_a", "n_b", "groups", "links")
+    short = docs.where(F.length("text") <= size).mapInArrow(align, _aligned_schema(docs))
+    return short.unionByName(_long_documents(docs, byte_level, pieces, size))
 
 
 def score_links(aligned: DataFrame) -> DataFrame:
