@@ -134,8 +134,8 @@ def encode_texts(df: DataFrame, ranks_path: str, text: str = "text", offsets: bo
         fields.append(StructField("token_starts", ArrayType(IntegerType())))
 
     def prepare():
-        encoder = per_process(("byte pairs", ranks_path), lambda: PartEncoder(ranks_path))
-        lengths = per_process(("token lengths", ranks_path), lambda: _token_lengths(ranks_path)) if offsets else None
+        encoder = per_process(("byte pairs", "encoder", ranks_path), lambda: PartEncoder(ranks_path))
+        lengths = per_process(("byte pairs", "lengths", ranks_path), lambda: _token_lengths(ranks_path)) if offsets else None
 
         def compute(batch: pa.RecordBatch) -> list:
             texts = texts_of(batch, text)
@@ -171,7 +171,7 @@ def decode_tokens(df: DataFrame, ranks_path: str, tokens: str = "token_ids") ->
     decoded like an empty list.  An unknown id raises an error.
     """
     def prepare():
-        table = per_process(("token bytes", ranks_path), lambda: _token_table(ranks_path))
+        table = per_process(("byte pairs", "bytes", ranks_path), lambda: _token_table(ranks_path))
 
         def compute(batch: pa.RecordBatch) -> list:
             column = batch.column(batch.schema.get_field_index(tokens))

@@ -238,12 +238,12 @@ def _filter_places(values: np.ndarray) -> np.ndarray:
 def membership_filter(values: DataFrame) -> bytes:
     """A Bloom filter of fixed size over a column of integers; a fuller one lets more other rows pass."""
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(1 << FILTER_BITS, dtype=bool)
-        for batch in batches:
-            bits[_filter_places(batch.column(0).to_numpy())] = True
-        packed = np.packbits(bits)
-        filled = np.flatnonzero(packed)
-        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(packed[filled].astype(np.int32))], names=["at", "bits"])
+        for batch in in_slices(batches):
+            places = np.unique(_filter_places(batch.column(0).to_numpy()))
+            at, first = np.unique((places >> np.uint64(3)).astype(np.int32), return_index=True)
+            if len(at):
+                bits = np.bitwise_or.reduceat(128 >> (places & np.uint64(7)).astype(np.int32), first)
+                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(bits.astype(np.int32))], names=["at", "bits"])
 
     merged = np.zeros(1 << (FILTER_BITS - 3), dtype=np.uint8)
     marks = values.mapInArrow(mark, "at int, bits int").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()

@@ -26,7 +26,6 @@ WORD_BUCKETS, BINS = 1 << 14, 12
 FACTORS, EPOCHS, BATCH, RATE, DECAY = 4, 12, 250, 0.02, 1e-4
 #: Share that a document must reach to be kept.
 KEPT_FROM = 0.7
-REMEMBERED = 600_000
 
 SIGNS = re.compile(r"[^\w\s]")
 UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
@@ -51,8 +50,7 @@ FEATURES = WORD_BUCKETS + STATISTICS * BINS
 def features(text: str, n_chars: int | None, known: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     """Indexes and values of a document's features; word values have a squared sum of 1, each statistic fills one bin."""
     words = Counter(text.split())
-    if len(known) > REMEMBERED:
-        known.clear()
+    bounded(known)
     buckets = []
     for word in words:
         if (bucket := known.get(word)) is None:
@@ -136,11 +134,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS) ->
 def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
     """Add ``quality`` from 0 to 1 for every whole text of ``docs`` (text, n_chars); null reads as empty, unknown n_chars as 0."""
     def prepare():
-        known = per_process("quality words", dict)
+        known = per_process(("quality words",), dict)
 
         def compute(batch: pa.RecordBatch) -> list:
             sizes = batch.column(batch.schema.get_field_index("n_chars")).to_pylist()
-            return [pa.array(machine.score([features(t, n, bounded(known)) for t, n in zip(texts_of(batch, "text"), sizes)]), pa.float64())]
+            return [pa.array(machine.score([features(t, n, known) for t, n in zip(texts_of(batch, "text"), sizes)]), pa.float64())]
 
         return compute
 

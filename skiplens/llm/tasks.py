@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 import types
 from collections.abc import Callable, Iterator
@@ -16,29 +17,42 @@ from skiplens.session import new_run_folder
 ROWS_AT_ONCE = 1024
 
 
-def per_process(key: object, build: Callable[[], object]) -> object:
+def per_process(key: tuple, build: Callable[[], object]) -> object:
     """The value built under ``key`` by an earlier task of this Python process, or a new one.
 
     Loading a vocabulary costs more than many small tasks; Spark reuses its
-    Python workers, so one load serves all tasks that a worker runs.
+    Python workers, so one load serves all tasks that a worker runs.  The first
+    part of ``key`` names the operator: a worker keeps the values of one
+    operator only, so those of finished stages don't add up.
     """
-    cache = sys.modules.setdefault("_skiplens_worker_cache", types.ModuleType("_skiplens_worker_cache")).__dict__
+    cache = sys.modules.setdefault("_skiplens_worker_cache", types.ModuleType("_skiplens_worker_cache")).__dict__.setdefault("values", {})
     if key not in cache:
+        if any(other[0] != key[0] for other in cache):
+            cache.clear()
+            release_memory()
         cache[key] = build()
     return cache[key]
 
 
-def bounded(memory: dict, size: int = 1 << 18) -> dict:
+def bounded(memory: dict, size: int = 1 << 17) -> dict:
     """``memory``, emptied first if it has grown beyond ``size`` entries; for results that can be computed again."""
     if len(memory) > size:
         memory.clear()
     return memory
 
 
+def release_memory() -> None:
+    """Return freed memory to the system, where the C library can: idle workers would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def free_kept() -> None:
     """Drop what earlier tasks of this Python process kept, for a computation that needs the memory itself."""
     sys.modules.pop("_skiplens_worker_cache", None)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +78,7 @@ def add_columns(df: DataFrame, new: StructType, prepare: Callable[[], Callable[[
         for batch in in_slices(batches):
             columns = [batch.column(i) for i in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in schema])
+        release_memory()
 
     return df.mapInArrow(run, schema)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from skiplens.llm.learning import SAMPLE_DOCS, fit_logistic, id_remainder, labelled_sample, sigmoid
-from skiplens.llm.tasks import add_columns, bounded, per_process, texts_of
+from skiplens.llm.tasks import add_columns, bounded, in_slices, per_process, release_memory, texts_of, written
 
 #: Letters that a digit or sign may stand for.
 READINGS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -43,8 +43,8 @@ EDGES = ".,;:!?\"'()[]{}<>«»„“”‘’…&%#*/\\=~^`-_"
 
 #: A feature counts as a sign of toxicity from this log-likelihood ratio and this log odds on.
 LEAST_EVIDENCE, LEAST_ODDS = 30.0, 2.0
-#: Distinct words remembered per Python worker.
-REMEMBERED = 600_000
+#: Occurrences that a task gathers before it hands them on.
+GATHERED = 1 << 16
 
 
 def character_model(docs: DataFrame) -> np.ndarray:
@@ -182,8 +182,7 @@ class ToxicityModel:
 
     def evidence(self, text: str, known: dict[str, float]) -> tuple[float, float]:
         """Log odds of the strongest sign, and the sum over the three strongest words."""
-        if len(known) > REMEMBERED:
-            known.clear()
+        bounded(known)
         strengths = []
         for token in set(tokens(text)):
             if (strength := known.get(token)) is None:
@@ -205,32 +204,37 @@ def _signs(sample: DataFrame, letters: np.ndarray) -> dict[str, float]:
     """
     def occurrences(batches):
         known: dict[str, set[str]] = {}
-        for batch in batches:
-            found = {}
+        found: set[tuple[str, int, int]] = set()
+
+        def gathered():
+            columns = [pa.array(c, type=t) for c, t in zip(zip(*found), (pa.string(), pa.int32(), pa.int32()))]
+            found.clear()
+            return pa.RecordBatch.from_arrays(columns, names=["feature", "before", "label"])
+
+        for batch in in_slices(batches):
             for text, label in zip(texts_of(batch, "text"), batch.column(batch.schema.get_field_index("label")).to_pylist()):
                 before = ""
                 for token in tokens(text):
                     if token not in known:
-                        known[token] = features(token, letters)
-                    for feature in known[token]:
-                        found[(feature, zlib.crc32(before.encode("utf-8", "replace")) & 0xFFFF, label)] = None
+                        bounded(known)[token] = features(token, letters)
+                    found.update([(feature, zlib.crc32(before.encode("utf-8", "replace")) & 0xFFFF, label) for feature in known[token]])
                     before = token
-            if found:
-                columns = [pa.array(c, type=t) for c, t in zip(zip(*found), (pa.string(), pa.int32(), pa.int32()))]
-                yield pa.RecordBatch.from_arrays(columns, names=["feature", "before", "label"])
+                    if len(found) >= GATHERED:
+                        yield gathered()
+        if found:
+            yield gathered()
+        release_memory()
 
     rows = sample.select("text", F.col("label").cast("int").alias("label")).mapInArrow(occurrences, "feature string, before int, label int")
-    counted = rows.distinct().groupBy("feature").agg(
-        F.sum("label").cast("double").alias("bad"), F.sum(1 - F.col("label")).cast("double").alias("good"))
-    counted = counted.where("bad + good >= 5")
-    n = rows.groupBy("label").count().collect()
-    bad_all, good_all = (max([r["count"] for r in n if r["label"] == label], default=0) + 1.0 for label in (1, 0))
+    counted = written(rows.distinct().groupBy("feature").agg(
+        F.sum("label").cast("double").alias("bad"), F.sum(1 - F.col("label")).cast("double").alias("good")), "feature-counts")
+    bad_all, good_all = (1.0 + (n or 0) for n in counted.agg(F.sum("bad"), F.sum("good")).first())
     share = bad_all / (bad_all + good_all)
     total = F.col("bad") + F.col("good")
     gain = 2 * (F.col("bad") * F.log((F.col("bad") + 1e-9) / (total * share)) +
                 F.col("good") * F.log((F.col("good") + 1e-9) / (total * (1 - share))))
     odds = F.log((F.col("bad") + 0.5) / bad_all) - F.log((F.col("good") + 0.5) / good_all)
-    strong = counted.withColumn("odds", odds).where((gain >= LEAST_EVIDENCE) & (F.col("odds") >= LEAST_ODDS))
+    strong = counted.where("bad + good >= 5").withColumn("odds", odds).where((gain >= LEAST_EVIDENCE) & (F.col("odds") >= LEAST_ODDS))
     return {r["feature"]: r["odds"] for r in strong.select("feature", "odds").collect()}
 
 
@@ -249,7 +253,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS) -
 
     def weigh(batches):
         known: dict[str, float] = {}
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [model.evidence(t, known) for t in texts_of(batch, "text")]
             one, three = zip(*rows) if rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(one, pa.float64()), pa.array(three, pa.float64()), batch.column(1)],
@@ -265,7 +269,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``toxicity`` from 0 to 1 for every whole text; null and empty texts score like texts without any sign."""
     def prepare():
         known = per_process(("toxicity", hash(frozenset(model.signs.items()))), dict)
-        return lambda batch: [pa.array(model.score([model.evidence(t, bounded(known)) for t in texts_of(batch, "text")]))]
+        return lambda batch: [pa.array(model.score([model.evidence(t, known) for t in texts_of(batch, "text")]))]
 
     return add_columns(docs, StructType([StructField("toxicity", DoubleType())]), prepare)
 

@@ -11,8 +11,10 @@ from array import array
 
 import regex
 
-from skiplens.llm.byte_pairs import REMEMBERED, byte_characters
+from skiplens.llm.byte_pairs import byte_characters
 
+#: Words and parts remembered per Python worker (about 200 bytes each); all are forgotten when it is full.
+REMEMBERED = 1 << 18
 #: White space to ``str.split`` but not to the vocabulary's normaliser.
 SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
 
