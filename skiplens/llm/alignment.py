@@ -7,38 +7,35 @@ open ends of neighbouring parts join to a group.  Joining parts is associative,
 so the parts of a very long document are aligned in different tasks and
 combined as a tree.
 
-Both vocabularies start a new token at a single space between other characters.
-Texts are cut there and each worker remembers the words it has aligned.  The
-byte ranges of a long document end anywhere; a word across the border is
+The byte ranges of a long document end anywhere.  Both vocabularies start a new
+token at a single space between other characters, so a word across the border is
 tokenised for both ranges, and each token belongs to the range it ends in.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from skiplens.llm.byte_pairs import byte_characters
-from skiplens.llm.tasks import add_columns, bounded, in_slices, per_process, texts_of, written
+from skiplens.llm.byte_pairs import SPLIT_PATTERN, byte_characters
+from skiplens.llm.tasks import add_columns, in_slices, per_process, texts_of, written
 
 #: Characters of a document that one task aligns; longer ones are split into ranges.
 RANGE = 1 << 16
 #: Neighbouring parts that one task joins in each pass over the parts of long documents.
 JOINED = 16
-#: Words remembered per Python worker (about 400 bytes each).
-REMEMBERED = 200_000
 
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -89,87 +86,68 @@ def closed(a: str, b: str) -> str:
     return f";{a[:-1]}|{b[:-1]}"
 
 
-def fragment_of(a: list[tuple[int, int]], b: list[tuple[int, int]], whole: bool) -> Fragment:
-    """The fragment of tokens given as (byte where it ends, id), in order."""
-    parts, links, ids_a, ids_b, at = [], array("q"), "", "", 0
-    for end, one in a:
-        ids_a += f"{one},"
-        while at < len(b) and b[at][0] <= end:
-            ids_b += f"{b[at][1]},"
-            at += 1
-            if b[at - 1][0] == end:
-                links.append(one << 32 | b[at - 1][1])
-                parts.append((ids_a, ids_b))
-                ids_a = ids_b = ""
-    ids_b += "".join([f"{one}," for _, one in b[at:]])
-    if not parts:
-        return Fragment(len(a), len(b), whole, ids_a, ids_b)
-    return Fragment(len(a), len(b), whole, *parts[0], "".join([closed(*p) for p in parts[1:]]), ids_a, ids_b, links.tobytes())
-
-
 class Aligner:
-    """Aligns a byte-level BPE vocabulary (a) with a piece vocabulary (b), word by word."""
+    """Aligns a byte-level BPE vocabulary (a) with a piece vocabulary (b)."""
 
     def __init__(self, byte_level: str, pieces: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self.a = Tokenizer.from_file(byte_level)
-        self.a.encode_special_tokens = True
-        self.b = SentencePieceProcessor(model_file=pieces)
         spelled = {c: b for b, c in enumerate(byte_characters())}
-        self.bytes_a = {i: bytes(spelled[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items() if spelled.keys() >= set(token)}
+        with open(byte_level, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        ranks = {bytes(spelled[c] for c in token): i for token, i in model["vocab"].items() if spelled.keys() >= set(token)}
+        merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level vocabulary must list its tokens in the order of their merges")
+        self.a = Encoding("a", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_file=pieces)
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("pieces must not run across spaces")
         self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-        self.words: dict[str, tuple] = {}
-
-    def tokens(self, word: str) -> tuple[list, list, bool]:
-        """Tokens of a word and the space before it as (byte where it ends, id), and whether both kinds spell it."""
-        spaced = " " + word
-        a, b = self.a.encode(spaced, add_special_tokens=False).ids, self.b.encode(word)
-        parts_a, parts_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        whole = b"".join(parts_a) == b"".join(parts_b) == spaced.encode("utf-8", "replace")
-        return list(zip(accumulate(map(len, parts_a)), a)), list(zip(accumulate(map(len, parts_b)), b)), whole
-
-    def word(self, word: str) -> tuple:
-        """Counts, groups and links of a word, and whether its tokens spell it."""
-        found = fragment_of(*self.tokens(word))
-        n_a, n_b, groups, links = found.row()
-        known = self.words[word] = n_a, n_b, ";" + groups, links, found.whole
-        return known
-
-    def run(self, words: list[str]) -> tuple[int, int, str, bytes]:
-        """Tokens, groups and links of complete words in a row; none if their tokens do not spell them."""
-        known = bounded(self.words, REMEMBERED).get
-        n_a, n_b, groups, links, whole = zip(*[known(w) or self.word(w) for w in words])
-        return (sum(n_a), sum(n_b), "".join(groups)[1:], b"".join(links)) if all(whole) else (0, 0, "", b"")
-
-    def complete(self, words: list[str]) -> Fragment:
-        """The fragment of complete words in a row."""
-        if not words:
-            return Fragment()
-        n_a, n_b, groups, links = self.run(words)
-        first, _, others = groups.partition(";")
-        head_a, _, head_b = first.partition("|")
-        return Fragment(n_a, n_b, n_a > 0, head_a + ",", head_b + ",", others and ";" + others, links=links)
-
-    def part(self, text: str, after: int, until: int) -> Fragment:
-        """The fragment of the tokens that end after byte ``after`` and at or before byte ``until`` of a space and ``text``."""
-        words = SAFE_CUT.split(text)
-        size = len(text.encode("utf-8", "replace")) + 1
-        # Only the first and the last word can lie across a border.
-        first = 1 if after else 0
-        last = len(words) - 1 if until < size and len(words) > first else len(words)
-        at = size - len(words[-1].encode("utf-8", "replace")) - 1
-        borders = [self._tokens_within(words[0], after, until)] if first else []
-        ends = [self._tokens_within(words[-1], after - at, until - at)] if last < len(words) else []
-        return reduce(Fragment.__add__, [*borders, self.complete(words[first:last]), *ends])
+        self.size_a, self.size_b = max(ranks.values()) + 1, len(names)
+        self.lengths_a, self.lengths_b = np.zeros(self.size_a, dtype=np.int64), np.array([len(b) for b in self.bytes_b])
+        self.lengths_a[list(ranks.values())] = [len(b) for b in ranks]
+        #: How an id is written: within and at the end of a group, first all of a, then all of b.
+        self.written = [f"{i}{mark}" for size, marks in ((self.size_a, ",|"), (self.size_b, ",;")) for mark in marks for i in range(size)]
 
-    def _tokens_within(self, word: str, after: int, until: int) -> Fragment:
-        a, b, whole = self.tokens(word)
-        return fragment_of(*([t for t in tokens if after < t[0] <= until] for tokens in (a, b)), whole)
+    def part(self, text: str, after: int = 0, until: int | None = None) -> Fragment:
+        """The fragment of the tokens that end after byte ``after`` and at or before byte ``until`` of a space and ``text``."""
+        raw = (" " + text).encode("utf-8", "replace")
+        a, b = self.a.encode_ordinary(raw.decode()), self.b.encode(text)
+        whole = self.a.decode_bytes(a) == raw == b"".join(map(self.bytes_b.__getitem__, b))
+        if not whole:
+            return Fragment(whole=False)
+        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        end_a, end_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        if after or until is not None and until < len(raw):
+            in_a, in_b = (end_a > after) & (end_a <= until), (end_b > after) & (end_b <= until)
+            a, b, end_a, end_b = a[in_a], b[in_b], end_a[in_a], end_b[in_b]
+        ends = np.zeros(len(raw) + 1, dtype=np.int8)
+        ends[end_a] = 1
+        ends[end_b] += 1
+        last_a, last_b = np.flatnonzero(ends[end_a] == 2), np.flatnonzero(ends[end_b] == 2)  # where groups end
+        links = (a[last_a] << 32 | b[last_b]).tobytes()
+        if not len(last_a):
+            return Fragment(len(a), len(b), True, self._open(a), self._open(b))
+        stop_a, stop_b, head_a, head_b = last_a[-1] + 1, last_b[-1] + 1, last_a[0] + 1, last_b[0] + 1
+        open_a, open_b = self._open(a[:head_a]), self._open(b[:head_b])
+        ids_a, ids_b = a[head_a:stop_a].copy(), b[head_b:stop_b] + 2 * self.size_a
+        ids_a[last_a[1:] - head_a] += self.size_a
+        ids_b[last_b[1:] - head_b] += self.size_b
+        # Of each group the ids of a are written first, so they follow the ids of b of all groups before.
+        sizes_a, sizes_b = np.diff(last_a), np.diff(last_b)
+        codes = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
+        codes[np.arange(len(ids_a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)] = ids_a
+        codes[np.arange(len(ids_b)) + np.repeat(np.cumsum(sizes_a), sizes_b)] = ids_b
+        groups = "".join(map(self.written.__getitem__, codes.tolist()))
+        return Fragment(len(a), len(b), True, open_a, open_b, groups and ";" + groups[:-1],
+                        self._open(a[stop_a:]), self._open(b[stop_b:]), links)
+
+    @staticmethod
+    def _open(ids: np.ndarray) -> str:
+        return "".join([f"{i}," for i in ids.tolist()])
 
 
 def ranges(text: str, size: int = RANGE) -> list[tuple[str, int, int]]:
@@ -271,7 +249,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, size: int = RANG
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = per_process(("alignment", byte_level, pieces), lambda: Aligner(byte_level, pieces))
         for batch in in_slices(batches):
-            rows = [aligner.run(SAFE_CUT.split(t)) if t else (0, 0, "", b"") for t in texts_of(batch, "text")]
+            rows = [(aligner.part(t) if t else Fragment()).row() for t in texts_of(batch, "text")]
             yield pa.RecordBatch.from_arrays([batch.column(0), *_finished(rows)], names=["doc_id", *ALIGNED])
 
     short = docs.where(F.length("text") <= size).mapInArrow(align, _aligned_schema(docs))
@@ -295,13 +273,10 @@ def score_links(aligned: DataFrame) -> DataFrame:
     def prepare():
         def compute(batch: pa.RecordBatch) -> list:
             links = batch.column(batch.schema.get_field_index("links"))
-            sizes = np.array([len(row) if row.is_valid else 0 for row in links], dtype=np.int64)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(links), 0).to_pylist()])
             at = np.searchsorted(codes, links.flatten().to_numpy())
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            sums = np.zeros((2, len(sizes)), dtype=np.int64)
-            np.add.at(sums[0], row, times[at])
-            np.add.at(sums[1], row, best[at])
-            return [pa.array(sums[0]), pa.array(sums[1])]
+            sums = [np.concatenate([[0], np.cumsum(values[at])]) for values in (times, best)]
+            return [pa.array(np.diff(s[ends]).astype(np.int64)) for s in sums]
 
         return compute
 

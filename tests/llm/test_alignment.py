@@ -79,4 +79,4 @@ def test_joining_parts_is_associative(vocabularies):
         forward = forward + p
     for p in reversed(parts):
         backward = p + backward
-    assert forward == backward == aligner.complete(alignment.SAFE_CUT.split(text))
+    assert forward == backward == aligner.part(text)
