@@ -105,22 +105,24 @@ class Aligner:
         names = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         if any("▁" in name.lstrip("▁") for name in names):
             raise ValueError("pieces must not run across spaces")
-        self.bytes_b = [bytes([int(n[3:5], 16)]) if self.b.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
         self.size_a, self.size_b = max(ranks.values()) + 1, len(names)
-        self.lengths_a, self.lengths_b = np.zeros(self.size_a, dtype=np.int64), np.array([len(b) for b in self.bytes_b])
+        self.lengths_a, self.lengths_b = np.zeros(self.size_a, dtype=np.int64), np.array(
+            [1 if self.b.is_byte(i) else len(n.replace("▁", " ").encode()) for i, n in enumerate(names)])
         self.lengths_a[list(ranks.values())] = [len(b) for b in ranks]
-        #: How an id is written: within and at the end of a group, first all of a, then all of b.
-        self.written = [f"{i}{mark}" for size, marks in ((self.size_a, ",|"), (self.size_b, ",;")) for mark in marks for i in range(size)]
+        #: How an id is written: within and at the end of a group, first all of a, then all of b; filled up with zero bytes.
+        self.written = np.array([f"{i}{mark}".encode() for size, marks in ((self.size_a, ",|"), (self.size_b, ",;")) for mark in marks for i in range(size)])
 
     def part(self, text: str, after: int = 0, until: int | None = None) -> Fragment:
         """The fragment of the tokens that end after byte ``after`` and at or before byte ``until`` of a space and ``text``."""
         raw = (" " + text).encode("utf-8", "replace")
         a, b = self.a.encode_ordinary(raw.decode()), self.b.encode(text)
-        whole = self.a.decode_bytes(a) == raw == b"".join(map(self.bytes_b.__getitem__, b))
-        if not whole:
-            return Fragment(whole=False)
         a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+        # Pieces spell the normalised text, unless one is unknown; there "▁" stands for a space.
+        if "▁" in text or self.b.normalize(text) != "▁" + text.replace(" ", "▁") or (b == self.b.unk_id()).any():
+            return Fragment(whole=False)
         end_a, end_b = np.cumsum(self.lengths_a[a]), np.cumsum(self.lengths_b[b])
+        if not end_a[-1] == end_b[-1] == len(raw):
+            return Fragment(whole=False)
         if after or until is not None and until < len(raw):
             in_a, in_b = (end_a > after) & (end_a <= until), (end_b > after) & (end_b <= until)
             a, b, end_a, end_b = a[in_a], b[in_b], end_a[in_a], end_b[in_b]
@@ -141,7 +143,7 @@ class Aligner:
         codes = np.empty(len(ids_a) + len(ids_b), dtype=np.int64)
         codes[np.arange(len(ids_a)) + np.repeat(np.cumsum(sizes_b) - sizes_b, sizes_a)] = ids_a
         codes[np.arange(len(ids_b)) + np.repeat(np.cumsum(sizes_a), sizes_b)] = ids_b
-        groups = "".join(map(self.written.__getitem__, codes.tolist()))
+        groups = self.written[codes].tobytes().translate(None, b"\0").decode()
         return Fragment(len(a), len(b), True, open_a, open_b, groups and ";" + groups[:-1],
                         self._open(a[stop_a:]), self._open(b[stop_b:]), links)
 
