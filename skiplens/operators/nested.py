@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from skiplens.functions.parsing import parse_timestamp
 from skiplens.operators.hierarchy import with_claim_measures
-from skiplens.schema import CLAIM_ATTRIBUTES, CLAIM_COLUMNS, JOB_COLUMNS
+from skiplens.schema import AMOUNT_COLUMNS, CLAIM_ATTRIBUTES, CLAIM_COLUMNS, JOB_COLUMNS
 
 _DOC_ATTRIBUTES = ["vehicle_id", "dealer_id", "vehicle_make", "vehicle_model", "vehicle_year", "mileage"]
 
@@ -65,6 +65,17 @@ def _job_measures(job: Column) -> dict[str, Column]:
     }
 
 
+def supplied_and_listed(job: Column) -> Column:
+    """Per measure of a job element, its supplied total and the sum over the performed lines that the job lists."""
+    done = F.filter(_lines_of(job), _performed)
+
+    def listed(measure: str) -> Column:
+        return F.aggregate(done, F.lit(0.0), lambda acc, line: acc + F.coalesce(line.getField(measure), F.lit(0.0)))
+
+    return F.array(*[F.struct(F.lit(m).alias("measure"), job.getField(f"total_{m}").alias("supplied"), listed(m).alias("from_lines"))
+                     for m in AMOUNT_COLUMNS])
+
+
 def nested_lines(docs: DataFrame) -> DataFrame:
     """One row per line element with the nested route's defaults.
 

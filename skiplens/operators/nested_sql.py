@@ -66,20 +66,29 @@ def _decimal(c: str) -> str:
 
 def _flag(c: str) -> str:
     return (f"CASE WHEN lower(trim({c})) IN ('true', 't', 'yes', 'y', '1') THEN true "
-            f"WHEN lower(trim({c})) IN ('false', 'f', 'no', 'n', '0') THEN false ELSE true END")
+            f"WHEN lower(trim({c})) IN ('false', 'f', 'no', 'n', '0') THEN false END")
 
 
+_EXPORT_DATE = """CASE WHEN regexp_full_match(ro_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  OR regexp_full_match(ro_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_cast(ro_date AS TIMESTAMP) END"""
+_EXPORT_YEAR = "CASE WHEN regexp_full_match(trim(model_year), '[+-]?[0-9]+') THEN try_cast(trim(model_year) AS INTEGER) END"
+
+# Export columns that are not plain text: how they are read, null if they can't be, and what is loaded then.
+EXPORT_VALUES = {
+    "ro_date": (_EXPORT_DATE, "null"), "model_year": (_EXPORT_YEAR, "null"), "odometer": (_decimal("odometer"), "0.0"),
+    "done": (_flag("done"), "true"), "optional": (_flag("optional"), "true"), "hours": (_decimal("hours"), "0.0"),
+    "labor_amt": (_decimal("labor_amt"), "0.0"), "parts_amt": (_decimal("parts_amt"), "0.0"),
+}
+
 EXPORT_LINES_SELECT = f"""
     SELECT row_no AS line_seq, ro_number AS claim_id, vin AS vehicle_id,
-           CASE WHEN regexp_full_match(ro_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
-                  OR regexp_full_match(ro_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
-                THEN try_cast(ro_date AS TIMESTAMP) END AS claim_date,
+           {_EXPORT_DATE} AS claim_date,
            dealer_code AS dealer_id, make AS vehicle_make, model AS vehicle_model,
-           CASE WHEN regexp_full_match(trim(model_year), '[+-]?[0-9]+') THEN try_cast(trim(model_year) AS INTEGER) END
-             AS vehicle_year,
+           {_EXPORT_YEAR} AS vehicle_year,
            coalesce({_decimal('odometer')}, 0.0) AS mileage, job_ref AS job_id, campaign AS campaign_code,
-           op_code AS labor_code, op_text AS labor_description, {_flag('done')} AS performed,
-           {_flag('optional')} AS is_optional, coalesce({_decimal('hours')}, 0.0) AS labor_hours,
+           op_code AS labor_code, op_text AS labor_description, coalesce({_flag('done')}, true) AS performed,
+           coalesce({_flag('optional')}, true) AS is_optional, coalesce({_decimal('hours')}, 0.0) AS labor_hours,
            coalesce({_decimal('labor_amt')}, 0.0) AS labor_cost,
            coalesce({_decimal('parts_amt')}, 0.0) AS parts_cost
     FROM repair_export

@@ -15,14 +15,18 @@ from skiplens.operators.hierarchy import ClaimTables, attach_context, job_contex
 SKIP_PATTERN_KEYS = ["campaign_code", "labor_code", "labor_description"]
 
 
-def optional_lines_with_job_campaign(tables: ClaimTables, claim_cols: dict[str, str] | None = None) -> DataFrame:
-    """Optional lines, each with its job's campaign (not its own) and chosen claim columns."""
-    lines = tables.lines.where(F.coalesce(F.col("is_optional"), F.lit(True)))
+def with_job_campaign(lines: DataFrame, tables: ClaimTables, claim_cols: dict[str, str] | None = None) -> DataFrame:
+    """Lines, each with its job's campaign (not its own) and chosen claim columns."""
     lines = lines.drop("campaign_code", *(claim_cols or {}).values())
     ctx = job_context(tables.jobs, tables.claims, {"campaign_code": "campaign_code"}, claim_cols or {})
     return attach_context(lines, ctx)
 
 
+def optional_lines_with_job_campaign(tables: ClaimTables, claim_cols: dict[str, str] | None = None) -> DataFrame:
+    """Optional lines, each with its job's campaign and chosen claim columns."""
+    return with_job_campaign(tables.lines.where(F.coalesce(F.col("is_optional"), F.lit(True))), tables, claim_cols)
+
+
 def optional_lines(tables: ClaimTables) -> DataFrame:
     """Every optional line with its job's campaign and its claim's dealer, vehicle, cost and size."""
     claim_cols = {
