@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from skiplens.functions.rates import safe_ratio
 from skiplens.operators.hierarchy import ClaimTables, attach_context, job_context
 from skiplens.operators.ranking import dense_codes, holdout_size, largest_remainder_quotas, positions
+from skiplens.session import checkpointed
 
 # Threshold above which a claim counts as a high optional skipper (exactly 0.3 is not).
 HIGH_SKIP_THRESHOLD = 0.3
@@ -59,6 +60,13 @@ LINE_LEVEL = LevelSpec(
 LEVELS = {spec.level: spec for spec in (CLAIM_LEVEL, JOB_LEVEL, LINE_LEVEL)}
 
 
+def model_tables(tables: ClaimTables) -> ClaimTables:
+    """Jobs, claims and optional lines as the training tables read them, computed once for all of them."""
+    done = tables.checkpointed()
+    optional = tables.lines.where(F.coalesce("is_optional", F.lit(True)))
+    return ClaimTables(checkpointed(optional.select("line_seq", "claim_id", "job_id", "labor_code", "performed", "is_optional")), done.jobs, done.claims)
+
+
 def encode_categories(tables: ClaimTables) -> DataFrame:
     """Dictionaries (column_name, value, code) fitted once for every categorical feature.
 
@@ -80,6 +88,12 @@ def encode_categories(tables: ClaimTables) -> DataFrame:
     return dense_codes(values, "column_name", "value").select("column_name", "value", "code")
 
 
+def encode_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Dictionaries like :func:`encode_categories`, of the values that ``columns`` hold in ``rows``."""
+    values = rows.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("v"))
+    return dense_codes(values.select("v.*"), "column_name", "value").select("column_name", "value", "code")
+
+
 def apply_codes(df: DataFrame, dictionaries: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Replace each categorical column by its code (source column -> encoded column name).
 
@@ -152,8 +166,8 @@ def job_training_set(tables: ClaimTables, dictionaries: DataFrame) -> DataFrame:
     return coded.select("claim_id", "job_id", "label", *JOB_LEVEL.features)
 
 
-def line_training_set(tables: ClaimTables, dictionaries: DataFrame) -> DataFrame:
-    """One row per optional line (repeats kept): label performed, and eleven features.
+def line_rows(tables: ClaimTables) -> DataFrame:
+    """One row per optional line (repeats kept): label performed, features with categories as text, and the claim's date.
 
     Job counts and costs are taken over all of the job's lines, before the
     optional filter; the campaign is the job's.
@@ -161,19 +175,27 @@ def line_training_set(tables: ClaimTables, dictionaries: DataFrame) -> DataFrame
     ctx = job_context(
         tables.jobs, tables.claims,
         {"campaign_code": "campaign_code", "labor_code_count": "job_labor_count", "total_cost": "job_total_cost"},
-        {k: v for k, v in _CLAIM_CONTEXT.items() if k != "total_labor_codes"},
+        {k: v for k, v in _CLAIM_CONTEXT.items() if k != "total_labor_codes"} | {"claim_date": "claim_date"},
     )
     optional = tables.lines.where(F.coalesce("is_optional", F.lit(True))).select(
         "line_seq", "claim_id", "job_id", "labor_code", "performed")
-    base = attach_context(optional, ctx).select(
-        "line_seq", "claim_id", "job_id",
+    return attach_context(optional, ctx).select(
+        "line_seq", "claim_id", "job_id", "claim_date",
         F.coalesce(F.col("performed"), F.lit(False)).cast("int").alias("label"),
         _zero("job_labor_count", "bigint"), _zero("job_total_cost"),
         _zero("claim_campaign_count", "bigint"), _zero("claim_total_cost"),
         _zero("mileage"), _zero("vehicle_year", "int"),
-        "campaign_code", "labor_code", "dealer_id", "vehicle_make", "vehicle_model",
+        *LINE_CODES,
     )
-    coded = apply_codes(base, dictionaries, {**_CONTEXT_CODES, "labor_code": "labor_code_encoded"})
+
+
+#: Categorical columns of the line level and the names of their codes.
+LINE_CODES = {**_CONTEXT_CODES, "labor_code": "labor_code_encoded"}
+
+
+def line_training_set(tables: ClaimTables, dictionaries: DataFrame) -> DataFrame:
+    """The rows of :func:`line_rows` with their eleven features as numbers."""
+    coded = apply_codes(line_rows(tables), dictionaries, LINE_CODES)
     return coded.select("line_seq", "claim_id", "job_id", "label", *LINE_LEVEL.features)
 
 

@@ -26,8 +26,13 @@ def training_set(tables: ClaimTables, dictionaries: DataFrame, level: str) -> Da
     return _SET_BUILDERS[level](tables, dictionaries)
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> ClaimTables:
+    """What models are trained on, rolled up once from the stored lines."""
+    return D.model_tables(flat_tables(spark, data_dir))
+
+
 def _sets(spark: SparkSession, data_dir: str):
-    tables = flat_tables(spark, data_dir)
+    tables = stored_tables(spark, data_dir)
     return tables, D.encode_categories(tables)
 
 
@@ -92,22 +97,21 @@ def train_on(tables: ClaimTables, level: str, folder: str, kind: str = "random_f
     return trained
 
 
-def train_and_save(spark: SparkSession, data_dir: str, level: str, kind: str = "random_forest",
-                   folder: str | None = None, settings: Settings | None = None) -> MD.TrainedLevel:
-    """Train one level on the stored lines and save it below ``folder``."""
-    return train_on(flat_tables(spark, data_dir), level, folder or new_run_folder(spark, f"train_{level}_model"), kind, settings)
+def _train_stored(spark: SparkSession, data_dir: str, level: str, settings: Settings | None) -> DataFrame:
+    """Train one level on the stored lines, save it in a fresh run folder and return its result."""
+    return train_on(stored_tables(spark, data_dir), level, new_run_folder(spark, f"train_{level}_model"), settings=settings).result
 
 
 def run_train_claim_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    return train_and_save(spark, data_dir, "claim", settings=settings).result
+    return _train_stored(spark, data_dir, "claim", settings)
 
 
 def run_train_job_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    return train_and_save(spark, data_dir, "job", settings=settings).result
+    return _train_stored(spark, data_dir, "job", settings)
 
 
 def run_train_line_model(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    return train_and_save(spark, data_dir, "line", settings=settings).result
+    return _train_stored(spark, data_dir, "line", settings)
 
 
 def run_compare_claim_models(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
@@ -122,28 +126,23 @@ def run_compare_claim_models(spark: SparkSession, data_dir: str, settings: Setti
     return results.select("model", *[c for c in MD.RESULT_COLUMNS if c != "model"])
 
 
-def _forests(spark: SparkSession, data_dir: str) -> list[MD.TrainedLevel]:
-    folder = new_run_folder(spark, "forests")
-    return [train_and_save(spark, data_dir, level, folder=folder) for level in ("claim", "job", "line")]
-
-
-def run_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MD.feature_importance(_forests(spark, data_dir))
+def run_feature_importance(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
+    tables, folder = stored_tables(spark, data_dir), new_run_folder(spark, "forests")
+    return MD.feature_importance([train_on(tables, level, folder, settings=settings) for level in D.LEVELS])
 
 
-def run_top_features(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
-    return run_feature_importance(spark, data_dir).where(F.col("rank") <= n)
+def run_top_features(spark: SparkSession, data_dir: str, n: int = 15, settings: Settings | None = None) -> DataFrame:
+    return run_feature_importance(spark, data_dir, settings).where(F.col("rank") <= n)
 
 
-def score_level(spark: SparkSession, data_dir: str, level: str, model_path: str, dictionaries_path: str,
-                out: str, only_claims: DataFrame | None = None) -> DataFrame:
+def score_level(tables: ClaimTables, level: str, model_path: str, dictionaries_path: str, out: str,
+                only_claims: DataFrame | None = None) -> DataFrame:
     """Score rows of a level's training table with a saved model and its saved dictionaries.
 
     ``only_claims`` (a table of claim ids) restricts scoring to those claims.
     """
     model = MD.load_model(model_path)
-    tables = flat_tables(spark, data_dir)
-    rows = training_set(tables, spark.read.parquet(dictionaries_path), level)
+    rows = training_set(tables, tables.claims.sparkSession.read.parquet(dictionaries_path), level)
     if only_claims is not None:
         rows = rows.join(only_claims, "claim_id", "left_semi")
     return MD.score(model, rows, D.LEVELS[level], out=out)
@@ -151,9 +150,9 @@ def score_level(spark: SparkSession, data_dir: str, level: str, model_path: str,
 
 def _train_then_score(spark: SparkSession, data_dir: str, level: str, out: str, columns: list[str],
                       settings: Settings | None) -> DataFrame:
-    folder = new_run_folder(spark, f"score_{level}s")
-    train_and_save(spark, data_dir, level, folder=folder, settings=settings)
-    scores = score_level(spark, data_dir, level, f"{folder}/{level}_random_forest",
+    tables, folder = stored_tables(spark, data_dir), new_run_folder(spark, f"score_{level}s")
+    train_on(tables, level, folder, settings=settings)
+    scores = score_level(tables, level, f"{folder}/{level}_random_forest",
                          f"{folder}/{level}_dictionaries", out).select(*columns)
     return write_and_read(scores, f"{folder}/{level}_scores")
 
@@ -185,14 +184,13 @@ def run_cross_validate(spark: SparkSession, data_dir: str, settings: Settings |
 ENSEMBLE_KINDS = {"claim": "random_forest", "job": "gradient_boosting", "line": "logistic"}
 
 
-def train_ensemble(spark: SparkSession, data_dir: str, folder: str, levels=("claim", "job", "line"),
-                   settings: Settings | None = None):
+def train_ensemble(tables: ClaimTables, folder: str, levels=("claim", "job", "line"), settings: Settings | None = None):
     """Fit each level's model kind with its own dictionaries and save all of them below ``folder``."""
-    return {level: train_and_save(spark, data_dir, level, ENSEMBLE_KINDS[level], folder, settings) for level in levels}
+    return {level: train_on(tables, level, folder, ENSEMBLE_KINDS[level], settings) for level in levels}
 
 
 def run_train_ensemble(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    trained = train_ensemble(spark, data_dir, new_run_folder(spark, "train_ensemble"), settings=settings)
+    trained = train_ensemble(stored_tables(spark, data_dir), new_run_folder(spark, "train_ensemble"), settings=settings)
     out = None
     for level in ("claim", "job", "line"):
         out = trained[level].result if out is None else out.unionByName(trained[level].result)
@@ -205,13 +203,13 @@ def run_score_hierarchy(spark: SparkSession, data_dir: str, settings: Settings |
     The models train on every claim and job; only the requested claims and
     their jobs are scored.
     """
-    folder = new_run_folder(spark, "score_hierarchy")
-    train_ensemble(spark, data_dir, folder, levels=("claim", "job"), settings=settings)
+    tables, folder = stored_tables(spark, data_dir), new_run_folder(spark, "score_hierarchy")
+    train_ensemble(tables, folder, levels=("claim", "job"), settings=settings)
     requests = read_requests(spark, table_path(data_dir, "claim_requests"))
     asked = requests.select("claim_id").where(F.col("claim_id").isNotNull()).distinct()
-    claim_scores = score_level(spark, data_dir, "claim", f"{folder}/claim_random_forest",
+    claim_scores = score_level(tables, "claim", f"{folder}/claim_random_forest",
                                f"{folder}/claim_dictionaries", "skip_risk", only_claims=asked)
-    job_scores = score_level(spark, data_dir, "job", f"{folder}/job_gradient_boosting",
+    job_scores = score_level(tables, "job", f"{folder}/job_gradient_boosting",
                              f"{folder}/job_dictionaries", "skip_risk", only_claims=asked)
     claim_scores = write_and_read(claim_scores, f"{folder}/claim_scores")
     job_scores = write_and_read(job_scores, f"{folder}/job_scores")
@@ -278,8 +276,8 @@ def _write_charts(spark: SparkSession, out_dir: str) -> list[str]:
 
 def _write_models(spark: SparkSession, lines_path: str, out_dir: str, settings: Settings | None) -> list[str]:
     """Train a forest per level on the written jobs and claims; return the names of the result folders."""
-    tables = ClaimTables(normalize_lines(conform_lines(read_lines(spark, lines_path))),
-                         spark.read.parquet(f"{out_dir}/jobs"), spark.read.parquet(f"{out_dir}/claim_features"))
+    tables = D.model_tables(ClaimTables(normalize_lines(conform_lines(read_lines(spark, lines_path))),
+                                        spark.read.parquet(f"{out_dir}/jobs"), spark.read.parquet(f"{out_dir}/claim_features")))
     forests = [train_on(tables, level, f"{out_dir}/models", settings=settings) for level in ("claim", "job", "line")]
     results = None
     for t in forests:

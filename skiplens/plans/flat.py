@@ -74,11 +74,11 @@ def run_claim_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_line_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.line_context(flat_tables(spark, data_dir))
+    return H.line_context(flat_tables(spark, data_dir).checkpointed())
 
 
 def run_optional_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.optional_lines(flat_tables(spark, data_dir))
+    return P.optional_lines(flat_tables(spark, data_dir).checkpointed())
 
 
 def run_skip_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +176,11 @@ def run_executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_dealer_campaign_skip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.dealer_campaign_skip(flat_tables(spark, data_dir))
+    return analyses.dealer_campaign_skip(flat_tables(spark, data_dir).checkpointed())
 
 
 def run_labor_code_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.labor_code_costs(flat_tables(spark, data_dir))
+    return analyses.labor_code_costs(flat_tables(spark, data_dir).checkpointed())
 
 
 def run_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def run_derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_split_by_date(spark: SparkSession, data_dir: str,
-                      train_end: str = "2024-06-30", val_end: str | None = "2024-09-30") -> DataFrame:
+                      train_end: str = prepare.TRAIN_END, val_end: str | None = prepare.VAL_END) -> DataFrame:
     """Write one folder per split and return the labelled lines."""
     folder = f"{new_run_folder(spark, 'split_by_date')}/splits"
     prepare.write_splits(prepare.split_by_date(flat_lines(spark, data_dir), train_end, val_end), folder)
