@@ -7,6 +7,8 @@ clearly when nothing was.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,9 @@ from skiplens.ml import datasets as D
 from skiplens.ml import metrics as M
 from skiplens.ml import models as MD
 from skiplens.operators.hierarchy import ClaimTables
-from skiplens.operators.normalize import conform_lines, normalize_lines
 from skiplens.plans.flat import flat_tables, write_and_read
 from skiplens.session import new_run_folder
-from skiplens.sources.tables import read_lines, read_requests, table_path
+from skiplens.sources.tables import read_requests, table_path
 
 _SET_BUILDERS = {"claim": D.claim_training_set, "job": D.job_training_set, "line": D.line_training_set}
 
@@ -127,8 +128,7 @@ def run_compare_claim_models(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def run_feature_importance(spark: SparkSession, data_dir: str, settings: Settings | None = None) -> DataFrame:
-    tables, folder = stored_tables(spark, data_dir), new_run_folder(spark, "forests")
-    return MD.feature_importance([train_on(tables, level, folder, settings=settings) for level in D.LEVELS])
+    return MD.feature_importance(train_forests(flat_tables(spark, data_dir), new_run_folder(spark, "forests"), settings))
 
 
 def run_top_features(spark: SparkSession, data_dir: str, n: int = 15, settings: Settings | None = None) -> DataFrame:
@@ -235,19 +235,28 @@ def full_analysis(spark: SparkSession, lines_path: str, out_dir: str, models: bo
     outputs = ["validation_report", "validation_summary", "derived_lines", "jobs", "claims", "skip_patterns",
                "dealer_patterns", "campaign_combinations", "claim_features", "summary_statistics", "key_findings"]
     if charts:
-        outputs += _write_charts(spark, out_dir)
+        outputs += [f"charts/{name}" for name in write_charts(spark, out_dir)]
     if models:
-        outputs += _write_models(spark, lines_path, out_dir, settings)
+        outputs += _write_models(written_tables(spark, out_dir), out_dir, settings)
+    return count_rows(spark, {name: f"{out_dir}/{name}" for name in outputs}, "output")
+
+
+def count_rows(spark: SparkSession, tables: dict[str, str], name_column: str) -> DataFrame:
+    """One row per written table, given as name and path, with its number of rows."""
     listing = None
-    for name in outputs:
-        row = spark.read.parquet(f"{out_dir}/{name}").agg(
-            F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"))
+    for name, path in tables.items():
+        row = spark.read.parquet(path).agg(F.lit(name).alias(name_column), F.count(F.lit(1)).alias("row_count"))
         listing = row if listing is None else listing.unionByName(row)
     return listing
 
 
-def _write_charts(spark: SparkSession, out_dir: str) -> list[str]:
-    """Write every chart table from the written analysis tables; return the folders' names."""
+def written_tables(spark: SparkSession, out_dir: str) -> ClaimTables:
+    """The lines, jobs and claims that an analysis run wrote below ``out_dir``."""
+    return ClaimTables(*[spark.read.parquet(f"{out_dir}/{name}") for name in ("derived_lines", "jobs", "claim_features")])
+
+
+def write_charts(spark: SparkSession, out_dir: str, top: int = 10, names: Sequence[str] | None = None) -> list[str]:
+    """Write chart tables (all, or those in ``names``) from the written analysis tables below ``charts``; return their names."""
     from skiplens.operators import patterns as P
     from skiplens.operators import reports as R
 
@@ -261,24 +270,29 @@ def _write_charts(spark: SparkSession, out_dir: str) -> list[str]:
         "claim_histograms": R.claim_histograms(claims),
         "skip_rate_box": R.skip_rate_box(claims),
         "job_skip_vs_cost": R.job_skip_vs_cost(jobs),
-        "top_skipped_codes": R.top_skipped_codes(skip, 10),
-        "top_dealers": R.top_dealers(dealers, 10),
+        "top_skipped_codes": R.top_skipped_codes(skip, top),
+        "top_dealers": R.top_dealers(dealers, top),
         "top_combinations": R.top_combinations(spark.read.parquet(f"{out_dir}/campaign_combinations"), 10),
         "top_campaigns": R.top_campaigns(jobs, 10),
         "executive_summary": R.executive_summary(
             spark.read.parquet(f"{out_dir}/summary_statistics"), R.claim_histograms(claims), R.top_campaigns(jobs)),
         "pattern_overview": P.pattern_overview(skip, dealers),
     }
-    for name, df in charts.items():
-        df.write.parquet(f"{out_dir}/charts/{name}")
-    return [f"charts/{name}" for name in charts]
+    chosen = list(charts if names is None else names)
+    for name in chosen:
+        charts[name].write.parquet(f"{out_dir}/charts/{name}")
+    return chosen
+
+
+def train_forests(tables: ClaimTables, folder: str, settings: Settings | None = None) -> list[MD.TrainedLevel]:
+    """Train and save a forest per level on the same tables."""
+    tables = D.model_tables(tables)
+    return [train_on(tables, level, folder, settings=settings) for level in D.LEVELS]
 
 
-def _write_models(spark: SparkSession, lines_path: str, out_dir: str, settings: Settings | None) -> list[str]:
-    """Train a forest per level on the written jobs and claims; return the names of the result folders."""
-    tables = D.model_tables(ClaimTables(normalize_lines(conform_lines(read_lines(spark, lines_path))),
-                                        spark.read.parquet(f"{out_dir}/jobs"), spark.read.parquet(f"{out_dir}/claim_features")))
-    forests = [train_on(tables, level, f"{out_dir}/models", settings=settings) for level in ("claim", "job", "line")]
+def _write_models(tables: ClaimTables, out_dir: str, settings: Settings | None) -> list[str]:
+    """Train a forest per level; return the names of the result folders."""
+    forests = train_forests(tables, f"{out_dir}/models", settings)
     results = None
     for t in forests:
         results = t.result if results is None else results.unionByName(t.result)

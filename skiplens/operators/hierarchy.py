@@ -33,6 +33,8 @@ JOB_KEYS = ["claim_id", "job_id"]
 # Internal columns the job aggregate carries for the claim aggregate.
 _HEAD = "_claim_head"
 _FIRST_SEQ = "_first_seq"
+#: Lines of a job that have a labor code; kept with the claim head for counts per claim.
+CODED_LINES = "_coded_lines"
 
 
 def _amount(name: str) -> Column:
@@ -64,10 +66,11 @@ def job_aggregate(lines: DataFrame, with_claim_head: bool = True) -> DataFrame:
         aggs += [
             F.min_by(F.struct(*CLAIM_ATTRIBUTES), "line_seq").alias(_HEAD),
             F.min("line_seq").alias(_FIRST_SEQ),
+            F.count("labor_code").alias(CODED_LINES),
         ]
     jobs = lines.groupBy(*JOB_KEYS).agg(*aggs)
     jobs = jobs.withColumn("total_cost", F.col("total_labor_cost") + F.col("total_parts_cost"))
-    extra = [_HEAD, _FIRST_SEQ] if with_claim_head else []
+    extra = [_HEAD, _FIRST_SEQ, CODED_LINES] if with_claim_head else []
     return jobs.select(*JOB_COLUMNS, *extra)
 
 
@@ -142,20 +145,6 @@ class ClaimTables:
     def claim_features(self) -> DataFrame:
         return self.claims.select(*CLAIM_FEATURE_COLUMNS)
 
-    def materialize(self, folder: str) -> "ClaimTables":
-        """Write the jobs and claims tables below ``folder`` and continue from materialised data.
-
-        The job aggregate and the wide claim table are checkpointed (to the
-        shared checkpoint folder), so the lines are scanned and shuffled once
-        although several tables are written from them.  ``jobs`` and ``claims``
-        hold exactly the job rollup and claim rollup columns; every later
-        report reads the checkpointed tables instead of recomputing rollups.
-        """
-        tables = self.checkpointed()
-        tables.job_rollup().write.parquet(f"{folder}/jobs")
-        tables.claim_rollup().write.parquet(f"{folder}/claims")
-        return ClaimTables(self.lines, self.lines.sparkSession.read.parquet(f"{folder}/jobs"), tables.claims)
-
     def checkpointed(self) -> "ClaimTables":
         """The same tables with jobs and claims computed once, for results that read them several times."""
         jobs = checkpointed(self.jobs)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,21 +27,24 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_repair_export(read_repair_export(spark, table_path(data_dir, "repair_export")))
 
 
-def run_load_repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the export (columns and nulls before defaults), write its normalized lines and return them.
+def load_checked_export(spark: SparkSession, path: str, out_dir: str, null_words: Sequence[str] = (), date_format: str | None = None) -> DataFrame:
+    """Write the validation report of the export at ``path`` (columns, and nulls before defaults) and its normalized lines; return the lines.
 
     Stops with an error naming the missing columns when required ones are not stored; the report is written before.
     """
-    folder = new_run_folder(spark, "load_repair_export")
-    path = table_path(data_dir, "repair_export")
     raw = read_repair_export(spark, path)
     # The declared schema reads an absent column as nulls, so the stored names decide what is there.
     stored = {c.lower() for c in spark.read.parquet(path).columns}
-    typed = typed_export_lines(raw).drop(*[line for export, line in EXPORT_COLUMN_MAP.items() if export not in stored])
-    quality.validate_lines(typed).write.parquet(f"{folder}/validation_report")
+    typed = typed_export_lines(raw, null_words, date_format).drop(*[line for export, line in EXPORT_COLUMN_MAP.items() if export not in stored])
+    quality.validate_lines(typed).write.parquet(f"{out_dir}/validation_report")
     if missing := quality.missing_required(typed):
-        raise ValueError(f"the export lacks required columns: {', '.join(missing)}")
-    return write_and_read(load_repair_export(raw), f"{folder}/lines")
+        named = [f"{export} ({line})" for export, line in EXPORT_COLUMN_MAP.items() if line in missing]
+        raise ValueError(f"the export lacks required columns: {', '.join(named)}")
+    return write_and_read(load_repair_export(raw, null_words, date_format), f"{out_dir}/lines")
+
+
+def run_load_repair_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_checked_export(spark, table_path(data_dir, "repair_export"), new_run_folder(spark, "load_repair_export"))
 
 
 def run_nested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
