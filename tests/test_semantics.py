@@ -18,16 +18,16 @@ from skiplens.operators.normalize import normalize_lines
 from skiplens.schema import LINE_SCHEMA, CLAIM_DOC_SCHEMA
 from skiplens.sources.csv_lines import load_lines_csv, write_lines_csv
 
-DAY = dt.datetime(2024, 1, 15)
+DAY = dt.datetime(2023, 9, 4)
 
 
 # Made-up labor lines for the tests: one helper builds a full flat row from the few fields a case varies.
-def line(seq, claim="C1", job="J1", campaign="S3494", code="1000000", performed=True, optional=True,
-         hours=1.0, labor=100.0, parts=50.0, dealer="D1", date=DAY, description=None, vehicle="V1"):
+def line(seq, claim="C1", job="J1", campaign="R1200", code="0007300", performed=True, optional=True,
+         hours=1.5, labor=64.0, parts=16.0, dealer="D1", date=DAY, description=None, vehicle="V1"):
     def num(x):
         return None if x is None else float(x)
 
-    return (seq, claim, vehicle, date, dealer, "Make", "Model", 2020, 35000.0, job, campaign, code,
+    return (seq, claim, vehicle, date, dealer, "Make", "Model", 2017, 8200.0, job, campaign, code,
             description if description is not None else f"op {code}", performed, optional, num(hours), num(labor),
             num(parts), date)
 
