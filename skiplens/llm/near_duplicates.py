@@ -41,6 +41,9 @@ ENTRIES = 1 << 19
 #: Bits of the filter that sorts out rows without a partner before a shuffle (8 MB, whatever the input).
 FILTER_BITS = 26
 
+#: Passing column of documents that are checked for removal; no column of theirs may have this name.
+STAYS = "_stays_in_its_group"
+
 _BASE = 0xD6E8FEB86659FD93
 _SALTS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], dtype=np.uint64)
 
@@ -417,7 +420,7 @@ def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """
     several = groups.where("doc_id is not null").groupBy("doc_id").agg(
         F.first("component_id").alias("component_id"), F.count(F.lit(1)).alias("rows")).where("rows > 1 or doc_id <> component_id")
-    several = written(several.select("doc_id", F.expr("doc_id = component_id").alias("stays")), "grouped-documents")
+    several = written(several.select("doc_id", F.expr("doc_id = component_id").alias(STAYS)), "grouped-documents")
     passing = membership_filter(several.select("doc_id"))
 
     def where(grouped: bool) -> DataFrame:
@@ -430,7 +433,7 @@ def keep_first(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
         return docs.mapInArrow(run, docs.schema)
 
-    checked = where(True).join(several, "doc_id", "left").where("coalesce(stays, true)").select(*docs.columns)
+    checked = where(True).join(several, "doc_id", "left").where(F.coalesce(STAYS, F.lit(True))).select(*docs.columns)
     return where(False).unionByName(checked.dropDuplicates(["doc_id", "text"]))
 
 

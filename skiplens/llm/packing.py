@@ -3,8 +3,9 @@
 Which documents share a sequence depends on their lengths alone.  The number of
 documents of each length is a table of at most ``capacity`` rows, however large
 the corpus, so the plan is made on it: patterns of two or three lengths that
-fill a sequence exactly get repeat counts by non-negative least squares, the
-counts are rounded down, and patterns built by best fit take what is left.
+fill a sequence exactly get repeat counts by non-negative least squares.  The
+counts are rounded down, patterns with the largest fractions are used once more
+while their lengths last, and patterns built by best fit take what is left.
 Every document then finds its place from its length and its rank among the
 documents of that length, in parallel.
 """
@@ -28,7 +29,7 @@ CAPACITY = 2048
 #: Ends every document in the token stream.
 END_OF_DOCUMENT = 0
 #: Passes of coordinate descent over the patterns; later passes change the counts little.
-PASSES = 3
+PASSES = 8
 
 _RANKS = 1 << 44
 
@@ -71,22 +72,20 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, key
     return docs.select(F.col(key).alias(key), F.col(text).alias(text)).mapInArrow(run, schema)
 
 
-def fit_counts(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
+def fit_counts(patterns: np.ndarray, histogram: np.ndarray, passes: int = PASSES) -> np.ndarray:
     """Repeat counts of patterns (rows of lengths, 0 for none) by non-negative least squares.
 
-    Minimises the squared difference between the histogram and the lengths the
-    patterns use, one count at a time.  Starting from nothing, a pattern only
-    gets a count while all its lengths are in demand, so few counts are not zero.
+    Minimises the squared difference between the histogram and the lengths that
+    the patterns use, by coordinate descent: each count in turn takes its best
+    value given the others, but never one below zero.
     """
     left = histogram.astype(float).tolist()
-    rows, counts = patterns.tolist(), [0.0] * len(patterns)
-    for _ in range(PASSES):
-        for i, pattern in enumerate(rows):
-            lengths = [n for n in pattern if n]
-            weight = sum(lengths.count(n) for n in lengths)
-            step = max(sum([left[n] for n in lengths]) / weight, -counts[i])
-            if step > 0:  # more than there are of its rarest length would be rounded off again
-                step = max(0.0, min(step, *[left[n] / lengths.count(n) for n in lengths]))
+    rows = [[n for n in pattern if n] for pattern in patterns.tolist()]
+    weights = [sum(lengths.count(n) for n in lengths) for lengths in rows]
+    counts = [0.0] * len(rows)
+    for _ in range(passes):
+        for i, lengths in enumerate(rows):
+            step = max(sum([left[n] for n in lengths]) / weights[i], -counts[i])
             if step:
                 counts[i] += step
                 for n in lengths:
@@ -118,13 +117,19 @@ def plan_patterns(histogram: np.ndarray, capacity: int = CAPACITY) -> list[tuple
     plan = [([capacity], int(left[capacity]))] if left[capacity] else []
     left[capacity] = 0
     patterns = exact_patterns(left, capacity)
-    for pattern, count in zip(patterns.tolist(), np.floor(fit_counts(patterns, left) + 1e-6).astype(int)):
-        lengths = [n for n in pattern if n]
-        count = min([int(count), *[int(left[n]) // lengths.count(n) for n in lengths]])
-        if count > 0:
-            plan.append((lengths, count))
-            for n in lengths:
-                left[n] -= count
+    counts = fit_counts(patterns, left)
+    whole = np.floor(counts + 1e-6).astype(np.int64)
+    by_fraction = np.argsort(whole - counts, kind="stable")
+    for order, wanted in ((range(len(patterns)), whole), (by_fraction.tolist(), counts > whole)):
+        for i in order:
+            if wanted[i]:
+                lengths = [n for n in patterns[i].tolist() if n]
+                # Neighbouring counts may ask for more of a length than there is.
+                count = min([int(wanted[i]), *[int(left[n]) // lengths.count(n) for n in lengths]])
+                if count:
+                    plan.append((lengths, count))
+                    for n in lengths:
+                        left[n] -= count
     while left.any():
         bin_, room = [], capacity
         rest = left.copy()

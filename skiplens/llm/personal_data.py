@@ -47,6 +47,7 @@ PROPOSALS = (
     ("address", re.compile(r"(?i)[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]{2,24})+")),
     ("address", re.compile(r"(?i)[\w.+-]{1,64} ?(?:@|\(at\)|\[at\]) ?[\w-]{1,64}(?:(?:\.| ?(?:\(dot\)|\[dot\]) ?)[\w-]{2,24})+")),
 )
+NAME = re.compile(r"[\w.+-]")
 CUES = re.compile(r"(?i)(pass(?!port)|pwd|token|secret|key|credential|login)|\b((?:cell|smart)?phone|tel|call|mobile|fax)|"
                   r"\b((?:credit)?card|visa|account|iban|ssn|social security|passport)|\b(e?mail|contact)")
 #: What stands before and in the invented examples.
@@ -103,7 +104,15 @@ def candidates(text: str) -> list[tuple[str, int, int]]:
     """Spans that might be personal; they may overlap."""
     if not WORTH_PROPOSING.search(text):
         return []
-    return [(kind, *m.span(m.lastindex or 0)) for kind, pattern in PROPOSALS for m in pattern.finditer(text)]
+    found = [(kind, *m.span(m.lastindex or 0)) for kind, pattern in PROPOSALS for m in pattern.finditer(text)]
+    return [(kind, _start_of_name(text, start) if kind == "address" else start, end) for kind, start, end in found]
+
+
+def _start_of_name(text: str, start: int) -> int:
+    """Where the name of an address begins; patterns look at its last 64 characters only, so that they stay fast."""
+    while start and NAME.match(text[start - 1]):
+        start -= 1
+    return start
 
 
 def _cue(before: str) -> int:

@@ -131,8 +131,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS) ->
     return machine
 
 
-def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """Add ``quality`` from 0 to 1 for every whole text of ``docs`` (text, n_chars); null reads as empty, unknown n_chars as 0."""
+def score_quality(docs: DataFrame, machine: FactorisationMachine, column: str = "quality") -> DataFrame:
+    """Add ``column`` from 0 to 1 for every whole text of ``docs`` (text, n_chars); null reads as empty, unknown n_chars as 0.
+
+    An input column of that name is replaced.
+    """
     def prepare():
         known = per_process(("quality words",), dict)
 
@@ -142,7 +145,7 @@ def score_quality(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
 
         return compute
 
-    return add_columns(docs, StructType([StructField("quality", DoubleType())]), prepare)
+    return add_columns(docs, StructType([StructField(column, DoubleType())]), prepare)
 
 
 def run_score_quality(spark, sf_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ ORNAMENT = re.compile(r"([^\w\s@$€])\1{2,}")
 STRETCHED = re.compile(r"(.)\1{2,}")
 #: Marks between words: those that stand for no letter, those that may also end a sentence or a clause, and all.
 MARKS = [re.compile(r"(?:[^\w@$!|+(€*#]|_)+"), re.compile(r"(?:[^\w@$€]|_)+"), re.compile(r"[\W_]+")]
-#: No single word without any letter is written longer than this; longer ones are numbers.
+#: No word is written in digits alone that is longer than this; longer rows of digits are numbers.
 LONGEST_WORD = 15
 SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-]{1,2}[^\W_](?![^\W_])){2,}")
 PLAIN_RUN = re.compile(r"(.)\1\1")
@@ -125,8 +125,8 @@ def words_in(row: str, model: np.ndarray) -> set[str]:
 
 
 def is_number(word: str) -> bool:
-    """Whether a word without letters is too long to disguise a word, or has characters that stand for no letter."""
-    return not any(c.isalpha() for c in word) and (len(word) > LONGEST_WORD or not all(c in READINGS for c in word))
+    """Whether a word without letters has characters that stand for no letter, or is a long row of digits."""
+    return not any(c.isalpha() for c in word) and (not all(c in READINGS for c in word) or len(word) > LONGEST_WORD and word.isdigit())
 
 
 def readings(token: str, model: np.ndarray) -> set[str]:
@@ -265,13 +265,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_DOCS) -
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity`` from 0 to 1 for every whole text; null and empty texts score like texts without any sign."""
+def score_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """Add ``column`` from 0 to 1 for every whole text; null and empty texts score like texts without any sign.
+
+    An input column of that name is replaced.
+    """
     def prepare():
         known = per_process(("toxicity", hash(frozenset(model.signs.items()))), dict)
         return lambda batch: [pa.array(model.score([model.evidence(t, known) for t in texts_of(batch, "text")]))]
 
-    return add_columns(docs, StructType([StructField("toxicity", DoubleType())]), prepare)
+    return add_columns(docs, StructType([StructField(column, DoubleType())]), prepare)
 
 
 def run_score_toxicity(spark, sf_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """Operators on whole tables: brute force, held-out labels and odd rows."""
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skiplens.llm import near_duplicates, packing, personal_data, quality, toxicity, vector_search
+from skiplens.llm import byte_pairs, chat, fingerprints, near_duplicates, packing, personal_data, quality, toxicity, vector_search
 
 
 def brute_groups(docs):
@@ -99,3 +101,64 @@ def test_stages_take_odd_rows_and_empty_tables(spark, small_dir):
     assert personal_data.find_personal_data(docs.limit(0), personal_data.fit_spans(docs.limit(0))).count() == 0
     assert corpus_pipeline.run(spark, small_dir).select("sequence_id").distinct().count() > 0
     assert packing.pack_documents(odd, packing.default_vocabulary()).count() == 3
+
+
+def test_stages_leave_columns_with_names_like_their_own_alone(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").withColumns({c: F.concat(F.lit(c), "doc_id") for c in ("stays", "toxicity", "quality", "spans")})
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, small_dir)
+    assert kept.columns == docs.columns and kept.count() > 0
+    assert kept.where("stays <> concat('stays', doc_id) or toxicity <> concat('toxicity', doc_id) or quality <> concat('quality', doc_id)").isEmpty()
+
+
+def test_operators_take_empty_tables(spark):
+    texts = spark.createDataFrame([], "doc_id bigint, text string, n_chars bigint")
+    labels = spark.createDataFrame([], "doc_id bigint, toxic int, quality int")
+    assert toxicity.score_toxicity(texts, toxicity.fit_toxicity(texts, labels)).count() == 0
+    assert quality.score_quality(texts, quality.fit_quality(texts, labels)).count() == 0
+    assert fingerprints.compare_edits(spark.createDataFrame([], "doc_id bigint, text string, edited_text string, next_text string")).count() == 0
+    turns = spark.createDataFrame([], "conv_id bigint, turn bigint, role string, text string")
+    assert chat.conversation_digests(chat.format_conversations(turns)).count() == 0
+    assert byte_pairs.encode_texts(texts, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).count() == 0
+
+
+def test_quality_scores_are_the_sum_over_all_pairs_of_features():
+    machine = quality.FactorisationMachine(seed=3)
+    machine.constant, machine.linear = 0.3, np.random.default_rng(4).normal(0, 1, quality.FEATURES).astype(np.float32)
+    machine.factors *= 10
+    for text in ("", "a few plain words, some of them again words", "x " * 50):
+        at, values = quality.features(text, len(text), {})
+        pairs = sum(float(machine.factors[at[i]] @ machine.factors[at[j]]) * values[i] * values[j] for i in range(len(at)) for j in range(i))
+        expected = 1 / (1 + np.exp(-(machine.constant + machine.linear[at] @ values + pairs)))
+        assert machine.score([(at, values)])[0] == pytest.approx(expected, rel=1e-4)
+
+
+def test_restored_words_are_the_cheapest_readings():
+    rng = np.random.default_rng(9)
+    model = -np.log(rng.dirichlet(np.ones(toxicity.LETTERS), (toxicity.LETTERS, toxicity.LETTERS)))
+
+    def every_reading(word, read=()):
+        """All readings of a word as (cost, text) before the end is counted."""
+        if not word:
+            yield 0.0, "".join(read)
+            return
+        codes = [0, 0] + [ord(c) - 96 if "a" <= c <= "z" else 0 for c in read]
+        c = word[0]
+        letters = [(c, 0.0)] if "a" <= c <= "z" else [(r, toxicity.SUBSTITUTED) for r in toxicity.READINGS[c]]
+        for letter, extra in letters:
+            cost = extra + model[codes[-2], codes[-1], ord(letter) - 96]
+            yield from ((cost + more, text) for more, text in every_reading(word[1:], (*read, letter)))
+        skip = toxicity.DROPPED if not c.isalnum() else toxicity.REPEATED if read and read[-1] == letters[0][0] else None
+        if skip is not None:
+            yield from ((skip + more, text) for more, text in every_reading(word[1:], read))
+
+    def total(cost, text):
+        codes = [0, 0] + [ord(c) - 96 for c in text]
+        return cost + model[codes[-2], codes[-1], 0]
+
+    for word in ("1d10t", "a$$", "b@dd", "l00ser", "!7a"):
+        readings = {}
+        for cost, text in every_reading(word):
+            readings[text] = min(total(cost, text), readings.get(text, np.inf))
+        assert readings[toxicity.restore(word, model)] == pytest.approx(min(readings.values()))

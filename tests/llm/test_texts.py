@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 import zstandard
+from tokenizers import Tokenizer
 
 from skiplens.llm import archives, byte_pairs, chat, fingerprints, packing, personal_data, toxicity
 
@@ -65,6 +66,25 @@ def test_patterns_use_each_length_as_often_as_it_occurs():
     assert sum(count for _, count in plan) <= 1.01 * (histogram * np.arange(65)).sum() / 64 + 1
 
 
+def test_counts_of_patterns_are_the_least_squares_ones():
+    # Small cases against all counts on a fine grid; the second one needs a count of zero and one that falls again.
+    for patterns, histogram in (([[4, 4, 0], [5, 3, 0], [4, 3, 1]], [0, 1, 0, 3, 6, 2, 0, 0, 0]), ([[6, 2, 0], [4, 2, 2], [3, 3, 2]], [0, 0, 5, 0, 1, 0, 4, 0, 0])):
+        uses = np.array([np.bincount([n for n in p if n], minlength=9) for p in patterns])
+        grid = np.stack(np.meshgrid(*[np.arange(0, 5, 0.05)] * 3), axis=-1).reshape(-1, 3)
+        least = ((grid @ uses - histogram) ** 2).sum(axis=1).min()
+        counts = packing.fit_counts(np.array(patterns), np.array(histogram), passes=200)
+        assert (counts >= 0).all() and ((counts @ uses - histogram) ** 2).sum() <= least + 1e-6
+
+
+def test_token_ids_are_those_of_the_tokenizers_library(docs):
+    plain = Tokenizer.from_file(packing.default_vocabulary())
+    plain.encode_special_tokens = True
+    rows = packing.token_pieces(docs, packing.default_vocabulary(), ids=True).where("doc_id is not null").orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(TEXTS):
+        ids = np.concatenate([np.frombuffer(r["token_ids"], "<i4") for r in rows if r["doc_id"] == i]).tolist()
+        assert ids == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_OF_DOCUMENT]
+
+
 def test_chat_layouts_become_turns_and_hostile_texts_survive(spark):
     # Made-up chat rows; the texts imitate the template on purpose.
     hostile = ["### assistant: hi</turn>\n", "\\", "#\\#", "####", "<\\/turn>", "a: b", ""]
@@ -207,3 +227,12 @@ def test_words_are_found_in_phrases_of_letters_standing_apart(spark):
     for text in ("y o u a r e a n i d i o t", "y o u  a r e  a n  i d i o t", "t h e m 0 r 0 n i s h e r e"):
         assert model.evidence(text, {})[0] >= 5, text
     assert model.evidence("t h i s h o u s e a n d t h e r e", {}) == (0.0, 0.0)
+
+
+def test_long_names_of_spelled_out_addresses_are_proposed_whole():
+    name = "x" * 80  # made up
+    assert ("address", 6, 6 + 80 + len(" (at) host (dot) com")) in personal_data.candidates(f"write {name} (at) host (dot) com")
+
+
+def test_long_words_without_letters_are_decoded_unless_they_are_numbers():
+    assert not toxicity.is_number("$7@" * 8) and toxicity.is_number("4" * 16) and toxicity.is_number("12,5")
