@@ -20,18 +20,20 @@ from skiplens.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Documents from this toxicity on are rejected.
 TOXIC_FROM = 0.5
+#: Passing column for the score of a stage; no column of the documents may have this name.
+SCORE = "_score_of_the_stage"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not read as toxic once disguised spelling is undone."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(F.col("toxicity") < TOXIC_FROM).select(*docs.columns)
+    return score_toxicity(docs, model, SCORE).where(F.col(SCORE) < TOXIC_FROM).select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality."""
     machine = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, machine).where(F.col("quality") >= KEPT_FROM).select(*docs.columns)
+    return score_quality(docs, machine, SCORE).where(F.col(SCORE) >= KEPT_FROM).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
