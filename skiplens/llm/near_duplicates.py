@@ -17,7 +17,7 @@ similar documents to meet in it:
 Documents with equal shingle sets count as one text throughout.  The texts that
 meet under an index entry form a list.  First they are compared with the two
 members that are in most lists; whatever that has linked needs no further comparison.  All
-other pairs of a list are compared within the task that holds it.
+other pairs of a list are compared in tasks that hold the list, or two parts of a long one.
 """
 
 from __future__ import annotations
@@ -38,6 +38,8 @@ SHINGLE_WORDS = 5
 FREQUENT, REPEATS, CHUNK = 1 << 18, 2, 1 << 21
 #: Index entries that a task gathers before it hands them on.
 ENTRIES = 1 << 19
+#: Texts of an index list that are compared within one task; longer lists are split.
+BLOCK = 2048
 #: Bits of the filter that sorts out rows without a partner before a shuffle (8 MB, whatever the input).
 FILTER_BITS = 26
 
@@ -306,47 +308,69 @@ def _linked(docs: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: int
     return written(both.mapInArrow(compare, "a bigint, b bigint").distinct(), "links")
 
 
-def alike_in_list(keys: np.ndarray, sizes: np.ndarray, labels: np.ndarray, profiles: list[bytes], similarity: int) -> list[np.ndarray]:
-    """Pairs of a list's texts with different labels that sizes and profiles do not rule out; two columns of keys."""
+def alike_in_list(keys: np.ndarray, sizes: np.ndarray, labels: np.ndarray, parts: np.ndarray, profiles: list[bytes], similarity: int,
+                  across: bool = False) -> list[np.ndarray]:
+    """Pairs of a list's texts with different labels that sizes and profiles do not rule out; two columns of keys.
+
+    The texts of the most frequent label are linked already and not compared
+    with each other.  ``across`` leaves out pairs within one part.
+    """
     order, found = np.argsort(sizes, kind="stable"), []
-    keys, sizes, labels = keys[order], sizes[order], labels[order]
-    by_length: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    keys, sizes, labels, parts = keys[order], sizes[order], labels[order], parts[order]
     counts = [counts_of(profiles[i]) for i in order]
-    lengths = np.array([len(c) for c in counts])
+    lengths, full = np.array([len(c) for c in counts]), np.array([(c == 255).any() for c in counts])
+    names, times = np.unique(labels, return_counts=True)
+    linked = labels == names[times.argmax()]
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
     for length in np.unique(lengths).tolist():
         at = np.flatnonzero(lengths == length)
-        by_length[length] = at, np.stack([counts[i] for i in at]).astype(np.int16)
-    for length, (at, own) in by_length.items():
-        # A text at most a quarter larger has a profile of the same length or of twice that.
-        others = [(at, own)] + [(a, p.reshape(len(a), length, 2).sum(axis=2)) for a, p in [by_length.get(2 * length, (at[:0], own[:0]))] if len(a)]
-        for i, row in zip(at, own):
-            for places, table in others:
-                low = np.searchsorted(places, i, side="right")
-                high = np.searchsorted(sizes[places] * similarity, 100 * sizes[i], side="right")
-                if low < high:
-                    shared, near = np.minimum(table[low:high], row).sum(axis=1), places[low:high]
-                    full = (row == 255).any() | (table[low:high] >= 255).any(axis=1)
-                    near = near[((100 + similarity) * shared >= similarity * (sizes[near] + sizes[i]) | full) & (labels[near] != labels[i])]
-                    if len(near):
-                        found.append(np.sort(np.stack([np.full(len(near), keys[i]), keys[near]], axis=1), axis=1))
+        own = np.stack([counts[i] for i in at]).astype(np.int16)
+        tables[length] = at, own, own.reshape(len(at), -1, 2).sum(axis=2) if length > 1 else own
+    for i in np.flatnonzero(~linked):
+        row, length = counts[i].astype(np.int16), len(counts[i])
+        # A text at most a quarter larger or smaller has a profile of the same length, of half or of twice that.
+        for other in (length // 2, length, 2 * length):
+            if other not in tables:
+                continue
+            places, own, halved = tables[other]
+            low = np.searchsorted(sizes[places] * 100, similarity * sizes[i], side="left")
+            high = np.searchsorted(sizes[places] * similarity, 100 * sizes[i], side="right")
+            if low < high:
+                table, mine = (halved if other > length else own)[low:high], row.reshape(-1, 2).sum(axis=1) if other < length else row
+                near, shared = places[low:high], np.minimum(table, mine).sum(axis=1)
+                wanted = (labels[near] != labels[i]) & (linked[near] | (near > i))
+                if across:
+                    wanted &= parts[near] != parts[i]
+                near = near[wanted & ((100 + similarity) * shared >= similarity * (sizes[near] + sizes[i]) | full[near] | full[i])]
+                if len(near):
+                    found.append(np.sort(np.stack([np.full(len(near), keys[i]), keys[near]], axis=1), axis=1))
     return found
 
 
-def _unlinked_pairs(rest: DataFrame, similarity: int) -> DataFrame:
-    """Pairs (a, b) that may be alike among the texts of each list; the texts are compared within the task that holds the list."""
+def _unlinked_pairs(rest: DataFrame, similarity: int, block: int = BLOCK) -> DataFrame:
+    """Pairs (a, b) that may be alike among the texts of each list.
+
+    Lists of at most ``block`` texts are compared whole, many in one task.
+    Longer ones are dealt into parts, and every two parts meet in a group of
+    their own.
+    """
     buckets = 4 * int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def search(table: pa.Table) -> pa.Table:
-        lists, keys, sizes, labels = (table[c].to_numpy() for c in ("list", "key", "n", "label"))
+    def search(key: tuple, table: pa.Table) -> pa.Table:
+        lists, keys, sizes, labels, parts = (table[c].to_numpy() for c in ("list", "key", "n", "label", "part"))
         profiles, order = table["profile"].to_pylist(), np.argsort(lists, kind="stable")
         found = []
         for at in np.split(order, np.flatnonzero(np.diff(lists[order])) + 1):
-            found += alike_in_list(keys[at], sizes[at], labels[at], [profiles[i] for i in at], similarity)
+            found += alike_in_list(keys[at], sizes[at], labels[at], parts[at], [profiles[i] for i in at], similarity, key[1].as_py() != key[2].as_py())
         pairs = np.unique(np.concatenate(found), axis=0) if found else np.zeros((0, 2), dtype=np.int64)
         return pa.table({"a": pairs[:, 0].copy(), "b": pairs[:, 1].copy()})
 
-    dealt = rest.withColumn("bucket", F.pmod("list", F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(search, "a bigint, b bigint").distinct()
+    lengths = rest.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
+    dealt = rest.join(lengths, "list").withColumn("part", F.pmod(F.xxhash64("key"), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = dealt.select("list", "key", "n", "label", "profile", "part", F.least("part", "met").alias("one"), F.greatest("part", "met").alias("other"),
+                         F.when(F.col("parts") == 1, F.pmod("list", F.lit(buckets))).otherwise(F.col("list")).alias("bucket"))
+    return dealt.groupBy("bucket", "one", "other").applyInArrow(search, "a bigint, b bigint").distinct()
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -48,6 +48,24 @@ def test_near_duplicates_match_brute_force(spark):
     assert [r["component_id"] for r in found if r["doc_id"] is None] == [None]
 
 
+def test_long_lists_are_compared_in_parts(spark):
+    # One large group of copies, texts near to it, and strays that share a passage with it only.
+    rng = np.random.default_rng(11)
+    rows, texts = [], {}
+    base = np.unique(rng.integers(0, 1 << 63, 220).astype(np.uint64))
+    for key in range(90):
+        drop, more = (0, key % 3) if key < 50 else (int(rng.integers(5, 60)), int(rng.integers(5, 60)))
+        texts[key] = np.unique(np.concatenate([rng.choice(base, len(base) - drop, replace=False), rng.integers(0, 1 << 63, more).astype(np.uint64)]))
+        rows.append((77, key, len(texts[key]), 0 if key < 50 else key, bytearray(near_duplicates.profile(texts[key]))))
+    rest = spark.createDataFrame(rows, "list bigint, key bigint, n bigint, label bigint, profile binary")
+    label = {r[1]: r[3] for r in rows}
+    alike = {(a, b) for a in texts for b in texts if a < b and label[a] != label[b]
+             and 100 * len(np.intersect1d(texts[a], texts[b])) >= 80 * len(np.union1d(texts[a], texts[b]))}
+    whole = {tuple(r) for r in near_duplicates._unlinked_pairs(rest, 80).collect()}
+    split = {tuple(r) for r in near_duplicates._unlinked_pairs(rest, 80, block=16).collect()}
+    assert alike and alike <= whole == split and all(label[a] != label[b] for a, b in whole)
+
+
 def test_index_entries_meet_for_every_similar_pair():
     rng = np.random.default_rng(6)
     for _ in range(3000):
