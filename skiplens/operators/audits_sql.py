@@ -4,7 +4,7 @@ Peers are counted line by line here, by comparing each line with all others of
 its group.
 """
 
-from skiplens.operators.hierarchy_sql import FLAT_CLAIM_TABLES_SQL
+from skiplens.operators.hierarchy_sql import FLAT_CLAIM_TABLES_SQL, FLAT_LINES_SELECT, claim_tables_sql
 from skiplens.operators.nested_sql import EXPORT_VALUES
 
 # Lines with the campaign of their job and the attributes of their claim.
@@ -54,6 +54,44 @@ SELECT vehicle_id, campaign_code, labor_code, count(DISTINCT claim_id) AS claim_
 FROM placed WHERE performed AND claim_id IS NOT NULL AND campaign_code IS NOT NULL AND labor_code IS NOT NULL
 GROUP BY vehicle_id, campaign_code, labor_code HAVING count(DISTINCT claim_id) > 1"""
 
+OPEN_SKIPPED_WORK_SQL = _PLACED_LINES + """
+SELECT vehicle_id, campaign_code, labor_code, count(DISTINCT claim_id) AS claim_count, min(claim_date) AS first_claim_date,
+       max(claim_date) AS last_claim_date, first(dealer_id ORDER BY claim_date DESC NULLS LAST, claim_id DESC) AS last_dealer_id
+FROM placed WHERE claim_id IS NOT NULL AND campaign_code IS NOT NULL AND labor_code IS NOT NULL
+GROUP BY vehicle_id, campaign_code, labor_code HAVING bool_or(is_optional) AND NOT bool_or(performed)"""
+
+ALTERNATIVE_OPERATIONS_SQL = FLAT_CLAIM_TABLES_SQL + """,
+listed AS (
+    SELECT l.claim_id, l.job_id, j.campaign_code, l.labor_code, bool_or(l.performed) AS done
+    FROM lines l JOIN jobs j USING (claim_id, job_id)
+    WHERE l.is_optional AND j.campaign_code IS NOT NULL AND l.labor_code IS NOT NULL GROUP BY ALL
+),
+pairs AS (
+    SELECT a.campaign_code, a.labor_code AS labor_code_a, b.labor_code AS labor_code_b, count(*) AS job_count,
+           count(*) FILTER (WHERE a.done AND b.done) AS both_performed, count(*) FILTER (WHERE a.done AND NOT b.done) AS only_a,
+           count(*) FILTER (WHERE b.done AND NOT a.done) AS only_b, count(*) FILTER (WHERE NOT a.done AND NOT b.done) AS neither
+    FROM listed a JOIN listed b ON a.claim_id = b.claim_id AND a.job_id = b.job_id AND a.labor_code < b.labor_code GROUP BY ALL
+)
+SELECT *, CASE WHEN neither < job_count THEN both_performed / (both_performed + only_a + only_b) END AS both_share FROM pairs"""
+
+AUDIT_CLAIM_CONFLICTS_SQL = FLAT_CLAIM_TABLES_SQL + ", differing AS (" + "\nUNION ALL\n".join(
+    f"""SELECT l.claim_id, '{column}' AS column_name, l.performed, l.labor_cost + l.parts_cost AS cost
+        FROM lines l JOIN {table} WHERE l.{column} IS DISTINCT FROM k.{column}"""
+    for column, table in {
+        **dict.fromkeys(["vehicle_id", "claim_date", "dealer_id", "vehicle_make", "vehicle_model", "vehicle_year", "mileage"], "claims k USING (claim_id)"),
+        "campaign_code": "jobs k USING (claim_id, job_id)"}.items()) + """)
+SELECT claim_id, column_name, count(*) AS differing_lines, coalesce(sum(cost) FILTER (WHERE performed), 0.0) AS differing_cost
+FROM differing GROUP BY claim_id, column_name"""
+
+_COMPARED = ["dealer_id", "claim_date", "total_labor_codes", "optional_performed", "optional_skipped", "total_cost"]
+REFRESH_CLAIMS_SQL = f"""
+WITH before AS ({claim_tables_sql(FLAT_LINES_SELECT + " WHERE loaded_at <= TIMESTAMP '2024-12-01'")} SELECT * FROM claims),
+after AS ({FLAT_CLAIM_TABLES_SQL} SELECT * FROM claims),
+touched AS (SELECT DISTINCT claim_id FROM claim_lines WHERE loaded_at > TIMESTAMP '2024-12-01')
+SELECT a.claim_id, CASE WHEN b.total_labor_codes IS NULL THEN 'new' ELSE 'changed' END AS change,
+       {', '.join(f'b.{c} AS {c}_before, a.{c} AS {c}_after' for c in _COMPARED)}
+FROM touched t JOIN after a ON a.claim_id IS NOT DISTINCT FROM t.claim_id LEFT JOIN before b ON b.claim_id IS NOT DISTINCT FROM t.claim_id"""
+
 AUDIT_JOB_TOTALS_SQL = """
 WITH jobs AS (SELECT row_number() OVER () AS n, * FROM (SELECT claim_id, dealer_id, unnest(claim_jobs) AS j FROM claim_docs)),
 lines AS (SELECT n, unnest(j.labor_codes) AS l FROM jobs),
