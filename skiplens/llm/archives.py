@@ -48,8 +48,8 @@ def payload_digest(payload: bytes) -> str:
 
 
 def open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """File system and inner path of a folder given as a plain path or URI."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
+    """File system and inner path of a folder given as a plain path or URI, also under the names that Hadoop gives S3."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "file:///", path)))
 
 
 def record_bytes(page_id: int | None, url: str | None, payload: bytes, original: int | None, revisit: bool, date: str) -> bytes:
