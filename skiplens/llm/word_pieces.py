@@ -37,9 +37,10 @@ class WordEncoder:
         self.words: dict[str, bytes] = {}
 
     def part(self, part: str) -> bytes:
-        if (known := self.parts.get(part)) is None:
+        remembered = self.words if part.isalpha() else self.parts  # letters alone are a word of their own
+        if (known := remembered.get(part)) is None:
             mapped = part.encode().decode("latin-1").translate(self.spell)
-            known = self.parts[part] = array("i", [t.id for t in self.model.tokenize(mapped)]).tobytes()
+            known = remembered[part] = array("i", [t.id for t in self.model.tokenize(mapped)]).tobytes()
         return known
 
     def word(self, word: str) -> bytes:
