@@ -14,7 +14,7 @@ import regex
 from skiplens.llm.byte_pairs import byte_characters
 
 #: Words and parts remembered per Python worker (about 200 bytes each); all are forgotten when it is full.
-REMEMBERED = 1 << 18
+REMEMBERED = 400_000
 #: White space to ``str.split`` but not to the vocabulary's normaliser.
 SEPARATOR_CONTROLS = regex.compile("[\x1c-\x1f]")
 
@@ -39,16 +39,17 @@ class WordEncoder:
     def part(self, part: str) -> bytes:
         remembered = self.words if part.isalpha() else self.parts  # letters alone are a word of their own
         if (known := remembered.get(part)) is None:
-            mapped = part.encode().decode("latin-1").translate(self.spell)
+            # Letters of ASCII stand for themselves.
+            mapped = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self.spell)
             known = remembered[part] = array("i", [t.id for t in self.model.tokenize(mapped)]).tobytes()
         return known
 
     def word(self, word: str) -> bytes:
         if (known := self.words.get(word)) is None:
             # Below U+0180 normalising a word is lower-casing it.
-            plain = word.lower() if max(word) < "ƀ" else self.normalizer.normalize_str(word)
-            parts = [plain] if plain.isalpha() else self.pattern.findall(plain)
-            known = self.words[word] = b"".join([self.part(p) for p in parts])
+            plain = word.lower() if word.isascii() or max(word) < "ƀ" else self.normalizer.normalize_str(word)
+            known = self.part(plain) if plain.isalpha() else b"".join([self.part(p) for p in self.pattern.findall(plain)])
+            self.words[word] = known
         return known
 
     def encode(self, text: str) -> bytes:
