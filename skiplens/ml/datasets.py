@@ -116,8 +116,11 @@ def _zero(c: str, kind: str = "double"):
 
 
 def claim_training_set(tables: ClaimTables, dictionaries: DataFrame, target: str = "optional_skip_rate",
-                       threshold: float = HIGH_SKIP_THRESHOLD) -> DataFrame:
-    """One row per claim: label (1 if the claim measure ``target`` is above ``threshold``) and ten features, nulls as 0."""
+                       threshold: float = HIGH_SKIP_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per claim: label (1 if the claim measure ``target`` is above ``threshold``) and ten features, nulls as 0.
+
+    ``keep`` names claim columns to carry along unchanged.
+    """
     base = tables.claims.select(
         "claim_id",
         F.coalesce((F.col(target) > F.lit(threshold)).cast("int"), F.lit(0)).alias("label"),
@@ -125,12 +128,12 @@ def claim_training_set(tables: ClaimTables, dictionaries: DataFrame, target: str
         _zero("vehicle_year", "int"), _zero("avg_labor_codes_per_job"),
         F.coalesce(F.col("has_multiple_campaigns").cast("int"), F.lit(0)).alias("has_multiple_campaigns"),
         F.coalesce(F.col("high_complexity").cast("int"), F.lit(0)).alias("high_complexity"),
-        "dealer_id", "vehicle_make", "vehicle_model",
+        "dealer_id", "vehicle_make", "vehicle_model", *[F.col(c).alias(f"_kept_{c}") for c in keep],
     )
     coded = apply_codes(base, dictionaries, {
         "dealer_id": "dealer_id_encoded", "vehicle_make": "vehicle_make_encoded",
         "vehicle_model": "vehicle_model_encoded"})
-    return coded.select("claim_id", "label", *CLAIM_LEVEL.features)
+    return coded.select("claim_id", "label", *CLAIM_LEVEL.features, *[F.col(f"_kept_{c}").alias(c) for c in keep])
 
 
 _CLAIM_CONTEXT = {
