@@ -6,6 +6,7 @@ in a row.  Each Python worker remembers the words it has encoded.
 
 from __future__ import annotations
 
+import codecs
 import json
 from array import array
 
@@ -32,7 +33,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.normalizer = self.tokenizer.normalizer
         self.pattern = regex.compile(cut["pattern"]["Regex"])
-        self.spell = dict(enumerate(byte_characters()))
+        self.spell = "".join(byte_characters())
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
@@ -40,7 +41,7 @@ class WordEncoder:
         remembered = self.words if part.isalpha() else self.parts  # letters alone are a word of their own
         if (known := remembered.get(part)) is None:
             # Letters of ASCII stand for themselves.
-            mapped = part if part.isascii() and part.isalpha() else part.encode().decode("latin-1").translate(self.spell)
+            mapped = part if part.isascii() and part.isalpha() else codecs.charmap_decode(part.encode(), "strict", self.spell)[0]
             known = remembered[part] = array("i", [t.id for t in self.model.tokenize(mapped)]).tobytes()
         return known
 
@@ -48,7 +49,12 @@ class WordEncoder:
         if (known := self.words.get(word)) is None:
             # Below U+0180 normalising a word is lower-casing it.
             plain = word.lower() if word.isascii() or max(word) < "ƀ" else self.normalizer.normalize_str(word)
-            known = self.part(plain) if plain.isalpha() else b"".join([self.part(p) for p in self.pattern.findall(plain)])
+            if plain.isalpha():
+                known = self.part(plain)
+            elif plain[:-1].isalpha():  # the pattern parts a word from a single sign
+                known = self.part(plain[:-1]) + self.part(plain[-1])
+            else:
+                known = b"".join([self.part(p) for p in self.pattern.findall(plain)])
             self.words[word] = known
         return known
 
