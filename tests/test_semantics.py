@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from skiplens.ml import datasets as D
-from skiplens.ml.models import spread
+from skiplens.ml.models import spread, training_partitions
 from skiplens.operators import nested as N
 from skiplens.operators import patterns as P
 from skiplens.operators import prepare
@@ -276,3 +276,7 @@ def test_training_rows_are_laid_out_alike_from_any_partitions(spark):
     rows = spark.range(300).select(F.concat(F.lit("C"), "id").alias("claim_id"), F.col("id").alias("x"))
     layouts = [spread(rows.repartition(n), D.CLAIM_LEVEL).withColumn("part", F.spark_partition_id()).collect() for n in (2, 9)]
     assert layouts[0] == layouts[1]
+
+
+def test_more_training_rows_get_more_partitions():
+    assert [training_partitions(n) for n in (0, 155_000, 1_550_000, 93_000_000)] == [16, 16, 32, 248]
