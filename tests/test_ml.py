@@ -79,6 +79,18 @@ def test_cv_folds_are_consecutive_and_even(spark):
     assert ones == sorted(ones) and [ones.count(k) for k in range(5)] == [3, 3, 2, 2, 2]
 
 
+def test_folds_of_small_tables_are_fitted_side_by_side(spark, monkeypatch):
+    from threading import Barrier
+
+    both_started, fit = Barrier(2, timeout=60), MD.fit_pipeline
+    monkeypatch.setattr(MD, "fit_pipeline", lambda *args: both_started.wait() >= 0 and fit(*args))
+    # Made-up claims: the label is 1 exactly when the number of jobs is odd.
+    rows = [(f"c{i:02d}", i % 2, *[float(i % 2)] * 10) for i in range(40)]
+    df = spark.createDataFrame(rows, "claim_id string, label int, " + ", ".join(f"{c} double" for c in D.CLAIM_LEVEL.features))
+    got = MD.cross_validate(df, D.CLAIM_LEVEL, folds=2, overrides={"numTrees": 2, "maxDepth": 2}).orderBy("fold").collect()
+    assert [(r.fold, r.n_test, r.fold_auc, r.mean_roc_auc) for r in got] == [(0, 20, 1.0, 1.0), (1, 20, 1.0, 1.0)]
+
+
 def test_auc_matches_brute_force_with_ties(spark):
     from skiplens.ml.metrics import roc_auc
 
