@@ -7,7 +7,7 @@ import pytest
 from skiplens.operators import nested_sql as NS
 from skiplens.plans import flat, routes
 from skiplens.session import new_run_folder
-from skiplens.sources.csv_lines import read_lines_csv, write_lines_csv
+from skiplens.sources.csv_lines import ROWS_PER_FILE, read_lines_csv, write_lines_csv
 from tests.conftest import data_root
 from tests.oracle import assert_matches_sql
 
@@ -74,3 +74,10 @@ def test_quick_analysis_writes_exact_tables(spark, small_dir, tmp_path):
                        ("campaign_combinations", PS.CAMPAIGN_COMBINATIONS_SQL),
                        ("summary_statistics", PS.SUMMARY_STATISTICS_SQL)]:
         assert_matches_sql(spark.read.parquet(f"{out}/{table}"), sql, small_dir)
+
+
+def test_long_exports_are_written_in_several_files(spark, tmp_path):
+    rows = spark.range(2 * ROWS_PER_FILE + 1, numPartitions=1)
+    write_lines_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    assert read_lines_csv(spark, str(tmp_path / "csv"), "id bigint").distinct().count() == 2 * ROWS_PER_FILE + 1
