@@ -108,3 +108,10 @@ def test_cross_validation_and_the_ensemble_cover_all_levels(spark, small_dir):
     assert all(0 <= r.fold_auc <= 1 for r in folds)
     trained = R.run_train_ensemble(spark, small_dir, SMALL).collect()
     assert [(r.level, r.model) for r in trained] == list(R.ENSEMBLE_KINDS.items())
+
+
+def test_forecasts_score_evenly_dealt_rows(spark, monkeypatch):
+    parts, score = [], V.MD.score
+    monkeypatch.setattr(V.MD, "score", lambda model, df, spec: parts.append(df.rdd.getNumPartitions()) or score(model, df, spec))
+    forecast(spark, claims(spark, [dt.datetime(2024, 1, 1 + i % 28) for i in range(20)]))
+    assert parts == [2 * V.MD.TRAINING_PARTITIONS]
