@@ -115,6 +115,11 @@ def test_unknown_model_kind_and_single_class(spark):
         MD.fit_pipeline(rows, D.CLAIM_LEVEL, "random_forest")
 
 
+def test_forests_write_no_node_ids_but_boosting_cuts_its_lineage(spark):
+    assert MD.make_estimator("random_forest", 10).getCheckpointInterval() == -1
+    assert MD.make_estimator("gradient_boosting", 10).getCheckpointInterval() > 0
+
+
 def test_planted_signal_is_recovered_and_scores_are_probabilities(spark):
     # Made-up claims: the label is 1 exactly when mileage is above 50,000.
     rows = [(f"c{i:04d}", int(i * 97 % 1000 > 500), *[float(i % 7)] * 2, float(i * 97 % 1000 * 100), *[0.0] * 7)
