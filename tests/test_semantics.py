@@ -280,3 +280,10 @@ def test_training_rows_are_laid_out_alike_from_any_partitions(spark):
 
 def test_more_training_rows_get_more_partitions():
     assert [training_partitions(n) for n in (0, 155_000, 1_550_000, 93_000_000)] == [16, 16, 32, 248]
+
+
+def test_derived_columns_are_made_after_the_lines_are_shuffled(spark):
+    derived = prepare.derived_features(normalize_lines(spark.createDataFrame([line(1), line(2, claim=None)], LINE_SCHEMA)))
+    after, join, before = derived._jdf.queryExecution().optimizedPlan().toString().partition("Join LeftOuter")
+    assert join and "AS claim_dayofweek" in after and "AS claim_dayofweek" not in before
+    assert {r.line_seq: (r.n_jobs, r.claim_dayofweek) for r in derived.collect()} == {1: (1, 0), 2: (None, 0)}
